@@ -22,7 +22,7 @@ def yyyymmdd(col) -> Column:
 def parse_yyyymmdd(col) -> Column:
     """yyyyMMdd text to a date; NULL for blanks, other shapes and impossible days."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def month_number(col) -> Column:

@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from riskloom.plans import reports
+from riskloom.plans import reports, watchlist
 
 from .conftest import ODD, SF_MEDIUM
 from .oracle import assert_matches
@@ -20,7 +20,32 @@ CASES = [
 ]
 
 
+CASES += [
+    ("primary_name_selection", watchlist.primary_name_selection_job,
+     watchlist.PRIMARY_NAME_SELECTION_SQL),
+    ("entity_enrichment", watchlist.entity_enrichment_job, watchlist.ENTITY_ENRICHMENT_SQL),
+    ("birth_date_normalization", watchlist.birth_date_normalization_job,
+     watchlist.BIRTH_DATE_NORMALIZATION_SQL),
+    ("sanction_reference_text", watchlist.sanction_reference_text_job,
+     watchlist.SANCTION_REFERENCE_TEXT_SQL),
+    ("ownership_list", watchlist.ownership_list_job, watchlist.OWNERSHIP_LIST_SQL),
+    ("identifier_list", watchlist.identifier_list_job, watchlist.IDENTIFIER_LIST_SQL),
+    ("jurisdiction_list", watchlist.jurisdiction_list_job, watchlist.JURISDICTION_LIST_SQL),
+    ("deceased_additions", watchlist.deceased_additions_job, watchlist.DECEASED_ADDITIONS_SQL),
+    ("entry_numbering", watchlist.entry_numbering_job, watchlist.ENTRY_NUMBERING_SQL),
+    ("watchlist_sync_primary", watchlist.watchlist_sync_primary_job,
+     watchlist.WATCHLIST_SYNC_PRIMARY_SQL),
+    ("sync_audit", watchlist.sync_audit_job, watchlist.SYNC_AUDIT_SQL),
+    ("watch_feed_validation", watchlist.watch_feed_validation_job,
+     watchlist.WATCH_FEED_VALIDATION_SQL),
+    ("list_entry_lookup", watchlist.list_entry_lookup_job, watchlist.LIST_ENTRY_LOOKUP_SQL),
+    ("list_export_csv", watchlist.list_export_csv_job, watchlist.LIST_EXPORT_CSV_SQL),
+    ("list_entries_local_time", watchlist.list_entries_local_time_job,
+     watchlist.LIST_ENTRIES_LOCAL_TIME_SQL),
+]
+
+
 @pytest.mark.parametrize("data_dir", [SF_MEDIUM, ODD], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, data_dir, name, job, sql):
-    assert_matches(job(spark, data_dir), sql, data_dir)
+    assert_matches(job(spark, data_dir), sql, data_dir)
\ No newline at end of file
