@@ -4,7 +4,8 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from riskloom.plans import reports, watchlist
+from riskloom.plans import messages, monitoring, reports, screening, watchlist
+from riskloom.streaming import error_windows
 
 from .conftest import ODD, SF_MEDIUM
 from .oracle import assert_matches
@@ -42,6 +43,24 @@ CASES += [
     ("list_export_csv", watchlist.list_export_csv_job, watchlist.LIST_EXPORT_CSV_SQL),
     ("list_entries_local_time", watchlist.list_entries_local_time_job,
      watchlist.LIST_ENTRIES_LOCAL_TIME_SQL),
+    ("screening_hits", screening.screening_hits_job, screening.SCREENING_HITS_SQL),
+    ("hit_diff", screening.hit_diff_job, screening.HIT_DIFF_SQL),
+    ("hit_change_classes", screening.hit_change_classes_job, screening.HIT_CHANGE_CLASSES_SQL),
+    ("hit_profile", screening.hit_profile_job, screening.HIT_PROFILE_SQL),
+    ("screening_run_summary", screening.screening_run_summary_job,
+     screening.SCREENING_RUN_SUMMARY_SQL),
+    ("hit_entity_status", screening.hit_entity_status_job, screening.HIT_ENTITY_STATUS_SQL),
+    ("error_status", monitoring.error_status_job, monitoring.ERROR_STATUS_SQL),
+    ("error_digest", monitoring.error_digest_job, monitoring.ERROR_DIGEST_SQL),
+    ("provider_error_counts", monitoring.provider_error_counts_job,
+     monitoring.PROVIDER_ERROR_COUNTS_SQL),
+    ("log_event_ingest", monitoring.log_event_ingest_job, monitoring.LOG_EVENT_INGEST_SQL),
+    ("error_status_stream", error_windows.error_status_stream_job,
+     error_windows.ERROR_STATUS_STREAM_SQL),
+    ("message_file_validation", messages.message_file_validation_job,
+     messages.MESSAGE_FILE_VALIDATION_SQL),
+    ("message_request_batches", messages.message_request_batches_job,
+     messages.MESSAGE_REQUEST_BATCHES_SQL),
 ]
 
 
