@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from riskloom.plans import messages, monitoring, reports, screening, watchlist
+from riskloom.plans import messages, migration, monitoring, reports, screening, watchlist
 from riskloom.streaming import error_windows
 
 from .conftest import ODD, SF_MEDIUM
@@ -61,6 +61,23 @@ CASES += [
      messages.MESSAGE_FILE_VALIDATION_SQL),
     ("message_request_batches", messages.message_request_batches_job,
      messages.MESSAGE_REQUEST_BATCHES_SQL),
+    ("customer_migration_cif", migration.customer_migration_cif_job, migration.CUSTOMER_MIGRATION_CIF_SQL),
+    ("migration_exceptions", migration.migration_exceptions_job, migration.MIGRATION_EXCEPTIONS_SQL),
+    ("migration_preview", migration.migration_preview_job, migration.MIGRATION_PREVIEW_SQL),
+    ("customer_profile_load", migration.customer_profile_load_job, migration.CUSTOMER_PROFILE_LOAD_SQL),
+    ("product_purpose_codes", migration.product_purpose_codes_job, migration.PRODUCT_PURPOSE_CODES_SQL),
+    ("customer_key_registry", migration.customer_key_registry_job, migration.CUSTOMER_KEY_REGISTRY_SQL),
+    ("risk_rollup_merge", migration.risk_rollup_merge_job, migration.RISK_ROLLUP_MERGE_SQL),
+    ("screening_flag_merge", migration.screening_flag_merge_job, migration.SCREENING_FLAG_MERGE_SQL),
+    ("risk_change_set", migration.risk_change_set_job, migration.RISK_CHANGE_SET_SQL),
+    ("questionnaire_answer_merge", migration.questionnaire_answer_merge_job, migration.QUESTIONNAIRE_ANSWER_MERGE_SQL),
+    ("review_seed", migration.review_seed_job, migration.REVIEW_SEED_SQL),
+    ("review_advance", migration.review_advance_job, migration.REVIEW_ADVANCE_SQL),
+    ("account_key_mapping", migration.account_key_mapping_job, migration.ACCOUNT_KEY_MAPPING_SQL),
+    ("monthly_fact_load", migration.monthly_fact_load_job, migration.MONTHLY_FACT_LOAD_SQL),
+    ("account_summary_load", migration.account_summary_load_job, migration.ACCOUNT_SUMMARY_LOAD_SQL),
+    ("transaction_load", migration.transaction_load_job, migration.TRANSACTION_LOAD_SQL),
+    ("account_crosswalk", migration.account_crosswalk_job, migration.ACCOUNT_CROSSWALK_SQL),
 ]
 
 
