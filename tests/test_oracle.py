@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from riskloom.plans import messages, migration, monitoring, reports, screening, watchlist
+from riskloom.plans import history, messages, migration, monitoring, reports, screening, watchlist
 from riskloom.streaming import error_windows
 
 from .conftest import ODD, SF_MEDIUM
@@ -78,6 +78,10 @@ CASES += [
     ("account_summary_load", migration.account_summary_load_job, migration.ACCOUNT_SUMMARY_LOAD_SQL),
     ("transaction_load", migration.transaction_load_job, migration.TRANSACTION_LOAD_SQL),
     ("account_crosswalk", migration.account_crosswalk_job, migration.ACCOUNT_CROSSWALK_SQL),
+    ("history_buffer_validation", history.history_buffer_validation_job, history.HISTORY_BUFFER_VALIDATION_SQL),
+    ("customer_buffer_validation", history.customer_buffer_validation_job, history.CUSTOMER_BUFFER_VALIDATION_SQL),
+    ("history_channel_totals", history.history_channel_totals_job, history.HISTORY_CHANNEL_TOTALS_SQL),
+    ("mapping_chain_resolution", history.mapping_chain_resolution_job, history.MAPPING_CHAIN_RESOLUTION_SQL),
 ]
 
 
