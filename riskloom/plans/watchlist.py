@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import birth_date_text, utc_to_local, yyyymmdd
 from riskloom.functions.text import is_blank, name_key, not_blank
 from riskloom.operators.ids import assign_ids
+from riskloom.operators.publish import publish
+from riskloom.schemas import LIST_ENTRIES
 from riskloom.sources.tables import Tables
 
 PRIMARY_GROUP = 11
@@ -428,7 +430,7 @@ def sync_changes(list_entries: DataFrame, source: DataFrame, group_id: int, as_o
     """
     as_of_ts = _ts(as_of)
     entries = list_entries.filter(F.col("group_id") == group_id)
-    old = entries.select(*[F.col(c).alias("old_" + c) for c in SYNC_COLUMNS])
+    old = entries.select(*[F.col(c).alias("old_" + c) for c in LIST_ENTRIES.fieldNames()])
     src = source.select(*[F.col(c).alias("src_" + c) for c in ENRICHED_COLUMNS])
     cond = ((name_key(F.col("old_name")) == name_key(F.col("src_name")))
             & (F.trim(F.col("old_entity_ref")) == F.col("src_entity_id").cast("string")))
@@ -484,7 +486,7 @@ def sync_changes(list_entries: DataFrame, source: DataFrame, group_id: int, as_o
         .when(F.col("action") == "delete", as_of_ts)
         .otherwise(F.col("old_deleted_utc")).alias("deleted_utc"),
     ]
-    olds = [F.col("old_" + c) for c in SYNC_COLUMNS]
+    olds = [F.col("old_" + c) for c in LIST_ENTRIES.fieldNames()]
     return rows.select(*state, "action", *olds)
 
 
@@ -507,6 +509,36 @@ def sync_audit_rows(changes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return acted.select(*image, code.alias("action_code"), _ts(as_of).alias("action_time"))
 
 
+def sync_table_rows(changes: DataFrame, as_of=DEFAULT_AS_OF, source_label: str = "VENDOR",
+                    issuer: str = "VENDOR") -> DataFrame:
+    """The group's next state in the full list-entry layout: inserts are
+    vendor entries stamped at ``as_of``; refreshes restamp the update time;
+    soft deletes only set the deletion stamp."""
+    ts = _ts(as_of)
+    is_ins = F.col("action") == "insert"
+    touched = F.col("action").isin("insert", "refresh")
+    extra = {
+        "source": F.when(is_ins, F.lit(source_label)).otherwise(F.col("old_source")),
+        "issuer": F.when(is_ins, F.lit(issuer)).otherwise(F.col("old_issuer")),
+        "enter_flag": F.when(touched, F.lit("D")).otherwise(F.col("old_enter_flag")),
+        "created_utc": F.when(is_ins, ts).otherwise(F.col("old_created_utc")),
+        "updated_utc": F.when(touched, ts).otherwise(F.col("old_updated_utc")),
+    }
+    cols = [extra[c].alias(c) if c in extra else F.col(c) for c in LIST_ENTRIES.fieldNames()]
+    return changes.select(*cols)
+
+
+def publish_sync(spark: SparkSession, root: str, list_entries: DataFrame, changes: DataFrame,
+                 group_id: int, as_of=DEFAULT_AS_OF, source_label: str = "VENDOR",
+                 issuer: str = "VENDOR") -> str:
+    """Publish the list table's next version (other groups copied unchanged)
+    together with the sync's audit rows, both from the same joined rows."""
+    others = list_entries.filter(F.col("group_id") != group_id)
+    state = others.unionByName(sync_table_rows(changes, as_of, source_label, issuer))
+    audit = sync_audit_rows(changes, as_of)
+    return publish(spark, root, {"list_entries": state, "list_audit": audit})
+
+
 def primary_sync_source(watch_names: DataFrame, watch_entities: DataFrame,
                         strength_mask: int | None = 3) -> DataFrame:
     return entity_enrichment(watch_names, watch_entities, strength_mask)
