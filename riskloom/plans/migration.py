@@ -108,9 +108,17 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
     c = c.withColumn("_insert", is_insert).withColumn(
         "_insert_key", F.when(is_insert, new_customer_key(F.col("source_key"))))
 
-    inserted = (c.filter("_insert").select(F.col("_resolved_key").alias("_target_no"),
-                                            F.col("_insert_key").alias("_update2_key")))
-    c = c.join(inserted, F.rtrim(c["_new_no"]) == inserted["_target_no"], "left")
+    # A flag-1 customer whose new number is the resolved number of an insert
+    # of this run merges into that insert (UPDATE2).  Both sides share one
+    # link key, so a window over it finds the insert's key without joining
+    # the classification to itself; rows outside any link keep their own
+    # unique key and never form a large group.
+    link = (F.when(F.col("_insert"), F.col("_resolved_key"))
+            .when(F.col("_flag1") & ~F.col("_update"), F.rtrim("_new_no")))
+    c = c.withColumn("_link", F.coalesce(link, F.concat(F.lit("\u0000"), F.col("source_key"))))
+    c = c.withColumn("_update2_key", F.when(
+        F.col("_flag1") & ~F.col("_update"),
+        F.max(F.when(F.col("_insert"), F.col("_insert_key"))).over(Window.partitionBy("_link"))))
     is_update2 = F.col("_flag1") & ~F.col("_update") & F.col("_update2_key").isNotNull()
 
     action = (F.when(F.col("_update"), F.lit("UPDATE")).when(F.col("_insert"), F.lit("INSERT"))
@@ -124,6 +132,14 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
                     reason.alias("reason"), new_key.alias("new_key"))
 
 
+def _classify(customer_buffer, customer_mapping, cust_master, classified=None) -> DataFrame:
+    """The given classification (e.g. read back from the written crosswalk
+    run) or a fresh one."""
+    if classified is not None:
+        return classified
+    return classify_customers(customer_buffer, customer_mapping, cust_master)
+
+
 def crosswalk(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("action").isNotNull()).select(*CROSSWALK_COLUMNS)
 
@@ -132,20 +148,23 @@ def exceptions(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*EXCEPTION_COLUMNS)
 
 
-def customer_migration_cif(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def customer_migration_cif(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """The key crosswalk: action, source key, new master key, resolved number."""
-    return crosswalk(classify_customers(customer_buffer, customer_mapping, cust_master))
+    return crosswalk(_classify(customer_buffer, customer_mapping, cust_master, classified))
 
 
-def migration_exceptions(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def migration_exceptions(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Customers the migration sets aside, with the first reason that applies;
     shared (merged) customers are logged here as well."""
-    return exceptions(classify_customers(customer_buffer, customer_mapping, cust_master))
+    return exceptions(_classify(customer_buffer, customer_mapping, cust_master, classified))
 
 
-def migration_preview(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def migration_preview(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Dry run: customers per action, exceptions other than 'shared' included."""
-    c = classify_customers(customer_buffer, customer_mapping, cust_master)
+    c = _classify(customer_buffer, customer_mapping, cust_master, classified)
     label = F.when(F.col("action").isNotNull(), F.col("action")).when(
         F.col("reason").isNotNull() & (F.col("reason") != "shared"), F.lit("EXCEPTION"))
     return (c.select(label.alias("action"), "source_key").filter(F.col("action").isNotNull())
@@ -226,10 +245,11 @@ def _inserted(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("action") == "INSERT")
 
 
-def customer_profile_load(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def customer_profile_load(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Profile rows of inserted customers under their new key; the number is
     the resolved one and the opening date is parsed (NULL when invalid)."""
-    ins = _inserted(classify_customers(customer_buffer, customer_mapping, cust_master))
+    ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     buf = latest_buffer(customer_buffer)
     return (ins.select("source_key", "new_key", "resolved_no")
             .join(buf, ins["source_key"] == buf["cif_key"])
@@ -254,9 +274,10 @@ def split_codes(col) -> Column:
     return F.filter(parts, lambda x: x != "")
 
 
-def product_purpose_codes(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def product_purpose_codes(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Bridge rows (source key, product or purpose, code) of inserted customers."""
-    ins = _inserted(classify_customers(customer_buffer, customer_mapping, cust_master))
+    ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     buf = latest_buffer(customer_buffer)
     rows = ins.select("source_key").join(buf, ins["source_key"] == buf["cif_key"])
     kinds = F.array(
@@ -280,10 +301,11 @@ SELECT DISTINCT source_key, kind, code FROM (
 WHERE code IS NOT NULL AND code <> ''"""
 
 
-def customer_key_registry(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def customer_key_registry(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Resolved number to new internal key for inserted customers whose
     number the master does not know yet."""
-    ins = _inserted(classify_customers(customer_buffer, customer_mapping, cust_master))
+    ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     known = cust_master.select(F.rtrim("customer_no").alias("_k"))
     return (ins.join(known, F.rtrim(ins["resolved_no"]) == known["_k"], "left_anti")
             .select("resolved_no", "new_key", "source_key"))
@@ -345,9 +367,10 @@ def source_rollup(sources: DataFrame) -> DataFrame:
         F.min(parse_yyyymmdd("review_date")).alias("src_review_date"))
 
 
-def shared_customers(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def shared_customers(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Source roll-up joined with the master's current values per target."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     rolled = source_rollup(update_sources(classified, customer_buffer))
     return rolled.join(cust_master, rolled["target_key"] == cust_master["cif_key"])
 
@@ -369,11 +392,12 @@ def _rollup_columns() -> list[Column]:
     ]
 
 
-def risk_rollup_merge(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def risk_rollup_merge(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Merged risk of each shared customer: a higher source level wins with
     its score, an equal level keeps the higher score, flags combine
     three-valued."""
-    return shared_customers(customer_buffer, customer_mapping, cust_master).select(*_rollup_columns())
+    return shared_customers(customer_buffer, customer_mapping, cust_master, classified).select(*_rollup_columns())
 
 
 def _flag_columns() -> list[Column]:
@@ -383,19 +407,21 @@ def _flag_columns() -> list[Column]:
             any_true(F.col("bearer_shares"), F.col("src_bearer")).alias("bearer_shares")]
 
 
-def screening_flag_merge(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def screening_flag_merge(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Screening bits OR-ed over the master and its sources (NULL as 0) and
     the bearer-share flag combined three-valued."""
-    return shared_customers(customer_buffer, customer_mapping, cust_master).select(*_flag_columns())
+    return shared_customers(customer_buffer, customer_mapping, cust_master, classified).select(*_flag_columns())
 
 
 CHANGE_COLUMNS = ["risk_level", "risk_score", "report_filed", "complex_structure",
                   "screening_bits", "bearer_shares"]
 
 
-def risk_change_set(customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def risk_change_set(customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Risk attributes a merge changed, per shared customer (NULL where unchanged)."""
-    shared = shared_customers(customer_buffer, customer_mapping, cust_master)
+    shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     new = shared.select(*_rollup_columns(), *_flag_columns()[1:])
     old = cust_master.select("cif_key", *[F.col(c).alias("old_" + c) for c in CHANGE_COLUMNS])
     j = new.join(old, "cif_key")
@@ -408,27 +434,30 @@ def risk_change_set(customer_buffer, customer_mapping, cust_master) -> DataFrame
 
 
 def questionnaire_answer_merge(customer_buffer, customer_mapping, cust_master,
-                               template_id: str = DEFAULT_TEMPLATE_ID) -> DataFrame:
+                               template_id: str = DEFAULT_TEMPLATE_ID,
+        classified: DataFrame | None = None) -> DataFrame:
     """A yes answer for each shared customer with at least one yes source."""
-    shared = shared_customers(customer_buffer, customer_mapping, cust_master)
+    shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     return shared.filter(F.col("src_answer") == F.lit(True)).select(
         "cif_key", F.lit(template_id).alias("template_id"), F.lit(True).alias("answer"))
 
 
-def review_seed(customer_buffer, customer_mapping, cust_master, review_schedule) -> DataFrame:
+def review_seed(customer_buffer, customer_mapping, cust_master, review_schedule,
+        classified: DataFrame | None = None) -> DataFrame:
     """A pending review for shared customers without one, dated by the
     earliest valid source review date."""
-    shared = shared_customers(customer_buffer, customer_mapping, cust_master)
+    shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     pending = review_schedule.filter(F.col("status") == "P").select("cif_key")
     return (shared.join(pending, "cif_key", "left_anti")
             .filter(F.col("src_review_date").isNotNull())
             .select("cif_key", F.col("src_review_date").alias("review_date")))
 
 
-def review_advance(customer_buffer, customer_mapping, cust_master, review_schedule) -> DataFrame:
+def review_advance(customer_buffer, customer_mapping, cust_master, review_schedule,
+        classified: DataFrame | None = None) -> DataFrame:
     """Shared customers whose riskier source has an earlier review: how many
     pending reviews are superseded and the new review date."""
-    shared = shared_customers(customer_buffer, customer_mapping, cust_master)
+    shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     pending = (review_schedule.filter(F.col("status") == "P").groupBy("cif_key")
                .agg(F.count(F.lit(1)).cast("int").alias("superseded"),
                     F.min("review_date").alias("_first_pending")))
@@ -570,29 +599,32 @@ def _migrated_history(history_buffer: DataFrame, classified: DataFrame, row_type
     return rows.join(xw, rows["cif_key"] == xw["source_key"])
 
 
-def monthly_fact_load(history_buffer, customer_buffer, customer_mapping, cust_master) -> DataFrame:
+def monthly_fact_load(history_buffer, customer_buffer, customer_mapping, cust_master,
+        classified: DataFrame | None = None) -> DataFrame:
     """Monthly channel totals of migrated customers under their master key;
     every input row is kept (existing target months would be skipped)."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     return _migrated_history(history_buffer, classified, "M").select(
         "source_key", "target_key", "channel", "month", "total_amt", "txn_count",
         "credit_amt", "debit_amt")
 
 
 def account_summary_load(history_buffer, customer_buffer, customer_mapping, cust_master,
-                         prefix: str = ACCOUNT_PREFIX) -> DataFrame:
+                         prefix: str = ACCOUNT_PREFIX,
+        classified: DataFrame | None = None) -> DataFrame:
     """Monthly per-account summaries of migrated customers under final keys."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     rows = _migrated_history(history_buffer, classified, "A").filter(not_blank("account_key"))
     return rows.select("source_key", "target_key", "channel", "month",
                        _key_columns(prefix)[1], "total_amt", "txn_count")
 
 
 def transaction_load(history_buffer, customer_buffer, customer_mapping, cust_master,
-                     prefix: str = ACCOUNT_PREFIX) -> DataFrame:
+                     prefix: str = ACCOUNT_PREFIX,
+        classified: DataFrame | None = None) -> DataFrame:
     """Transactions of migrated customers keyed by customer, final account
     and reference (wire, cheque, other) or date (all other channels)."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     rows = _migrated_history(history_buffer, classified, "T").filter(not_blank("account_key"))
     txn_key = F.when(F.col("channel").isin(*REFERENCE_CHANNELS), F.col("reference")).otherwise(
         yyyymmdd("txn_date"))
@@ -601,9 +633,10 @@ def transaction_load(history_buffer, customer_buffer, customer_mapping, cust_mas
 
 
 def account_crosswalk(history_buffer, customer_buffer, customer_mapping, cust_master,
-                      prefix: str = ACCOUNT_PREFIX) -> DataFrame:
+                      prefix: str = ACCOUNT_PREFIX,
+        classified: DataFrame | None = None) -> DataFrame:
     """Old and new customer and account keys, labelled new, shared or unmatched."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     xw = crosswalk(classified).select(F.col("source_key").alias("_sk"), "new_key", "action")
     accts = (history_buffer.filter(F.col("row_type").isin("A", "T") & not_blank("account_key"))
              .select(F.col("cif_key").alias("source_key"), "account_key").distinct())
@@ -655,11 +688,12 @@ def write_channel_tables(rows: DataFrame, out_dir: str, by_month: bool = True,
 
 # --- spot checks -------------------------------------------------------------
 
-def migration_sample(customer_buffer, customer_mapping, cust_master, seed: int = 42) -> DataFrame:
+def migration_sample(customer_buffer, customer_mapping, cust_master, seed: int = 42,
+        classified: DataFrame | None = None) -> DataFrame:
     """One randomly chosen customer per (type, action, risk level) stratum of
     inserted and shared customers, with the stratum size; the same seed gives
     the same choice."""
-    classified = classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     pop = (classified.filter(F.col("action").isin("INSERT", "UPDATE"))
            .join(latest_buffer(customer_buffer).select(
                F.col("cif_key").alias("source_key"), "customer_type", "risk_level"), "source_key"))
