@@ -48,7 +48,8 @@ def history_buffer_validation(history_buffer: DataFrame,
     counts = history_buffer.agg(*[F.count(F.when(c, 1)).alias(name) for name, c in conds.items()])
     repeated = (history_buffer.groupBy(*history_buffer.columns).agg(F.count(F.lit(1)).alias("_n"))
                 .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated")))
-    both = counts.crossJoin(repeated)
+    # Both sides are one-row aggregates; a constant key pairs them.
+    both = counts.withColumn("_one", F.lit(1)).join(repeated.withColumn("_one", F.lit(1)), "_one")
     stacked = both.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("rows"))
         for name in HISTORY_RULES])).alias("r")).select("r.*")

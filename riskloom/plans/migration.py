@@ -375,21 +375,33 @@ def shared_customers(customer_buffer, customer_mapping, cust_master,
     return rolled.join(cust_master, rolled["target_key"] == cust_master["cif_key"])
 
 
-def _rollup_columns() -> list[Column]:
+def rollup_exprs() -> dict:
+    """Merged risk values of a target from its master row and source roll-up."""
     m_rank = level_rank(F.col("risk_level"))
     raised = F.col("src_rank") > m_rank
     score = (F.when(raised, F.col("src_score"))
              .when(F.col("src_rank") == m_rank, F.greatest(F.col("risk_score"), F.col("src_score")))
              .otherwise(F.col("risk_score")))
-    return [
-        F.col("cif_key"),
-        F.when(raised, rank_level(F.col("src_rank"))).otherwise(F.col("risk_level")).alias("risk_level"),
-        score.cast("decimal(20,2)").alias("risk_score"),
-        any_true(F.col("report_filed"), F.col("src_report_filed")).alias("report_filed"),
-        any_true(F.col("complex_structure"), F.col("src_complex")).alias("complex_structure"),
-        any_true(F.col("src_warn")).alias("warn_restrict"),
-        raised.alias("level_raised"),
-    ]
+    return {
+        "risk_level": F.when(raised, rank_level(F.col("src_rank"))).otherwise(F.col("risk_level")),
+        "risk_score": score.cast("decimal(20,2)"),
+        "report_filed": any_true(F.col("report_filed"), F.col("src_report_filed")),
+        "complex_structure": any_true(F.col("complex_structure"), F.col("src_complex")),
+        "warn_restrict": any_true(F.col("src_warn")),
+        "level_raised": raised,
+    }
+
+
+def flag_exprs() -> dict:
+    """Merged screening bits (OR, NULL as 0) and bearer-share flag of a target."""
+    return {
+        "screening_bits": F.coalesce(F.col("screening_bits"), F.lit(0)).bitwiseOR(F.col("src_bits")),
+        "bearer_shares": any_true(F.col("bearer_shares"), F.col("src_bearer")),
+    }
+
+
+def _rollup_columns() -> list[Column]:
+    return [F.col("cif_key")] + [c.alias(n) for n, c in rollup_exprs().items()]
 
 
 def risk_rollup_merge(customer_buffer, customer_mapping, cust_master,
@@ -401,10 +413,7 @@ def risk_rollup_merge(customer_buffer, customer_mapping, cust_master,
 
 
 def _flag_columns() -> list[Column]:
-    return [F.col("cif_key"),
-            (F.coalesce(F.col("screening_bits"), F.lit(0)).bitwiseOR(F.col("src_bits")))
-            .alias("screening_bits"),
-            any_true(F.col("bearer_shares"), F.col("src_bearer")).alias("bearer_shares")]
+    return [F.col("cif_key")] + [c.alias(n) for n, c in flag_exprs().items()]
 
 
 def screening_flag_merge(customer_buffer, customer_mapping, cust_master,

@@ -94,7 +94,9 @@ def error_digest(log_events: DataFrame, as_of=DEFAULT_AS_OF, minutes=DEFAULT_MIN
         e["provider"].alias("provider"), e["event_id"].alias("event_id"),
         e["message"].alias("message")))
     count = events.agg(F.count(F.lit(1)).alias("error_count"))
-    return count.crossJoin(newest).select(
+    # Both sides are one-row aggregates; a constant key pairs them.
+    one = F.lit(1).alias("_one")
+    return count.select("*", one).join(newest.select("*", one), "_one").select(
         grade(F.col("error_count"), warn, crit, ("Critical", "Warning", "OK"),
               strictly_above_crit=True).alias("status"),
         "error_count", errors.alias("errors"))

@@ -623,6 +623,68 @@ SELECT CASE WHEN action = 'insert' THEN new_no ELSE o_entry_no END AS entry_no,
 FROM n WHERE action <> 'none'"""
 
 
+# --- all vendor-fed lists ----------------------------------------------------
+
+# Vendor-fed lists in the order a full sync runs them: list name, list group,
+# source label and issuer written on inserted entries.
+DEFAULT_PROFILE = [
+    ("primary", PRIMARY_GROUP, "VENDOR", "VENDOR"),
+    ("ownership", OWNERSHIP_GROUP, "VENDOR-SCO", "VENDOR"),
+    ("identifier", IDENTIFIER_GROUP, "VENDOR-ID", "VENDOR"),
+    ("jurisdiction", JURISDICTION_GROUP, "VENDOR-JUR", "VENDOR"),
+]
+
+
+def _as_source(df: DataFrame, **cols) -> DataFrame:
+    """Shape list rows as sync source rows (``ENRICHED_COLUMNS``)."""
+    out = []
+    for c in ENRICHED_COLUMNS:
+        if c in cols:
+            out.append(cols[c].alias(c))
+        elif c in df.columns:
+            out.append(F.col(c))
+        else:
+            out.append(F.lit(None).cast("string").alias(c))
+    return df.select(*out)
+
+
+def list_sources(watch_names: DataFrame, watch_entities: DataFrame, pattern: str = DEFAULT_PATTERN,
+                 strength_mask: int | None = 3) -> dict[str, DataFrame]:
+    """Source rows of every vendor-fed list, keyed by list name."""
+    ownership = ownership_list(watch_names, watch_entities)
+    identifiers = identifier_list(watch_names, watch_entities)
+    jurisdiction = jurisdiction_list(watch_names, watch_entities, pattern)
+    deceased = deceased_additions(watch_names, watch_entities, pattern)
+    return {
+        "primary": primary_sync_source(watch_names, watch_entities, strength_mask),
+        # The reference text is stored in the ownership list's address column.
+        "ownership": _as_source(ownership, address=F.col("reference_text")),
+        # The identifier number is screened as the name; its type stays a column.
+        "identifier": _as_source(identifiers, name=F.col("id_number")),
+        "jurisdiction": _as_source(jurisdiction).unionByName(_as_source(deceased)),
+    }
+
+
+def watchlist_sync_all(watch_names: DataFrame, watch_entities: DataFrame,
+                       list_entries: DataFrame, as_of=DEFAULT_AS_OF, profile=None,
+                       pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Run every vendor-fed list of a profile in order and return each
+    group's next state with its actions.  New entries of a later list are
+    numbered above those of the lists before it."""
+    sources = list_sources(watch_names, watch_entities, pattern)
+    start = list_entries.agg(F.max("entry_no")).first()[0] or 0
+    results = []
+    for name, group, _label, _issuer in (profile or DEFAULT_PROFILE):
+        changes = sync_changes(list_entries, sources[name], group, as_of,
+                               with_id_type=(name == "identifier"), start=start)
+        start += changes.filter(F.col("action") == "insert").count()
+        results.append(sync_state(changes).withColumn("list_name", F.lit(name)))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select("list_name", *SYNC_COLUMNS, "action")
+
+
 # --- feed checks and list views ----------------------------------------------
 
 def watch_feed_validation(watch_names: DataFrame, watch_entities: DataFrame) -> DataFrame:
@@ -784,5 +846,10 @@ def list_export_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_export_rows(Tables(spark, data_dir).list_entries)
 
 
+def watchlist_sync_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return watchlist_sync_all(t.watch_names, t.watch_entities, t.list_entries)
+
+
 def list_entries_local_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_entries_local_time(Tables(spark, data_dir).list_entries)

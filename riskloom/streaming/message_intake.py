@@ -66,3 +66,11 @@ def start_message_intake(spark: SparkSession, folder: str, results_dir: str, che
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
+
+
+def message_intake_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the intake over a whole folder: once every file has
+    arrived, the stream's results equal a validation of the whole folder."""
+    from riskloom.plans.messages import message_file_validation
+    from riskloom.sources.tables import Tables
+    return message_file_validation(Tables(spark, data_dir).message_files)

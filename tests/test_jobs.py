@@ -284,3 +284,33 @@ def test_history_quarantine_splits_rows(spark, scratch):
     counts = {r.rule: r.rows for r in history.history_buffer_validation(hb).collect()}
     flat = quarantined.select(F.explode("rules").alias("rule")).groupBy("rule").count().collect()
     assert {r.rule: r["count"] for r in flat} == counts
+
+
+def test_migration_modules_run_in_order_and_log(spark, scratch):
+    from riskloom.plans import migration_run
+    out = os.path.join(scratch, "run")
+    with pytest.raises(RuntimeError):
+        migration_run.run_migration_module(spark, "ACCT", ODD, out)
+    cif = migration_run.run_migration_module(spark, "CIF", ODD, out).first()
+    assert cif.outcome == "success" and cif.rows > 0
+    assert migration_run.run_migration_module(spark, "TRXN", ODD, out).first().outcome == "success"
+    assert migration_run.run_migration_module(spark, "BOGUS", ODD, out).first().outcome == "unknown"
+    log = spark.read.parquet(os.path.join(out, "run_log"))
+    assert sorted(r.outcome for r in log.collect()) == ["failure", "success", "success", "unknown"]
+    xw = publish.read_latest(spark, os.path.join(out, "cif"), "crosswalk")
+    t = Tables(spark, ODD)
+    assert xw.count() == migration.customer_migration_cif(
+        t.customer_buffer, t.customer_mapping, t.cust_master).count()
+
+
+def test_undo_removes_exactly_the_inserted_customers(spark):
+    from riskloom.plans import migration_run
+    t = Tables(spark, ODD)
+    summary = {r.table: r for r in migration_run.migration_undo_summary(
+        t.customer_buffer, t.customer_mapping, t.cust_master, t.review_schedule,
+        t.history_buffer).collect()}
+    inserted = migration.customer_migration_cif(
+        t.customer_buffer, t.customer_mapping, t.cust_master).filter("action = 'INSERT'").count()
+    assert summary["cust_master"].removed == inserted
+    assert summary["cust_master"].rows_after == t.cust_master.count()
+    assert summary["profiles"].rows_after == 0
