@@ -227,3 +227,109 @@ def filing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_risk_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_risk_distribution(Tables(spark, data_dir).cust_master)
+
+
+# --- reports with side tables ---------------------------------------------------
+
+CLOSED_CASE_STATUS = "3"
+CASE_ORIGIN = "HRS"
+
+
+def open_case_queues(cust_master: DataFrame, cases: DataFrame, queues: DataFrame) -> DataFrame:
+    """Unclosed high-risk review cases of cohort customers with their work
+    queue; customers without an open case are kept with NULL case columns.
+
+    ``cases``: (batch_id, cif_key, status, origin, queue_id);
+    ``queues``: (queue_id, name)."""
+    open_cases = (cases.filter((F.col("status") != CLOSED_CASE_STATUS)
+                               & (F.col("origin") == CASE_ORIGIN))
+                  .join(queues.select("queue_id", F.col("name").alias("queue_name")), "queue_id")
+                  .select("cif_key", "batch_id", F.col("status").alias("case_status"), "queue_name"))
+    return (cohort_customers(cust_master).join(open_cases, "cif_key", "left")
+            .select(F.concat(F.lit("_"), F.col("customer_no")).alias("customer_no"), "name",
+                    F.concat(F.lit("_"), F.col("branch")).alias("branch"), "batch_id",
+                    "case_status", "queue_name"))
+
+
+def code_label(code, description):
+    """'code_description' as the reports print it; NULL when either is NULL."""
+    return F.concat(code, F.lit("_"), F.rtrim(description))
+
+
+def occupation_labels(cust_master: DataFrame, occupations: DataFrame, titles: DataFrame,
+                      industries: DataFrame) -> DataFrame:
+    """Occupation, job title and industry codes of cohort customers with their
+    descriptions.  Code tables are small dimension tables: (code,
+    description) each; titles are keyed by an integer id."""
+    occ = occupations.select(F.col("code").alias("occupation"),
+                             F.col("description").alias("occupation_desc"))
+    tit = titles.select(F.col("id").alias("job_title"), F.col("code").alias("title_code"),
+                        F.col("description").alias("title_desc"))
+    ind = industries.select(F.col("code").alias("industry_code"),
+                            F.col("description").alias("industry_desc"))
+    rows = (cohort_customers(cust_master).join(occ, "occupation", "left")
+            .join(tit, "job_title", "left").join(ind, "industry_code", "left"))
+    return rows.select(
+        F.concat(F.lit("_"), F.col("customer_no")).alias("customer_no"), "name", "risk_score",
+        "occupation", F.rtrim("occupation_desc").alias("occupation_desc"),
+        code_label(F.col("occupation"), F.col("occupation_desc")).alias("occupation_label"),
+        "title_code", F.rtrim("title_desc").alias("title_desc"),
+        F.when(F.col("title_code").isNotNull(), code_label(F.col("title_code"), F.col("title_desc")))
+        .otherwise(F.lit("")).alias("title_label"),
+        F.coalesce(F.col("employer"), F.lit("")).alias("employer"),
+        "industry_code", F.rtrim("industry_desc").alias("industry_desc"),
+        code_label(F.coalesce(F.col("industry_code"), F.lit("")), F.col("industry_desc"))
+        .alias("industry_label"))
+
+
+def alert_extract(alerts: DataFrame, customers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Name, customer number, analysis and scenario of the alerts of chosen
+    customers.  ``alerts``: (cif_key, alert_id, analysis, scenario);
+    ``chosen``: (customer_no)."""
+    picked = customers.join(chosen.select(F.rtrim("customer_no").alias("_no")),
+                            F.rtrim(customers["customer_no"]) == F.col("_no"), "left_semi")
+    return (alerts.join(picked.select("cif_key", "name", "customer_no"), "cif_key")
+            .select("name", "customer_no", "alert_id", "analysis", "scenario"))
+
+
+# Each report of the pack: its rows and the sort the file is written in.
+def report_pack(cust_master: DataFrame, filings: DataFrame, review_schedule: DataFrame,
+                cases: DataFrame | None = None, queues: DataFrame | None = None,
+                codes: dict | None = None) -> dict[str, tuple[DataFrame, list]]:
+    """The high-risk report pack: report name -> (rows, sort order)."""
+    pack = {
+        "01_profile": (high_risk_profile(cust_master, filings), ["customer_no"]),
+        "03_next_review": (next_review_date(cust_master, review_schedule),
+                           [F.asc_nulls_first("next_review"), "customer_no"]),
+        "04_screening_flags": (screening_flag_report(cust_master), [F.desc("risk_score"),
+                                                                     "customer_no"]),
+        "06_filing_history": (filing_history(cust_master, filings),
+                              [F.desc("filings"), "id_number"]),
+    }
+    if cases is not None and queues is not None:
+        pack["02_open_cases"] = (open_case_queues(cust_master, cases, queues),
+                                 [F.asc_nulls_first("queue_name"), "customer_no"])
+    if codes is not None:
+        pack["05_occupations"] = (occupation_labels(cust_master, codes["occupations"],
+                                                    codes["titles"], codes["industries"]),
+                                  [F.desc("risk_score"), "customer_no"])
+    return dict(sorted(pack.items()))
+
+
+def write_report_pack(pack: dict, out_dir: str) -> None:
+    """Each report as a quoted CSV folder, rows in the report's sort order
+    (range-partitioned sort: part files follow one another in order)."""
+    from riskloom.sources.files import export_csv
+    for name, (rows, order) in pack.items():
+        export_csv(rows.orderBy(*order), f"{out_dir}/{name}")
+
+
+def report_pack_summary(pack: dict) -> DataFrame:
+    """Rows and columns per report of a pack."""
+    parts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("report"), "rows", F.lit(len(rows.columns)).alias("columns"))
+        for name, (rows, _order) in pack.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -314,3 +314,32 @@ def test_undo_removes_exactly_the_inserted_customers(spark):
     assert summary["cust_master"].removed == inserted
     assert summary["cust_master"].rows_after == t.cust_master.count()
     assert summary["profiles"].rows_after == 0
+
+
+# A made-up ETL session log in the tool's tab-separated layout.
+SESSION_LOG = "\n".join([
+    "Severity\tTimestamp\tNode\tThread\tMessage Code\tMessage",
+    "INFO\t2026/11/12 下午 03:12:36\tnode01\tDIRECTOR\tTM_6014\tInitializing session [s_load_01] at [x].",
+    "ERROR\t2026/11/12 下午 03:12:38\tnode01\tREADER_1\tRR_4035\tSQL Error [",
+    "ORA-00936: missing expression",
+    "]",
+    "INFO\t2026/11/12 下午 03:12:38\tnode01\tDIRECTOR\tTM_6252\tSource Load Summary.",
+    "INFO\t2026/11/12 下午 03:12:38\tnode01\tDIRECTOR\tCMN_1740\tTable: [SQ_A] (Instance Name: [SQ_A])",
+    "\t Output Rows [7360], Affected Rows [7360], Applied Rows [7360], Rejected Rows [0]",
+    "INFO\t2026/11/12 下午 03:12:38\tnode01\tDIRECTOR\tCMN_1740\tTable: [SQ_B] (Instance Name: [SQ_B])",
+    "\t Output Rows [40], Affected Rows [40], Applied Rows [40], Rejected Rows [0]",
+    "INFO\t2026/11/12 下午 03:12:39\tnode01\tDIRECTOR\tTM_6253\tTarget Load Summary.",
+    "INFO\t2026/11/12 上午 11:59:59\tnode01\tDIRECTOR\tCMN_1740\tTable: [T] (Instance Name: [T])",
+    "\t Output Rows [0], Affected Rows [0], Applied Rows [12], Rejected Rows [3]",
+])
+
+
+def test_etl_run_summary_from_session_log(spark, scratch):
+    from riskloom.plans import etl_logs
+    folder = os.path.join(scratch, "logs")
+    write_files(folder, [("s_load_01.log", SESSION_LOG)])
+    r = etl_logs.etl_run_summary(etl_logs.read_log_folder(spark, folder)).first()
+    assert (r.session, r.errors, r.rows_read, r.rows_written, r.rows_rejected, r.entries) == \
+        ("s_load_01", 1, 7400, 12, 3, 7)
+    assert r.started == dt.datetime(2026, 11, 12, 11, 59, 59)
+    assert r.ended == dt.datetime(2026, 11, 12, 15, 12, 39)
