@@ -167,3 +167,41 @@ def test_wire_feed_rules(spark):
             r1.Sender_Bank_Country_Code) == ("20.00", "I", "/ACC1", "BankOne", "GB")
     assert (r4.AMOUNT_OUT, r4.Originator_ID, r4.Receiver_Bank_Country_Code, r4.Beneficiary_Name) == \
         ("5.00", "", "JP", None)
+
+
+def test_customer_classes(spark):
+    day = "2026-11-16"
+    customers = spark.createDataFrame([
+        (1, "N", "N", "00706", "20200101"), (2, "N", "N", "00706", "20200101"),
+        (3, "N", "N", "00100", "20261112"), (4, "N", "N", "00100", "20200101"),
+        (5, "N", "Y", "00706", "20200101"), (6, "Y", "N", "00100", "20200101"),
+        (7, "Y", "N", "00706", "20200101"), (8, "Y", "Y", "00717", "20200101"),
+        (9, "Y", "Y", "00100", "20200101")],
+        "cust_seq long, guarantor string, fi_cust string, business_sector_code string, "
+        "opening_date string")
+    deposits = spark.createDataFrame([(2, "01"), (4, "01"), (5, "02")],
+                                     "cust_seq long, case_status string")
+    facilities = spark.createDataFrame([(10, 6, "20")], "fac_info_seq long, cust_seq long, "
+                                                        "fac_status string")
+    nodes = spark.createDataFrame([("P", None, 10, "1", "1", "2000", Decimal("0")),
+                                   ("C", "P", 10, "2", "1", "7100", Decimal("0"))],
+                                  "fac_node_seq string, parent_node_seq string, fac_info_seq long, "
+                                  "node_type string, status string, fac_subject_code string, "
+                                  "outstanding_bal decimal(24,2)")
+    got = {r.cust_seq: r.cif_type for r in
+           feeds.classify_core_customers(customers, deposits, facilities, nodes, day).collect()}
+    assert got == {1: "A1", 2: "A2", 3: "B1_OPEN", 4: "B2", 5: "C1", 6: "D1", 7: "E1", 8: "F1",
+                   9: "ELSE"}
+
+
+def test_shareholder_feed(spark):
+    holders = spark.createDataFrame([(1, None, "02", 7, "N1", None, "19800102", "1"),
+                                     (1, "H9", "09", 8, "N2", "ENG", None, "0")],
+                                    "cust_seq long, holder_id string, hold_type string, "
+                                    "holder_seq long, holder_name string, holder_eng_name string, "
+                                    "establish_date string, status string")
+    customers = spark.createDataFrame([(1, "C1")], "cust_seq long, customer_id string")
+    got = sorted(feeds.shareholder_feed(holders, customers).select(
+        "Related_Parties_Type", "Related_Parties_ID", "Name", "DOB", "Status").collect())
+    assert [tuple(r) for r in got] == [("MS", "C1_7", " ", "1980-01-02", "O"),
+                                       ("OTH", "H9", "ENG", None, "C")]
