@@ -205,3 +205,37 @@ def test_shareholder_feed(spark):
         "Related_Parties_Type", "Related_Parties_ID", "Name", "DOB", "Status").collect())
     assert [tuple(r) for r in got] == [("MS", "C1_7", " ", "1980-01-02", "O"),
                                        ("OTH", "H9", "ENG", None, "C")]
+
+
+def test_latest_financials_prefers_ifrs(spark):
+    st = "caseno long, comid long, mmyyyy string, rfnbr long, custtype string, crctype string, " \
+         "fsrfnbr long, mmperd string, bstype string"
+    ifrs = spark.createDataFrame([(1, 7, "122025", 1, "1", "T", 5, "12", None),
+                                  (2, 7, "122025", 2, "2", "T", 3, "12", "F"),
+                                  (3, 7, "062026", 3, "2", "T", 9, "06", None)], st)
+    ifrs_vals = spark.createDataFrame([(7, 2, "A", Decimal("1")), (7, 1, "B", Decimal("2"))],
+                                      "comid long, rfnbr long, banbr string, amount decimal(24,2)")
+    gaap = spark.createDataFrame([(4, 7, "122025", 4, "1", "T", 1, "12", None),
+                                  (5, 8, "122025", 5, "1", "T", 1, "12", None)], st)
+    gaap_vals = spark.createDataFrame([(7, 1, "X", Decimal("3")), (8, 1, "X", Decimal("4"))],
+                                      "comid long, fsbr long, banbr string, amount decimal(24,2)")
+    items = spark.createDataFrame([("X", "cash")], "rfnbr string, item_name string")
+    got = sorted((r.comid, r.banbr, r.bs_typ) for r in
+                 feeds.latest_financials(ifrs, ifrs_vals, gaap, gaap_vals, items).collect())
+    assert got == [(7, "A", "FIIFRS"), (8, "X", "GAAP")]
+
+
+def test_other_transactions_skip_wires(spark):
+    v = spark.createDataFrame([
+        ("T1", "C", "L101 ", "1301", Decimal("-5"), Decimal("0"), "010000", "B2BOP", "20261101", "9"),
+        ("T2", "C", "W1", "2327", Decimal("7"), Decimal("0"), "010000", "X", "20261101", "9"),
+        ("T3", "C", "L101", "1301", Decimal("5"), Decimal("0"), "150000", "X", "20261101", "9"),
+        ("T4", "C", "S1", "2151", Decimal("5"), Decimal("2"), "010000", "X", "20261101", "9")],
+        "transaction_id string, customer_id string, refno string, code string, p_amt decimal(24,2), "
+        "i_amt decimal(24,2), func_code string, agent_id string, trade_date string, cust_branch string")
+    funcs = spark.createDataFrame([("010000", "transfer")], "func_code string, func_name string")
+    loans = spark.createDataFrame([("L1", " 01", "1301")], "acct_no string, seq_no string, acc_cd string")
+    wires = spark.createDataFrame([("W1",)], "TRANSACTION_ID string")
+    got = {r.TRANSACTION_ID: (r.AMOUNT_IN, r.AMOUNT_OUT, r.TELLER_TYPE, r.TRANSACTION_DESC)
+           for r in feeds.other_transaction_feed(v, funcs, loans, wires).collect()}
+    assert got == {"T1": ("5.00", "0.00", "4", "transfer")}

@@ -57,3 +57,23 @@ def test_utc_to_local(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 11, 30, 20, 0),), (None,)], "t timestamp_ntz")
     got = [r[0] for r in df.select(utc_to_local("t", "Asia/Taipei")).collect()]
     assert got == [dt.datetime(2026, 12, 1, 4, 0), None]
+
+
+def test_not_in_is_null_aware(spark):
+    from riskloom.operators.joins import not_in
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    vals = spark.createDataFrame([("a",)], "v string")
+    assert sorted(r.k for r in not_in(df, "k", vals, "v").collect()) == ["b"]
+    with_null = spark.createDataFrame([("a",), (None,)], "v string")
+    assert not_in(df, "k", with_null, "v").count() == 0
+    empty = spark.createDataFrame([], "v string")
+    assert sorted(r.k for r in not_in(df, "k", empty, "v").collect()) == ["a", "b"]
+
+
+def test_exists_either(spark):
+    from riskloom.operators.joins import exists_either
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "a long, b long")
+    first = spark.createDataFrame([(1,), (1,)], "x long")
+    second = spark.createDataFrame([(30,)], "y long")
+    got = sorted(r.a for r in exists_either(df, "a", "b", first, "x", second, "y").collect())
+    assert got == [1, 3]
