@@ -39,7 +39,11 @@ def judge_files(named: DataFrame, claimed: DataFrame | None = None) -> DataFrame
     (one column ``reference_no``); a file whose reference is there is a
     duplicate too.
     """
-    first = Window.partitionBy("reference_no").orderBy("file_name")
+    # Files without a reference are each their own group, so bad names never
+    # gather in one partition.
+    first = Window.partitionBy(F.coalesce(F.col("reference_no"),
+                                          F.concat(F.lit("\u0000"), F.col("file_name")))) \
+        .orderBy("file_name")
     ranked = named.withColumn(
         "_rank", F.when(F.col("reference_no").isNotNull(), F.row_number().over(first)))
     if claimed is not None:
@@ -135,12 +139,12 @@ def validation_as_results(validated: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("finished"))
 
 
-def write_validation(validated: DataFrame, accepted_dir: str, rejected_dir: str,
-                     mode: str = "append") -> None:
-    """Write accepted messages for submission and rejected files with their
-    reasons to a quarantine table."""
-    validated.filter(F.col("status") == "accepted").write.mode(mode).parquet(accepted_dir)
-    validated.filter(F.col("status") != "accepted").write.mode(mode).parquet(rejected_dir)
+def write_validation(validated: DataFrame, out_dir: str, mode: str = "append") -> None:
+    """Write accepted messages for submission (``outcome=accepted``) and
+    rejected files with their reasons (``outcome=rejected``, the quarantine)
+    in one job, so the validation is evaluated once."""
+    outcome = F.when(F.col("status") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
+    validated.withColumn("outcome", outcome).write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 # --- jobs over a data folder ------------------------------------------------

@@ -101,9 +101,13 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
     c = c.withColumn("_pre", pre_reason).withColumn("_update", is_update).withColumn("_flag1", flag1)
 
     candidate = F.col("_pre").isNull() & ~F.col("_flag1")
+    # Candidates compete per resolved number; every other row is its own
+    # group, so rows without a number never pile up in one partition.
+    compete = F.when(candidate, F.concat(F.lit("#"), F.col("_resolved_key"))).otherwise(
+        F.concat(F.lit("\u0000"), F.col("source_key")))
     c = c.withColumn("_cand", candidate).withColumn(
         "_rank", F.when(F.col("_cand"), F.row_number().over(
-            Window.partitionBy("_cand", "_resolved_key").orderBy("source_key"))))
+            Window.partitionBy(compete).orderBy("source_key"))))
     is_insert = F.col("_cand") & (F.col("_rank") == 1)
     c = c.withColumn("_insert", is_insert).withColumn(
         "_insert_key", F.when(is_insert, new_customer_key(F.col("source_key"))))
@@ -484,11 +488,12 @@ def advance_review_schedule(review_schedule: DataFrame, advanced: DataFrame,
     marked = (review_schedule.join(targets, "cif_key", "left")
               .withColumn("status", F.when(F.col("_adv") & (F.col("status") == "P"), F.lit("L"))
                           .otherwise(F.col("status"))).drop("_adv"))
+    from riskloom.operators.ids import assign_ids
+
     top = review_schedule.agg(F.max("id")).first()[0] or 0
     ts = F.to_timestamp_ntz(F.lit(as_of_utc))
-    w = Window.orderBy("cif_key")
-    added = advanced.select(
-        (F.lit(top) + F.row_number().over(w)).cast("bigint").alias("id"), "cif_key",
+    added = assign_ids(advanced, ["cif_key"], top, "_id").select(
+        F.col("_id").alias("id"), "cif_key",
         F.col("new_review_date").cast("timestamp_ntz").alias("review_date"),
         F.lit("P").alias("status"), F.lit("advanced by migration").alias("description"),
         ts.alias("created_utc"), ts.alias("updated_utc"))

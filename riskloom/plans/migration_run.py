@@ -19,6 +19,7 @@ from riskloom import schemas
 from riskloom.functions.dates import parse_yyyymmdd
 from riskloom.operators.publish import publish, read_latest
 from riskloom.plans import migration as mig
+from riskloom.session import materialize
 from riskloom.sources.tables import Tables
 
 MODULES = ("CIF", "ACCT", "TRXN", "CUST_NP", "RP_NP", "SPEC")
@@ -216,7 +217,7 @@ def migrated_tables(customer_buffer, customer_mapping, cust_master, review_sched
 def migration_undo_summary(customer_buffer, customer_mapping, cust_master, review_schedule,
                            history_buffer) -> DataFrame:
     """Rows before and after undoing the migration, per dependent table."""
-    classified = mig.classify_customers(customer_buffer, customer_mapping, cust_master)
+    classified = materialize(mig.classify_customers(customer_buffer, customer_mapping, cust_master))
     tables = migrated_tables(customer_buffer, customer_mapping, cust_master, review_schedule,
                              history_buffer, classified)
     inserted = classified.filter(F.col("action") == "INSERT").select(
@@ -320,7 +321,8 @@ def module_plan(spark: SparkSession, data_dir: str, modules=MODULES) -> DataFram
     """Dry run of every module: rows each output table would receive, without
     writing anything.  Modules that cannot run are reported with the reason."""
     t = Tables(spark, data_dir)
-    classified = mig.classify_customers(t.customer_buffer, t.customer_mapping, t.cust_master)
+    classified = materialize(mig.classify_customers(t.customer_buffer, t.customer_mapping,
+                                                    t.cust_master))
     parts = []
     for module in modules:
         try:
@@ -346,7 +348,7 @@ def module_plan(spark: SparkSession, data_dir: str, modules=MODULES) -> DataFram
 def _after(spark, data_dir):
     t = Tables(spark, data_dir)
     args = (t.customer_buffer, t.customer_mapping, t.cust_master)
-    classified = mig.classify_customers(*args)
+    classified = materialize(mig.classify_customers(*args))
     return t, args, classified, master_after_migration(*args, classified)
 
 

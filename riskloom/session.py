@@ -54,3 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several outputs: every consumer
+    reads the written rows instead of recomputing them, and a lost executor
+    does not force the whole lineage to be replayed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
