@@ -17,10 +17,10 @@ class SchemaMismatch(ValueError):
 def conform_to(df: DataFrame, schema, name: str = "table") -> DataFrame:
     """Project ``df`` onto ``schema``: same names, declared types, declared order.
 
-    Missing columns raise; equal types pass through untouched (Catalyst drops
-    the no-op casts, so pruning and pushdown are kept); other types are cast
-    with ``try_cast`` only when the value cannot be lost (never for strings
-    becoming numbers).
+    Missing columns raise; equal types pass through untouched, so column
+    pruning and filter pushdown still reach the scan; other types are cast to
+    the declared type with an ANSI cast, so a value that does not fit fails
+    the job instead of changing silently.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in have]
