@@ -77,3 +77,38 @@ def test_exists_either(spark):
     second = spark.createDataFrame([(30,)], "y long")
     got = sorted(r.a for r in exists_either(df, "a", "b", first, "x", second, "y").collect())
     assert got == [1, 3]
+
+
+def test_merge_decides_each_row_once(spark):
+    from riskloom.operators import merge as m
+    target = spark.createDataFrame([("A ", 1, False), ("b", 2, False), ("c", 3, False)],
+                                   "k string, v int, deleted boolean")
+    source = spark.createDataFrame([("a", 10), ("B", 2), ("d", 4)], "k string, v int")
+    changes = m.merge(target, source, ["k"],
+                      matched={"v": F.col("s_v")},
+                      insert={"k": F.col("s_k"), "v": F.col("s_v"), "deleted": F.lit(False)},
+                      delete_unmatched=F.col("t_deleted") == F.lit(False),
+                      matched_when=F.col("s_v") != F.col("t_v"), text_keys=True)
+    acts = {(r.k, r.action) for r in changes.collect()}
+    assert acts == {("A ", "update"), ("b", "none"), ("c", "delete"), ("d", "insert")}
+    state = {r.k: r.v for r in m.merged_state(changes, target.columns).collect()}
+    assert state == {"A ": 10, "b": 2, "d": 4}
+    log = {r.action: (r.before_v, r.after_v) for r in m.merge_log(changes, target.columns).collect()}
+    assert log["update"] == (1, 10) and log["insert"] == (None, 4)
+
+
+def test_state_operators(spark):
+    from riskloom.operators import merge as m
+    t = spark.createDataFrame([(1, "x"), (2, None), (3, "z")], "k int, v string")
+    s = spark.createDataFrame([(2, "new"), (2, "alt"), (4, "four")], "k int, v string")
+    assert sorted(r.k for r in m.insert_missing(t, s, ["k"]).collect()) == [4]
+    upd = {r.k: r.v for r in m.update_from(t, s, ["k"], {"v": F.col("src_v")}).collect()}
+    assert upd == {1: "x", 2: "alt", 3: "z"}
+    kept = sorted(r.k for r in m.delete_where(t, F.col("v") == "x").collect())
+    assert kept == [2, 3]
+    assert sorted(r.k for r in m.delete_matching(t, s, ["k"]).collect()) == [1, 3]
+    first = m.first_per_key(s, ["k"], [F.col("v")]).collect()
+    assert sorted((r.k, r.v) for r in first) == [(2, "alt"), (4, "four")]
+    sample = m.stratified_sample(spark.range(100).withColumn("g", F.col("id") % 3), ["g"], 5, 7, "id")
+    counts = {r.g: r["count"] for r in sample.groupBy("g").count().collect()}
+    assert counts == {0: 5, 1: 5, 2: 5}
