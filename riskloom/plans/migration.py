@@ -812,3 +812,65 @@ def account_crosswalk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration_sample(*_mig(spark, data_dir)[1])
+
+
+# --- accounts and expected activity ---------------------------------------------
+
+ACTIVITY_MEASURES = ["expected_txn_amt", "expected_month_amt", "expected_month_count"]
+DIRECTIONS = [("in", "credit"), ("out", "debit")]
+
+
+def expected_activity(history_buffer: DataFrame) -> DataFrame:
+    """Expected activity per account, channel and direction from the monthly
+    per-account history: the average transaction amount, the average monthly
+    amount and the average monthly count.  Long format; ``expected_activity_wide``
+    pivots it to one row per account."""
+    rows = history_buffer.filter((F.col("row_type") == "A") & not_blank("account_key"))
+    parts = []
+    for direction, side in DIRECTIONS:
+        per = rows.groupBy("account_key", "channel").agg(
+            F.count_distinct("month").alias("_months"),
+            F.sum(f"{side}_amt").alias("_amt"), F.sum(f"{side}_count").alias("_cnt"))
+        parts.append(per.select(
+            "account_key", "channel", F.lit(direction).alias("direction"),
+            F.when(F.col("_cnt") > 0, F.col("_amt") / F.col("_cnt")).cast("decimal(24,2)")
+            .alias("expected_txn_amt"),
+            (F.col("_amt") / F.col("_months")).cast("decimal(24,2)").alias("expected_month_amt"),
+            (F.col("_cnt") / F.col("_months")).cast("decimal(18,2)").alias("expected_month_count")))
+    return parts[0].unionByName(parts[1])
+
+
+def expected_activity_wide(activity: DataFrame) -> DataFrame:
+    """One row per account with a column per (measure, channel, direction):
+    12 channels x 2 directions x 3 measures = 72 columns.  The pivot values
+    are listed, so Spark needs no extra pass to discover them."""
+    from riskloom.schemas import MONTHLY_CHANNELS
+    keys = [f"{c}_{d}" for c in MONTHLY_CHANNELS for d, _ in DIRECTIONS]
+    return (activity.withColumn("_k", F.concat_ws("_", "channel", "direction"))
+            .groupBy("account_key").pivot("_k", keys)
+            .agg(*[F.first(m).alias(m) for m in ACTIVITY_MEASURES]))
+
+
+def load_accounts(accounts: DataFrame, key_map: DataFrame, target: DataFrame,
+                  customer_buffer, customer_mapping, cust_master,
+                  classified: DataFrame | None = None) -> DataFrame:
+    """Accounts of inserted customers under their final key and new customer
+    key, insert-only on (final key, application).  An account whose final
+    key equals any source account key is skipped and reported with
+    ``skipped`` true (with no prefix and no account mapping, every account
+    would be skipped)."""
+    classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
+    ins = classified.filter(F.col("action") == "INSERT").select(
+        F.col("source_key").alias("cif_key"), "new_key")
+    source_keys = accounts.select(F.col("account_key").alias("final_key")).distinct() \
+        .withColumn("_clash", F.lit(True))
+    rows = (accounts.join(ins, "cif_key")
+            .join(key_map.select("account_key", "final_key"), "account_key")
+            .join(source_keys, "final_key", "left")
+            .withColumn("skipped", F.coalesce(F.col("_clash"), F.lit(False))).drop("_clash"))
+    present = target.select(F.col("account_key").alias("final_key"), "application")
+    return rows.join(present, ["final_key", "application"], "left_anti")
+
+
+def expected_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expected_activity(Tables(spark, data_dir).history_buffer)

@@ -59,3 +59,20 @@ def test_group_remap_and_settings(spark):
     gm = lists.remap_groups(groups, existing)
     settings = lists.expand_settings(gm, [("CIF", "customer"), ("WIRE", "inbound")])
     assert settings.count() == 4 and settings.filter(F.col("enabled")).count() == 0
+
+
+def test_expected_activity_and_wide_layout(spark):
+    from decimal import Decimal
+    from riskloom import schemas
+    from riskloom.plans import migration
+    row = ("A", "WIRE", "C1", "APP", "K1", "202601", None, None, Decimal("30"), 3, None, None,
+           Decimal("20"), 2, Decimal("10"), 1)
+    later = row[:5] + ("202602",) + row[6:12] + (Decimal("40"), 2, Decimal("0"), 0)
+    hist = spark.createDataFrame([row, later], schemas.HISTORY_BUFFER)
+    got = {r.direction: r for r in migration.expected_activity(hist).collect()}
+    assert (got["in"].expected_txn_amt, got["in"].expected_month_amt,
+            got["in"].expected_month_count) == (Decimal("15.00"), Decimal("30.00"), Decimal("2.00"))
+    assert (got["out"].expected_txn_amt, got["out"].expected_month_amt) == \
+        (Decimal("10.00"), Decimal("5.00"))
+    wide = migration.expected_activity_wide(migration.expected_activity(hist))
+    assert len(wide.columns) == 1 + 72 and wide.count() == 1
