@@ -54,3 +54,11 @@ def flag_yn(cond: Column) -> Column:
 def eq_blank(a, b) -> Column:
     """Equality that reads NULL as ''."""
     return F.coalesce(_c(a), F.lit("")) == F.coalesce(_c(b), F.lit(""))
+
+
+def row_digest(*cols) -> Column:
+    """128-bit digest of a whole row, NULLs included, for finding repeated
+    rows: grouping by it shuffles 32 characters per row instead of every
+    column."""
+    return F.md5(F.to_json(F.struct(*[_c(c) for c in cols]),
+                           {"ignoreNullFields": "false"}))

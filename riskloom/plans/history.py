@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import parse_yyyymmdd
-from riskloom.functions.text import is_blank
+from riskloom.functions.text import is_blank, row_digest
 from riskloom.schemas import MONTHLY_CHANNELS, TRANSACTION_CHANNELS
 from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import Tables
@@ -45,11 +45,15 @@ def history_buffer_validation(history_buffer: DataFrame,
     """Rows breaking each load rule (rules judged separately), one row per
     rule that at least one row breaks."""
     conds = _rule_conditions(first_month)
-    counts = history_buffer.agg(*[F.count(F.when(c, 1)).alias(name) for name, c in conds.items()])
-    repeated = (history_buffer.groupBy(*history_buffer.columns).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated")))
-    # Both sides are one-row aggregates; a constant key pairs them.
-    both = counts.withColumn("_one", F.lit(1)).join(repeated.withColumn("_one", F.lit(1)), "_one")
+    # One pass: rows are grouped by a digest of the whole row (copies share
+    # it), the rule counts are weighted by the group size, and every copy
+    # beyond the first of a group counts as repeated.
+    per_row = history_buffer.groupBy(row_digest(*history_buffer.columns).alias("_d")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(name) for name, c in conds.items()])
+    both = per_row.agg(
+        *[F.coalesce(F.sum(F.col(name) * F.col("_n")), F.lit(0)).alias(name) for name in conds],
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated"))
     stacked = both.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("rows"))
         for name in HISTORY_RULES])).alias("r")).select("r.*")
@@ -84,7 +88,7 @@ def history_rule_flags(history_buffer: DataFrame, first_month: str = DEFAULT_FIR
     A repeated row's first copy is clean of 'repeated'; later copies carry it.
     """
     conds = _rule_conditions(first_month)
-    copy_no = F.row_number().over(Window.partitionBy(*history_buffer.columns)
+    copy_no = F.row_number().over(Window.partitionBy(row_digest(*history_buffer.columns))
                                   .orderBy(F.lit(1)))
     flagged = history_buffer.withColumn("_copy", copy_no)
     rules = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in conds.items()],

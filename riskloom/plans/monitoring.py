@@ -121,10 +121,12 @@ FROM (SELECT count(*) AS c FROM e)"""
 
 def provider_error_counts(log_events: DataFrame) -> DataFrame:
     """Daily critical and error counts per log and provider."""
-    events = log_events.filter(F.col("level").isin(*ERROR_LEVELS))
+    # Copies share their record id and are exact, so one copy per id is kept
+    # first; the daily counts are then plain map-side aggregates.
+    events = log_events.filter(F.col("level").isin(*ERROR_LEVELS)).dropDuplicates(["record_id"])
     return (events.groupBy(F.to_date("created").alias("day"), "log_name", "provider")
-            .agg(F.count_distinct("record_id").alias("errors"),
-                 F.count_distinct(F.when(F.col("level") == 1, F.col("record_id"))).alias("critical"),
+            .agg(F.count(F.lit(1)).alias("errors"),
+                 F.count(F.when(F.col("level") == 1, 1)).alias("critical"),
                  F.min("created").alias("first"), F.max("created").alias("last")))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import birth_date_text, utc_to_local, yyyymmdd
-from riskloom.functions.text import is_blank, name_key, not_blank
+from riskloom.functions.text import is_blank, name_key, not_blank, row_digest
 from riskloom.operators.ids import assign_ids
 from riskloom.operators.publish import publish
 from riskloom.schemas import LIST_ENTRIES
@@ -699,7 +699,8 @@ def watch_feed_validation(watch_names: DataFrame, watch_entities: DataFrame) ->
         F.max(F.col("property_bits").bitwiseAND(1)).alias("_primary"))
     idents = watch_entities.select(F.explode("identifiers").alias("i"))
     dates = watch_entities.select(F.explode("dates").alias("d"))
-    repeated = (watch_names.groupBy(*watch_names.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (watch_names.groupBy(row_digest(*watch_names.columns).alias("_d"))
+                .agg(F.count(F.lit(1)).alias("_n"))
                 .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("rows"))
                 .select(F.lit("repeated_names").alias("check"), "rows"))
     return (one("orphan_names", watch_names.join(ents, "entity_id", "left_anti"))
