@@ -33,11 +33,24 @@ def month_number(col) -> Column:
             .when(by_name > 0, by_name.cast("int")))
 
 
-def birth_date_text(day, month, year) -> Column:
+def with_birth_date(df, day, month, year, out: str = "dob"):
+    """``df`` with a vendor birth-date column ``out`` (see ``birth_date_text``).
+
+    Month and day numbers are projected once before they are combined, so
+    each row parses them a single time.
+    """
+    staged = df.withColumns({"_bd_day": _c(day), "_bd_month": _c(month), "_bd_year": _c(year),
+                             "_bd_mn": month_number(month)})
+    return staged.withColumn(out, birth_date_text("_bd_day", "_bd_month", "_bd_year",
+                                                  F.col("_bd_mn"))).drop(
+        "_bd_day", "_bd_month", "_bd_year", "_bd_mn")
+
+
+def birth_date_text(day, month, year, month_no=None) -> Column:
     """Vendor birth date: the year alone when day or month is missing, else
     yyyyMMdd, or NULL when the parts do not form a real date."""
     d, m, y = _c(day), _c(month), _c(year)
-    mn = month_number(m)
+    mn = month_number(m) if month_no is None else month_no
     dn = F.when(F.trim(d).rlike(r"^[0-9]{1,2}$"), F.trim(d).cast("int"))
     full = F.when(
         F.trim(y).rlike(r"^[0-9]{4}$") & mn.between(1, 12) & dn.between(1, 31),

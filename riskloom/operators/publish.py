@@ -60,17 +60,23 @@ def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(f"{folder}/{table}")
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            partitions: dict[str, list[str]] | None = None) -> str:
     """Write ``tables`` as one new version under ``root`` and commit it.
 
-    Returns the version folder.  Nothing is visible to readers until every
-    table has been written.
+    ``partitions`` optionally names partition columns per table (one folder
+    per channel and month, say).  Returns the version folder.  Nothing is
+    visible to readers until every table has been written.
     """
     versions = committed_versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
     folder = f"{root.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        writer = df.write.mode("errorifexists")
+        cols = (partitions or {}).get(name)
+        if cols:
+            writer = writer.partitionBy(*cols)
+        writer.parquet(f"{folder}/{name}")
     fs, p, jvm = _fs(spark, folder)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), False)
     out.close()

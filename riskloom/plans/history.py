@@ -107,8 +107,8 @@ def write_history_quarantine(history_buffer: DataFrame, quarantine_dir: str, cle
     flagged.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(clean_dir)
 
 
-def customer_buffer_validation(customer_buffer: DataFrame) -> DataFrame:
-    """Export rows breaking at least one rule, with the sorted list of rules:
+def customer_rule_flags(customer_buffer: DataFrame) -> DataFrame:
+    """Every export row with the sorted list of rules it breaks:
     bad_opened, reexported, bad_type, empty_code."""
     def has_empty(col):
         c = F.col(col)
@@ -120,10 +120,27 @@ def customer_buffer_validation(customer_buffer: DataFrame) -> DataFrame:
         F.when(newer, F.lit("reexported")),
         F.when(~F.coalesce(F.col("customer_type").isin("P", "N"), F.lit(False)), F.lit("bad_type")),
         F.when(has_empty("product_codes") | has_empty("purpose_codes"), F.lit("empty_code"))))
-    return (customer_buffer.select("cif_key", "time_key", F.array_sort(rules).alias("reasons"))
+    return customer_buffer.withColumn("reasons", F.array_sort(rules))
+
+
+def customer_buffer_validation(customer_buffer: DataFrame) -> DataFrame:
+    """Export rows breaking at least one rule, with the sorted list of rules."""
+    return (customer_rule_flags(customer_buffer).select("cif_key", "time_key", "reasons")
             .filter(F.size("reasons") > 0))
 
 
+def write_customer_buffer_quarantine(customer_buffer: DataFrame, quarantine_dir: str,
+                                     clean_dir: str) -> None:
+    """Quarantine export rows breaking a rule (with their reasons) and write
+    the passing rows as the clean buffer the migration reads, both from one
+    checkpointed pass."""
+    checkpoint_dir(customer_buffer.sparkSession)
+    flagged = customer_rule_flags(customer_buffer).checkpoint(eager=True)
+    flagged.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_dir)
+    (flagged.filter(F.size("reasons") == 0).select(*customer_buffer.columns)
+     .write.mode("overwrite").parquet(clean_dir))
+
+
 CUSTOMER_BUFFER_VALIDATION_SQL = """
 WITH r AS (
   SELECT cif_key, time_key, list_sort(list_filter([

@@ -23,6 +23,11 @@ from riskloom.session import materialize
 from riskloom.sources.tables import Tables
 
 MODULES = ("CIF", "ACCT", "TRXN", "CUST_NP", "RP_NP", "SPEC")
+# Channel tables: one folder per channel, monthly ones also per month.
+OUTPUT_PARTITIONS = {"monthly_facts": ["channel", "month"],
+                     "account_summaries": ["channel", "month"],
+                     "transactions": ["channel"]}
+REVIEW_STAMP = "2026-11-15 12:00:00"
 LOG_SCHEMA = "module string, outcome string, message string, started timestamp_ntz, " \
              "finished timestamp_ntz, rows bigint"
 
@@ -257,7 +262,10 @@ def module_outputs(module: str, t: Tables, classified: DataFrame) -> dict[str, D
                 "transactions": mig.transaction_load(t.history_buffer, *args,
                                                      classified=classified)}
     if module == "CUST_NP":
+        advanced = mig.review_advance(*args, t.review_schedule, classified=classified)
         return {"risk_rollup": mig.risk_rollup_merge(*args, classified=classified),
+                "review_schedule": mig.advance_review_schedule(t.review_schedule, advanced,
+                                                               REVIEW_STAMP),
                 "screening_flags": mig.screening_flag_merge(*args, classified=classified),
                 "risk_changes": mig.risk_change_set(*args, classified=classified),
                 "answers": mig.questionnaire_answer_merge(*args, classified=classified),
@@ -295,7 +303,7 @@ def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_ro
             if classified is None:
                 raise RuntimeError("run the CIF module first: no crosswalk has been written")
             outputs = module_outputs(module, t, classified)
-            publish(spark, f"{out_root}/{module.lower()}", outputs)
+            publish(spark, f"{out_root}/{module.lower()}", outputs, OUTPUT_PARTITIONS)
             rows = sum(spark.read.parquet(f"{read_latest_folder(spark, out_root, module)}/{n}")
                        .count() for n in outputs)
     except Exception as exc:  # the run is logged, then the error is raised again

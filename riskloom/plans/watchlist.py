@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import birth_date_text, utc_to_local, yyyymmdd
+from riskloom.functions.dates import utc_to_local, with_birth_date, yyyymmdd
 from riskloom.functions.text import is_blank, name_key, not_blank, row_digest
 from riskloom.operators.ids import assign_ids
 from riskloom.operators.publish import publish
@@ -99,26 +99,30 @@ def entity_details(watch_entities: DataFrame) -> DataFrame:
 
     "First" is the live child record with the smallest id; ``array_min`` on the
     filtered child array picks it because the id is the struct's first field.
+    The picked records are projected first and their fields read in a second
+    projection, so each child array is filtered once per row.
     """
     def live(c):
         return F.filter(c, lambda x: x["deleted"] == F.lit(False))
 
-    addr = F.array_min(live("addresses"))
-    ident = F.array_min(live("identifiers"))
-    dob = F.array_min(F.filter("dates", lambda x: (x["deleted"] == F.lit(False))
-                               & (x["date_type"] == BIRTH_DATE_TYPE)))
+    picked = watch_entities.select(
+        "entity_id", "gender", "deleted",
+        F.array_min(live("addresses")).alias("_addr"),
+        F.array_min(live("identifiers")).alias("_ident"),
+        F.array_min(F.filter("dates", lambda x: (x["deleted"] == F.lit(False))
+                             & (x["date_type"] == BIRTH_DATE_TYPE))).alias("_dob"))
     gender = (F.when(F.col("deleted") == F.lit(True), F.lit(None).cast("string"))
               .when(F.col("gender") == "Male", F.lit("M"))
               .when(F.col("gender") == "Female", F.lit("F")))
-    return watch_entities.select(
+    dated = with_birth_date(picked, F.col("_dob.day"), F.col("_dob.month"), F.col("_dob.year"))
+    return dated.select(
         "entity_id",
-        addr["address"].alias("address"),
-        F.substring(addr["city"], 1, 100).alias("city"),
-        F.substring(addr["country"], 1, 100).alias("country"),
-        F.when(not_blank(ident["id_type"]), F.lit(OTHER_ID_TYPE)).alias("id_type"),
-        F.substring(ident["id_number"], 1, 44).alias("id_number"),
-        birth_date_text(dob["day"], dob["month"], dob["year"]).alias("dob"),
-        gender.alias("gender"),
+        F.col("_addr.address").alias("address"),
+        F.substring("_addr.city", 1, 100).alias("city"),
+        F.substring("_addr.country", 1, 100).alias("country"),
+        F.when(not_blank(F.col("_ident.id_type")), F.lit(OTHER_ID_TYPE)).alias("id_type"),
+        F.substring("_ident.id_number", 1, 44).alias("id_number"),
+        "dob", gender.alias("gender"),
     )
 
 
@@ -191,9 +195,8 @@ def birth_date_normalization(watch_entities: DataFrame) -> DataFrame:
     """Every 'Date of Birth' child record (live or not) as normalised text."""
     d = F.explode("dates").alias("d")
     rows = watch_entities.select("entity_id", d).filter(F.col("d.date_type") == BIRTH_DATE_TYPE)
-    return rows.select("entity_id", F.col("d.id").alias("date_id"),
-                       birth_date_text(F.col("d.day"), F.col("d.month"), F.col("d.year"))
-                       .alias("dob"))
+    return with_birth_date(rows, F.col("d.day"), F.col("d.month"), F.col("d.year")).select(
+        "entity_id", F.col("d.id").alias("date_id"), "dob")
 
 
 BIRTH_DATE_NORMALIZATION_SQL = f"""
@@ -665,26 +668,56 @@ def list_sources(watch_names: DataFrame, watch_entities: DataFrame, pattern: str
     }
 
 
-def watchlist_sync_all(watch_names: DataFrame, watch_entities: DataFrame,
-                       list_entries: DataFrame, as_of=DEFAULT_AS_OF, profile=None,
-                       pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Run every vendor-fed list of a profile in order and return each
-    group's next state with its actions.  New entries of a later list are
-    numbered above those of the lists before it."""
+def sync_all_changes(watch_names: DataFrame, watch_entities: DataFrame,
+                     list_entries: DataFrame, as_of=DEFAULT_AS_OF, profile=None,
+                     pattern: str = DEFAULT_PATTERN) -> list[tuple]:
+    """Decide every vendor-fed list of a profile, in order.
+
+    Returns (list name, group, source label, issuer, changes) per list.  New
+    entries of a later list are numbered above those of the lists before
+    it, so numbers never collide across groups.
+    """
     sources = list_sources(watch_names, watch_entities, pattern)
     start = list_entries.agg(F.max("entry_no")).first()[0] or 0
-    results = []
-    for name, group, _label, _issuer in (profile or DEFAULT_PROFILE):
+    out = []
+    for name, group, label, issuer in (profile or DEFAULT_PROFILE):
         changes = sync_changes(list_entries, sources[name], group, as_of,
                                with_id_type=(name == "identifier"), start=start)
         start += changes.filter(F.col("action") == "insert").count()
-        results.append(sync_state(changes).withColumn("list_name", F.lit(name)))
-    out = results[0]
-    for r in results[1:]:
+        out.append((name, group, label, issuer, changes))
+    return out
+
+
+def watchlist_sync_all(watch_names: DataFrame, watch_entities: DataFrame,
+                       list_entries: DataFrame, as_of=DEFAULT_AS_OF, profile=None,
+                       pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Run every vendor-fed list of a profile in order and return each
+    group's next state with its actions."""
+    parts = [sync_state(changes).withColumn("list_name", F.lit(name))
+             for name, _g, _l, _i, changes in sync_all_changes(
+                 watch_names, watch_entities, list_entries, as_of, profile, pattern)]
+    out = parts[0]
+    for r in parts[1:]:
         out = out.unionByName(r)
     return out.select("list_name", *SYNC_COLUMNS, "action")
 
 
+def publish_sync_all(spark: SparkSession, root: str, watch_names: DataFrame,
+                     watch_entities: DataFrame, list_entries: DataFrame, as_of=DEFAULT_AS_OF,
+                     profile=None, pattern: str = DEFAULT_PATTERN) -> str:
+    """Publish the list table after syncing every vendor-fed list, with the
+    audit rows of all lists, as one version (all lists or none)."""
+    decided = sync_all_changes(watch_names, watch_entities, list_entries, as_of, profile, pattern)
+    groups = [g for _n, g, _l, _i, _c in decided]
+    state = list_entries.filter(~F.col("group_id").isin(*groups))
+    audit = None
+    for name, _group, label, issuer, changes in decided:
+        state = state.unionByName(sync_table_rows(changes, as_of, label, issuer))
+        rows = sync_audit_rows(changes, as_of).withColumn("list_name", F.lit(name))
+        audit = rows if audit is None else audit.unionByName(rows)
+    return publish(spark, root, {"list_entries": state, "list_audit": audit})
+
+
 # --- feed checks and list views ----------------------------------------------
 
 def watch_feed_validation(watch_names: DataFrame, watch_entities: DataFrame) -> DataFrame:
@@ -734,13 +767,19 @@ UNION ALL SELECT 'repeated_names', (SELECT count(*) FROM watch_names)
 LOOKUP_COLUMNS = ["entry_no", "group_id", "name", "entity_ref", "country", "updated"]
 
 
-def list_entry_lookup(list_entries: DataFrame, name_query: str = "KALO") -> DataFrame:
-    """Live entries of every group whose name contains ``name_query``
-    (case and surrounding spaces ignored on both sides)."""
-    q = name_query.strip().upper()
-    return (list_entries.filter((F.col("deleted") == F.lit(False))
-                                & F.upper(F.trim("name")).contains(q))
-            .select(*LOOKUP_COLUMNS))
+def list_entry_lookup(list_entries: DataFrame, name_query: str | None = "KALO",
+                      group_id: int | None = None, entity_ref: str | None = None) -> DataFrame:
+    """Live entries whose name contains ``name_query`` (case and surrounding
+    spaces ignored on both sides), optionally only in one group or for one
+    vendor entity, as the screening desk looks them up."""
+    cond = F.col("deleted") == F.lit(False)
+    if name_query is not None:
+        cond = cond & F.upper(F.trim("name")).contains(name_query.strip(" ").upper())
+    if group_id is not None:
+        cond = cond & (F.col("group_id") == group_id)
+    if entity_ref is not None:
+        cond = cond & (F.trim("entity_ref") == entity_ref.strip(" "))
+    return list_entries.filter(cond).select(*LOOKUP_COLUMNS)
 
 
 LIST_ENTRY_LOOKUP_SQL = """

@@ -343,3 +343,27 @@ def test_etl_run_summary_from_session_log(spark, scratch):
         ("s_load_01", 1, 7400, 12, 3, 7)
     assert r.started == dt.datetime(2026, 11, 12, 11, 59, 59)
     assert r.ended == dt.datetime(2026, 11, 12, 15, 12, 39)
+
+
+def test_sync_all_publishes_every_list_once(spark, scratch):
+    t = Tables(spark, ODD)
+    root = os.path.join(scratch, "all")
+    entries = t.list_entries
+    watchlist.publish_sync_all(spark, root, t.watch_names, t.watch_entities, entries, AS_OF)
+    state = publish.read_latest(spark, root, "list_entries")
+    audit = publish.read_latest(spark, root, "list_audit")
+    assert state.select("entry_no").distinct().count() == state.count()
+    untouched = entries.filter(~F.col("group_id").isin(11, 12, 13, 14))
+    assert state.filter(~F.col("group_id").isin(11, 12, 13, 14)).count() == untouched.count()
+    again = watchlist.sync_all_changes(t.watch_names, t.watch_entities, state, AS_OF)
+    assert sum(c.filter("action <> 'none'").count() for *_x, c in again) == 0
+    assert audit.count() > 0
+
+
+def test_customer_buffer_quarantine(spark, scratch):
+    buf = Tables(spark, ODD).customer_buffer
+    q, c = os.path.join(scratch, "q"), os.path.join(scratch, "c")
+    history.write_customer_buffer_quarantine(buf, q, c)
+    bad = history.customer_buffer_validation(buf).count()
+    assert spark.read.parquet(q).count() == bad
+    assert spark.read.parquet(c).count() == buf.count() - bad
