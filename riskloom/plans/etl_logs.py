@@ -46,7 +46,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         stamp = F.regexp_replace(stamp, marker, english)
     return entries.select(
         "file_name", F.col("_entry").alias("entry_no"), head.getItem(0).alias("severity"),
-        F.try_to_timestamp(stamp, F.lit("yyyy/MM/dd a hh:mm:ss")).alias("ts"),
+        # Parsed and turned back into a wall-clock time in the same session
+        # zone, so the result does not depend on the session's time zone.
+        F.try_to_timestamp(stamp, F.lit("yyyy/MM/dd a hh:mm:ss")).cast("timestamp_ntz").alias("ts"),
         head.getItem(4).alias("code"),
         F.concat_ws("\n", F.element_at(head, -1), F.nullif(F.col("_more"), F.lit("")))
         .alias("message"))

@@ -76,3 +76,13 @@ def test_expected_activity_and_wide_layout(spark):
         (Decimal("10.00"), Decimal("5.00"))
     wide = migration.expected_activity_wide(migration.expected_activity(hist))
     assert len(wide.columns) == 1 + 72 and wide.count() == 1
+
+
+def test_bump_settings_version(spark):
+    cols = "module string, table_name string, list string, list_id long, enabled boolean, " \
+           "deleted boolean, shown boolean, version int"
+    current = spark.createDataFrame([("CIF", "customer", "SPEC", 5, True, False, True, 3)], cols)
+    added = spark.createDataFrame([("CIF", "customer", "SPEC", 9, False, False, True, 0)], cols)
+    state, history = lists.bump_settings_version(current, added, "2026-11-15 12:00:00")
+    assert sorted((r.list_id, r.version) for r in state.collect()) == [(5, 4), (9, 4)]
+    assert [(r.list_id, r.action_code) for r in history.collect()] == [(9, "01")]
