@@ -26,16 +26,53 @@ TABLE_SUMMARY_CODE = "CMN_1740"
 DAY_HALF_MARKERS = {"上午": "AM", "下午": "PM"}
 
 
+CHUNK = 100_000
+
+
+def _running_over_chunks(df: DataFrame, part: str, order: str, value, carry_sum: bool):
+    """Running value over a long ordered sequence without one task per
+    sequence: rows are cut into chunks of ``CHUNK`` positions, the running
+    value is taken inside each chunk, and each chunk adds what the chunks
+    before it carried (one summary row per chunk).
+
+    With ``carry_sum`` the value is a running sum; otherwise it is the last
+    non-NULL value so far.
+    """
+    chunk = F.floor(F.col(order) / CHUNK)
+    df = df.withColumn("_chunk", chunk)
+    inside = Window.partitionBy(part, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    before = Window.partitionBy(part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    if carry_sum:
+        local = F.sum(value).over(inside)
+        summary = df.groupBy(part, "_chunk").agg(F.sum(value).alias("_chunk_v"))
+        carried = summary.withColumn("_carry", F.coalesce(F.sum("_chunk_v").over(before), F.lit(0)))
+        combine = F.col("_local") + F.col("_carry")
+    else:
+        local = F.last(value, ignorenulls=True).over(inside)
+        summary = df.groupBy(part, "_chunk").agg(
+            F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias("_chunk_v"))
+        carried = summary.withColumn("_carry", F.last("_chunk_v", ignorenulls=True).over(before))
+        combine = F.coalesce(F.col("_local"), F.col("_carry"))
+    return (df.withColumn("_local", local)
+            .join(carried.select(part, "_chunk", "_carry"), [part, "_chunk"])
+            .withColumn("_running", combine).drop("_chunk", "_local", "_carry"))
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """One row per log entry: (file_name, entry_no, severity, ts, code,
-    message) with continuation lines folded into the message."""
+    message) with continuation lines folded into the message.
+
+    A line's entry is the number of entry lines up to it in its file; the
+    count runs over chunks of the file, so even a very large log file is
+    spread over many tasks.
+    """
     sev = "|".join(SEVERITIES)
     is_entry = F.col("text").rlike(f"^({sev})\t")
-    by_line = Window.partitionBy("file_name").orderBy("line_no")
-    numbered = (lines.filter(~F.col("text").startswith("Severity\t"))
-                .withColumn("_entry", F.sum(is_entry.cast("int")).over(
-                    by_line.rowsBetween(Window.unboundedPreceding, 0)))
-                .filter(F.col("_entry") > 0))
+    body = lines.filter(~F.col("text").startswith("Severity\t")).withColumn(
+        "_head", is_entry.cast("int"))
+    numbered = (_running_over_chunks(body, "file_name", "line_no", F.col("_head"), True)
+                .withColumnRenamed("_running", "_entry").filter(F.col("_entry") > 0))
     entries = numbered.groupBy("file_name", "_entry").agg(
         F.min_by(F.when(is_entry, F.col("text")), F.when(is_entry, F.col("line_no"))).alias("_head"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.when(~is_entry, F.struct(
@@ -67,11 +104,9 @@ def etl_run_summary(lines: DataFrame) -> DataFrame:
     """Per session log: session name, start and end, errors and warnings,
     and rows read from sources and written to targets by the load summaries."""
     entries = parse_log_lines(lines)
-    by_entry = Window.partitionBy("file_name").orderBy("entry_no")
-    section = F.last(F.when(F.col("code").isin(SOURCE_SUMMARY_CODE, TARGET_SUMMARY_CODE),
-                            F.col("code")), ignorenulls=True).over(
-        by_entry.rowsBetween(Window.unboundedPreceding, 0))
-    tagged = entries.withColumn("_section", section)
+    marker = F.when(F.col("code").isin(SOURCE_SUMMARY_CODE, TARGET_SUMMARY_CODE), F.col("code"))
+    tagged = (_running_over_chunks(entries, "file_name", "entry_no", marker, False)
+              .withColumnRenamed("_running", "_section"))
     table_row = F.col("code") == TABLE_SUMMARY_CODE
     return tagged.groupBy("file_name").agg(
         F.max(F.when(F.col("code") == SESSION_START_CODE,

@@ -713,11 +713,13 @@ def migration_sample(customer_buffer, customer_mapping, cust_master, seed: int =
                F.col("cif_key").alias("source_key"), "customer_type", "risk_level"), "source_key"))
     strata = ["customer_type", "action", "risk_level"]
     draw = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("source_key")))
-    w = Window.partitionBy(*strata)
-    ranked = (pop.withColumn("_draw", draw)
-              .withColumn("stratum_size", F.count(F.lit(1)).over(w))
-              .withColumn("_r", F.row_number().over(w.orderBy("_draw", "source_key"))))
-    return ranked.filter("_r = 1").select(*strata, "source_key", "stratum_size")
+    # An aggregate, not a window: each stratum is reduced map-side to its
+    # size and its smallest draw, so a very large stratum never lands whole
+    # in one task.
+    return (pop.groupBy(*strata)
+            .agg(F.min(F.struct(draw.alias("d"), F.col("source_key").alias("k"))).alias("_pick"),
+                 F.count(F.lit(1)).alias("stratum_size"))
+            .select(*strata, F.col("_pick.k").alias("source_key"), "stratum_size"))
 
 
 def stratum_counts_sql() -> str:

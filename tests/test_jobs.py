@@ -367,3 +367,14 @@ def test_customer_buffer_quarantine(spark, scratch):
     bad = history.customer_buffer_validation(buf).count()
     assert spark.read.parquet(q).count() == bad
     assert spark.read.parquet(c).count() == buf.count() - bad
+
+
+def test_etl_summary_is_the_same_across_chunks(spark, scratch, monkeypatch):
+    from riskloom.plans import etl_logs
+    folder = os.path.join(scratch, "logs")
+    write_files(folder, [("s_load_01.log", SESSION_LOG), ("s_load_02.log", SESSION_LOG * 3)])
+    lines = etl_logs.read_log_folder(spark, folder)
+    whole = sorted(etl_logs.etl_run_summary(lines).collect())
+    monkeypatch.setattr(etl_logs, "CHUNK", 2)
+    chunked = sorted(etl_logs.etl_run_summary(lines).collect())
+    assert whole == chunked and len(whole) == 2
