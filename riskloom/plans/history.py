@@ -24,9 +24,10 @@ HISTORY_RULES = ["late_month", "blank_account", "missing_minmax", "unbalanced",
 
 def _rule_conditions(first_month: str):
     row_type = F.col("row_type")
+    # The channel lists only judge the three known row types.
     channel_ok = (F.when(row_type.isin("M", "A"), F.col("channel").isin(*MONTHLY_CHANNELS))
                   .when(row_type == "T", F.col("channel").isin(*TRANSACTION_CHANNELS))
-                  .otherwise(F.lit(False)))
+                  .otherwise(F.lit(True)))
     unbalanced = (F.coalesce(F.col("credit_amt") + F.col("debit_amt") != F.col("total_amt"),
                              F.lit(False))
                   | F.coalesce(F.col("credit_count") + F.col("debit_count") != F.col("txn_count"),
@@ -73,7 +74,7 @@ WITH c AS (
          count(*) FILTER (WHERE NOT coalesce(CASE WHEN row_type IN ('M', 'A')
                                                   THEN channel IN ({_MONTHLY})
                                                   WHEN row_type = 'T' THEN channel IN ({_TXN})
-                                                  ELSE false END, false)) AS bad_channel,
+                                                  ELSE true END, false)) AS bad_channel,
          count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_buffer)) AS repeated
   FROM history_buffer)
 SELECT rule, rows FROM (
