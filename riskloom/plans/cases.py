@@ -35,7 +35,7 @@ def case_changes(change_set: DataFrame, rollup: DataFrame, answers: DataFrame) -
             .join(answers.select("cif_key", F.col("answer").alias("chg_answer")), "cif_key", "left"))
 
 
-def _apply(cases: DataFrame, changes: DataFrame, keys: list[str], overwrite_complex: bool):
+def _apply(cases: DataFrame, changes: DataFrame, overwrite_complex: bool):
     hit = cases.join(changes, "cif_key", "left").withColumn(
         "_touch", (F.col("status") != CLOSED) & F.col("_changed"))
     touch = F.coalesce(F.col("_touch"), F.lit(False))
@@ -60,13 +60,14 @@ def update_onboarding_cases(cases: DataFrame, changes: DataFrame) -> DataFrame:
     """Next state of onboarding cases: open cases of changed customers merge
     the flags (three-valued OR), OR in the screening bits (NULL as 0), take
     the merged answer and are marked for rescoring."""
-    return _apply(cases, changes.withColumn("_changed", F.lit(True)), ["cif_key"], False)
+    return _apply(cases, changes.withColumn("_changed", F.lit(True)), False)
 
 
 def update_review_cases(cases: DataFrame, changes: DataFrame) -> DataFrame:
-    """Next state of review cases, per (batch, customer): as onboarding cases,
-    but the complex-structure flag takes the merged value outright."""
-    return _apply(cases, changes.withColumn("_changed", F.lit(True)), ["batch_id", "cif_key"], True)
+    """Next state of review cases (one row per batch and customer): as
+    onboarding cases, but the complex-structure flag takes the merged value
+    outright."""
+    return _apply(cases, changes.withColumn("_changed", F.lit(True)), True)
 
 
 PARTY_COLUMNS = ["cif_key", "role", "reference", "screening_bits", "deleted"]
