@@ -106,6 +106,34 @@ def message_request_batches(message_files: DataFrame, batch_size: int = 1000,
         request.alias("request"))
 
 
+def build_requests(message_files: DataFrame, config: DataFrame, batch_size: int = 1000,
+                   fmt: str = "json", suffix: str = "0") -> DataFrame:
+    """Request bodies for accepted messages with the settings of their
+    bank: ``config`` holds one row per bank code (the file name's first
+    part) with the fields every request of that bank carries (country,
+    sender, channel, ...).  Bodies are JSON or XML; numbering and batching
+    follow ``message_request_batches``.
+    """
+    batches = message_request_batches(message_files, batch_size, suffix)
+    accepted = (message_file_validation(message_files, suffix)
+                .filter(F.col("status") == "accepted")
+                .select("file_name", "message",
+                        F.regexp_extract("file_name", r"^([^_]+)_", 1).alias("bank")))
+    settings = [c for c in config.columns if c != "bank"]
+    rows = batches.drop("request").join(accepted, "file_name").join(config, "bank", "left")
+    body = F.struct(F.col("reference_no").alias("ReferenceNo"),
+                    F.col("message").alias("RawMessage"),
+                    *[F.col(c) for c in settings])
+    if fmt == "json":
+        request = F.to_json(body)
+    elif fmt == "xml":
+        request = F.to_xml(body, {"rowTag": "Request"})
+    else:
+        raise ValueError(f"unknown request format {fmt!r}")
+    return rows.select("file_name", "reference_no", "bank", "batch_no", "seq",
+                       request.alias("request"))
+
+
 MESSAGE_REQUEST_BATCHES_SQL = f"""
 WITH v AS ({MESSAGE_FILE_VALIDATION_SQL}),
 n AS (SELECT *, row_number() OVER (ORDER BY file_name) AS n FROM v WHERE status = 'accepted')

@@ -378,3 +378,13 @@ def test_etl_summary_is_the_same_across_chunks(spark, scratch, monkeypatch):
     monkeypatch.setattr(etl_logs, "CHUNK", 2)
     chunked = sorted(etl_logs.etl_run_summary(lines).collect())
     assert whole == chunked and len(whole) == 2
+
+
+def test_requests_carry_bank_settings(spark):
+    df = spark.createDataFrame(MESSAGE_ROWS, schemas.MESSAGE_FILES)
+    config = spark.createDataFrame([("0012", "MY", "SENDER1")],
+                                   "bank string, country string, sender string")
+    js = {r.file_name: r.request for r in messages.build_requests(df, config).collect()}
+    assert '"country":"MY"' in js["0012_20261101_REF_A_001.txt"]
+    xml = messages.build_requests(df, config, fmt="xml").first().request
+    assert "<Request>" in xml and "<country>MY</country>" in xml
