@@ -388,3 +388,35 @@ def test_requests_carry_bank_settings(spark):
     assert '"country":"MY"' in js["0012_20261101_REF_A_001.txt"]
     xml = messages.build_requests(df, config, fmt="xml").first().request
     assert "<Request>" in xml and "<country>MY</country>" in xml
+
+
+def test_write_validation_splits_outcomes(spark, scratch):
+    folder = os.path.join(scratch, "inbox")
+    write_files(folder, MESSAGE_ROWS)
+    validated = messages.message_file_validation(files.read_message_folder(spark, folder))
+    out = os.path.join(scratch, "out")
+    messages.write_validation(validated, out)
+    stored = spark.read.parquet(out)
+    assert stored.filter("outcome = 'accepted'").count() == 2
+    assert stored.filter("outcome = 'rejected'").count() == 5
+    assert {"outcome=accepted", "outcome=rejected"} <= set(os.listdir(out))
+
+
+def test_channel_tables_and_review_schedule_next_state(spark, scratch):
+    from riskloom.plans import migration_run
+    out = os.path.join(scratch, "run")
+    migration_run.run_migration_module(spark, "CIF", ODD, out)
+    migration_run.run_migration_module(spark, "ACCT", ODD, out)
+    migration_run.run_migration_module(spark, "CUST_NP", ODD, out)
+    acct = publish.latest_version(spark, os.path.join(out, "acct"))
+    channels = os.listdir(os.path.join(acct.replace("file:", ""), "account_summaries"))
+    assert any(c.startswith("channel=") for c in channels)
+    t = Tables(spark, ODD)
+    nxt = publish.read_latest(spark, os.path.join(out, "cust_np"), "review_schedule")
+    advanced = migration.review_advance(t.customer_buffer, t.customer_mapping, t.cust_master,
+                                        t.review_schedule)
+    added = advanced.count()
+    assert nxt.count() == t.review_schedule.count() + added
+    superseded = advanced.agg(F.sum("superseded")).first()[0] or 0
+    before_l = t.review_schedule.filter("status = 'L'").count()
+    assert nxt.filter("status = 'L'").count() == before_l + superseded
