@@ -96,3 +96,40 @@ def test_shared_customer_risk_rules(spark):
     flags = {r.cif_key: r.screening_bits for r in
              migration.screening_flag_merge(buffer, mapping, master).collect()}
     assert flags == {"C1": 3 | 2, "C2": 4}
+
+
+def _entry(no, name, ref, updated, deleted, group=11):
+    return (no, group, name, ref, updated, deleted, "old addr", "old city", "XX", None, None, None,
+            "M", "SRC", "ISS", "D", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), None)
+
+
+def test_sync_actions_and_audit_codes(spark):
+    # Made-up vendor rows and list entries covering every sync action.
+    names = spark.createDataFrame([
+        (1, 1, "Alpha", "20260101", 1, 1, None),      # entry 1 live, same date -> none
+        (2, 1, "Beta", "20260202", 1, 1, None),       # entry 2 live, newer date -> refresh '02'
+        (3, 1, "Gamma", "20260101", 1, 1, None),      # entry 3 deleted -> refresh '01'
+        (5, 1, "Epsilon", "20260101", 1, 1, None),    # no entry -> insert '01'
+        (6, 1, "Zeta", "20260101", 1, 1, None)],      # entry with NULL date -> none
+        schemas.WATCH_NAMES)
+    ents = spark.createDataFrame([
+        (5, "Epsilon", "Female", "Active", False, False, dt.datetime(2026, 1, 1),
+         [(1, "1 Road", None, "SG", False)], [], [], [], [])], schemas.WATCH_ENTITIES)
+    entries = spark.createDataFrame([
+        _entry(10, "ALPHA ", " 1", "20260101", False), _entry(11, "beta", "2", "20260101", False),
+        _entry(12, "Gamma", "3", "20260101", True), _entry(13, "Delta", "4", "20260101", False),
+        _entry(14, "Zeta", "6", None, False), _entry(15, "Other", None, "20260101", False, 21)],
+        schemas.LIST_ENTRIES)
+    as_of = dt.datetime(2026, 11, 15, 12, 0)
+    state = {r.entry_no: r for r in
+             watchlist.watchlist_sync_primary(names, ents, entries, as_of=as_of).collect()}
+    assert {k: v.action for k, v in state.items()} == {
+        10: "none", 11: "refresh", 12: "refresh", 13: "delete", 14: "none", 16: "insert"}
+    assert (state[13].deleted, state[13].deleted_utc) == (True, as_of)
+    assert (state[12].deleted, state[12].city, state[12].updated) == (False, "", "20260101")
+    assert (state[16].name, state[16].entity_ref, state[16].city, state[16].gender) == \
+        ("Epsilon", "5", "", "F")
+    audit = {r.entry_no: (r.action_code, r.updated, r.deleted) for r in
+             watchlist.sync_audit(names, ents, entries, as_of=as_of).collect()}
+    assert audit == {11: ("02", "20260101", False), 12: ("01", "20260101", True),
+                     13: ("03", "20260101", False), 16: ("01", "20260101", False)}
