@@ -79,8 +79,10 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
     taken = (maps.join(buf.select(F.col("_no").alias("old_key")), "old_key", "left_semi")
              .select(F.rtrim("new_no").alias("_no")).distinct()
              .withColumn("_taken", F.lit(True)))
-    master = cust_master.select(F.rtrim("customer_no").alias("_resolved_key"),
-                                F.col("cif_key").alias("_master_key"))
+    # One master key per number, even if two spellings differ only in
+    # trailing spaces.
+    master = (cust_master.groupBy(F.rtrim("customer_no").alias("_resolved_key"))
+              .agg(F.min("cif_key").alias("_master_key")))
 
     c = buf.join(per_no, buf["_no"] == per_no["old_key"], "left").drop("old_key")
     mapped = F.col("_maps").isNotNull()
@@ -200,7 +202,8 @@ c1 AS (
   SELECT c0.*, m.cif_key AS master_key, t.no IS NOT NULL AS is_taken,
          coalesce(c0.n > 1, false) AS ambiguous,
          coalesce(c0.flag = 1, false) AND NOT coalesce(c0.n > 1, false) AS flag1
-  FROM c0 LEFT JOIN cust_master m ON rtrim(c0.resolved_no) = rtrim(m.customer_no)
+  FROM c0 LEFT JOIN (SELECT rtrim(customer_no) AS k, min(cif_key) AS cif_key FROM cust_master
+                     GROUP BY 1) m ON rtrim(c0.resolved_no) = m.k
           LEFT JOIN taken t ON t.no = c0.no),
 c2 AS (
   SELECT *, flag1 AND master_key IS NOT NULL AS is_update,
