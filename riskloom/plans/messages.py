@@ -18,7 +18,6 @@ from riskloom.sources.tables import Tables
 
 NAME_PATTERN = r"^([^_]+)_([^_]+)_(.+)_([^_]+)$"
 MESSAGE_END = "-}"
-VALIDATION_COLUMNS = ["file_name", "reference_no", "status", "message"]
 
 
 def parse_file_names(files: DataFrame, suffix: str = "0") -> DataFrame:

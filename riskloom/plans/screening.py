@@ -17,10 +17,6 @@ from riskloom.sources.tables import Tables
 RUN_A = ("2026-11-18 00:00:00", "2026-11-18 02:00:00")
 RUN_B = ("2026-11-19 00:00:00", "2026-11-19 02:00:00")
 
-HIT_COLUMNS = ["base_reference", "reference", "message_type", "detected_name", "list_name",
-               "list_type", "entity_id", "rule"]
-
-
 def _ts(text: str):
     return F.to_timestamp_ntz(F.lit(text))
 
