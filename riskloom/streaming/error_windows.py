@@ -31,7 +31,7 @@ def _to_wall_clock(col):
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({col}), {EPOCH_NTZ})")
 
 
-def windowed_events(events: DataFrame, window: str, slide: str, watermark: str | None,
+def windowed_events(events: DataFrame, watermark: str | None,
                     log_names=DEFAULT_LOG_NAMES) -> DataFrame:
     errors = error_events(events, log_names).withColumn("_t", _to_instant("created"))
     if watermark is not None:
@@ -45,7 +45,7 @@ def error_status_windows(events: DataFrame, window: str = "5 minutes", slide: st
                          watermark: str | None = "7 hours", log_names=DEFAULT_LOG_NAMES,
                          warn: int = 1, crit: int = 5) -> DataFrame:
     """Error count, status and latest provider per window holding events."""
-    deduped = windowed_events(events, window, slide, watermark, log_names)
+    deduped = windowed_events(events, watermark, log_names)
     per_window = deduped.groupBy(F.window("_t", window, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("error_count"),
         F.max(F.struct("_t", "record_id", "provider")).alias("_l"))
