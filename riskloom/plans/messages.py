@@ -155,6 +155,15 @@ def submission_summary(results: DataFrame) -> DataFrame:
                  F.expr("timestampdiff(MILLISECOND, started, finished) / 1000.0"))
 
 
+SUBMISSION_SUMMARY_SQL = f"""
+WITH v AS ({MESSAGE_FILE_VALIDATION_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'accepted') AS succeeded,
+       count(*) FILTER (WHERE status <> 'accepted') AS failed,
+       CAST(NULL AS TIMESTAMP) AS started, CAST(NULL AS TIMESTAMP) AS finished,
+       CAST(NULL AS DECIMAL(30, 10)) AS elapsed_seconds
+FROM v"""
+
+
 def validation_as_results(validated: DataFrame) -> DataFrame:
     """Results of an intake run as a submission-results table: accepted files
     count as submitted successfully, rejected ones as failed.  Intake does

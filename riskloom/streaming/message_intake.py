@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.publish import _exists
-from riskloom.plans.messages import judge_files, parse_file_names
+from riskloom.plans.messages import MESSAGE_FILE_VALIDATION_SQL, judge_files, parse_file_names
 from riskloom.sources.files import zero_byte_files
 
 RESULT_SCHEMA = T.StructType([
@@ -74,3 +74,7 @@ def message_intake_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskloom.plans.messages import message_file_validation
     from riskloom.sources.tables import Tables
     return message_file_validation(Tables(spark, data_dir).message_files)
+
+
+# Once every file has arrived, the intake's results are the folder's validation.
+MESSAGE_INTAKE_STREAM_SQL = MESSAGE_FILE_VALIDATION_SQL
