@@ -45,7 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     executor that wrote it.  Local sessions without a setting get a fresh
     folder under the system temp dir.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session: the server holds the setting
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
