@@ -20,9 +20,11 @@ def assign_ids(df: DataFrame, order_cols: list[str], start, id_col: str = "id",
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay in key order.
+    ranged = (df.repartitionByRange(num_partitions, *order_cols) if num_partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = ranged.sortWithinPartitions(*order_cols).checkpoint(eager=True)
     tagged = ranged.select("*", F.spark_partition_id().alias("_range"),
                            F.monotonically_increasing_id().alias("_pos"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"),

@@ -112,3 +112,10 @@ def test_state_operators(spark):
     sample = m.stratified_sample(spark.range(100).withColumn("g", F.col("id") % 3), ["g"], 5, 7, "id")
     counts = {r.g: r["count"] for r in sample.groupBy("g").count().collect()}
     assert counts == {0: 5, 1: 5, 2: 5}
+
+
+def test_assign_ids_with_adaptive_ranges(spark):
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"))
+    got = assign_ids(df, ["k"], 0, "n")
+    expected = df.withColumn("n", F.row_number().over(Window.orderBy("k")))
+    assert sorted(got.select("k", "n").collect()) == sorted(expected.select("k", "n").collect())
