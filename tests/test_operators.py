@@ -119,3 +119,16 @@ def test_assign_ids_with_adaptive_ranges(spark):
     got = assign_ids(df, ["k"], 0, "n")
     expected = df.withColumn("n", F.row_number().over(Window.orderBy("k")))
     assert sorted(got.select("k", "n").collect()) == sorted(expected.select("k", "n").collect())
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+    from riskloom.__main__ import resolve
+    from riskloom.plans import reports
+    from riskloom.streaming import error_windows
+    assert resolve("reports.high_risk_profile") is reports.high_risk_profile_job
+    assert resolve("error_windows.error_status_stream") is error_windows.error_status_stream_job
+    with pytest.raises(SystemExit):
+        resolve("reports.no_such_job")
+    with pytest.raises(SystemExit):
+        resolve("nomodule")
