@@ -132,3 +132,15 @@ def test_command_line_resolves_jobs():
         resolve("reports.no_such_job")
     with pytest.raises(SystemExit):
         resolve("nomodule")
+
+
+def test_tables_follow_their_declared_layout(spark):
+    import pytest
+    from pyspark.sql import types as T
+    from riskloom.sources.tables import SchemaMismatch, conform_to
+    layout = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    df = spark.createDataFrame([(1, "x", 9)], "a int, b string, extra int")
+    got = conform_to(df, layout, "t")
+    assert got.schema == layout and got.first() == (1, "x")
+    with pytest.raises(SchemaMismatch):
+        conform_to(df.drop("b"), layout, "t")
