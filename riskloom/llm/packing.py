@@ -227,7 +227,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
     """``pieces`` (written tables read cheaply twice) with ``sequence_id`` and ``offset``.
 
     ``order`` tells pieces of one length apart.  They are numbered in slices
-    of about 50,000 rows, so a length that many pieces share burdens no task.
+    of about 5,000 rows, so a length that many pieces share burdens no task.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
     places, sequence = [], 0
@@ -243,7 +243,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
     lengths, firsts, sequences, offsets = np.array(places, dtype=np.int64).reshape(-1, 4).T
     starts = (lengths << 48) | firsts
 
-    parts = max(1, sum(counts.values()) // 50_000)
+    parts = max(1, sum(counts.values()) // 5_000)
     numbered = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = numbered.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
