@@ -28,6 +28,7 @@ RUN = 5
 SKETCHES = 24
 KEPT = 3
 SIMILARITY = 0.8
+BLOCK = 256  # members of one sketch that meet at a time
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
 
@@ -157,6 +158,49 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return map_batches(both.select("a", "b", "x", "y"), align, "a long, b long")
 
 
+def _bags(codes: list[np.ndarray], bins: int = 512) -> np.ndarray:
+    return np.stack([np.bincount((c % np.uint64(bins)).astype(np.int64), minlength=bins) for c in codes])
+
+
+def _rest(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Similar texts that share a sketch but aren't connected yet.
+
+    Each member that is ``apart`` from its sketch's first text meets all other
+    members, in blocks of bounded size.  A pair is compared only for the first
+    sketch that it shares, and aligned only if enough words are the same.
+    """
+    open_ones = placed.where("apart").select("sketch").distinct()
+    rows = placed.join(open_ones, "sketch", "left_semi").join(texts, "id")
+    one = F.struct("id", "part", "apart", "sketches", "text")
+    block = lambda who, name: who.groupBy("sketch", "block").agg(F.collect_list(one).alias(name)).drop("block")
+    met = block(rows.where("apart"), "x").join(block(rows, "y"), "sketch")
+
+    def compare(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                x, y = (batch.column(name).slice(i, 1).flatten() for name in ("x", "y"))
+                id_x, id_y, part_x, part_y = (side.field(name).to_numpy() for name in ("id", "part") for side in (x, y))
+                signs = [side.field("sketches").flatten().to_numpy().reshape(len(side), -1) for side in (x, y)]
+                codes = [[word_codes(t or "") for t in side.field("text").to_pylist()] for side in (x, y)]
+                bags, sizes = [_bags(c) for c in codes], [np.array([len(c) for c in side]) for side in codes]
+                apart = y.field("apart").to_numpy(zero_copy_only=False)
+                sketch = batch.column("sketch")[i].as_py()
+                a, b = [], []
+                for k in range(len(x)):
+                    wanted = (part_y != part_x[k]) & (~apart | (id_y > id_x[k]))
+                    longer = np.maximum(sizes[1], sizes[0][k]) * least - 1e-9
+                    at = np.flatnonzero(wanted & (np.minimum(sizes[1], sizes[0][k]) >= longer))
+                    same = signs[1][at] == signs[0][k]
+                    at = at[signs[0][k][same.argmax(axis=1)] == sketch]
+                    at = at[np.minimum(bags[1][at], bags[0][k]).sum(axis=1) >= longer[at]]
+                    near = [j for j in at.tolist() if similar(codes[0][k], codes[1][j], least)]
+                    a += [int(id_x[k])] * len(near)
+                    b += id_y[near].tolist()
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return map_batches(met, compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           least: float = SIMILARITY) -> DataFrame:
     """``key`` and ``group``, the smallest key that similar texts lead to.
@@ -175,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = ones.select("id", "n", F.explode(F.array_distinct("sketches")).alias("sketch"))
     lead = F.min(F.struct(F.xxhash64("sketch", "id").alias("h"), F.col("id").alias("lead"), F.col("n").alias("lead_n")))
     shared = members.groupBy("sketch").agg(lead.alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = store(members.join(shared.select("sketch", "first.lead", "first.lead_n"), "sketch"))
+    members = store(members.join(shared.select("sketch", "size", "first.lead", "first.lead_n"), "sketch"))
     close = lambda m, n: F.least(m, n) >= F.greatest(m, n) * least - 1e-9
     pair = (F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
@@ -188,13 +232,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     joined = components(links, "a", "b")
     of = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_in"))
     placed = members.join(of("id"), "id", "left").join(of("lead"), "lead", "left")
-    placed = store(placed.select("sketch", "id", "n", F.coalesce("id_in", "id").alias("part"),
-                                 F.coalesce("lead_in", "lead").alias("lead_part")))
-    apart = placed.where("part <> lead_part")
-    others = placed.select("sketch", F.col("id").alias("other"), F.col("n").alias("m"), F.col("part").alias("other_part"))
-    rest = apart.join(others, "sketch").where((F.col("part") != F.col("other_part")) & close(F.col("n"), F.col("m")))
-    rest = rest.select(*pair).distinct().join(first, ["a", "b"], "left_anti")
-    more = _verified(rest, texts, least)
+    placed = store(placed.select(
+        "sketch", "id", F.coalesce("id_in", "id").alias("part"),
+        (F.coalesce("id_in", "id") != F.coalesce("lead_in", "lead")).alias("apart"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")))
+    more = _rest(placed, texts.join(ones.select("id", "sketches"), "id"), least)
 
     groups = components(links.union(more), "a", "b")
     ones = ones.select("same", F.col("id").alias("node")).join(groups, "node", "left")
