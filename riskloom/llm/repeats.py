@@ -34,7 +34,7 @@ from riskloom.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = (np.arange(1, 257, dtype=np.uint64) * _A) ^ ((np.arange(1, 257, dtype=np.uint64) * _B) >> np.uint64(7))
 
@@ -186,7 +186,7 @@ def _opened(batches, *more: str):
             row = batch.slice(i, 1)
             array = lambda name, row=row: row.column(name).flatten().to_numpy()
             yield (row.column("slice")[0].as_py(), Slice(array("keys"), array("sizes"), row.column("texts")[0].as_py()),
-                   *(row.column(name)[0].as_py() for name in more))
+                   *(row.column(name).flatten() for name in more))
 
 
 def _by_shard(codes: np.ndarray, shards: int) -> list[np.ndarray]:
@@ -227,10 +227,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     answers = answers.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("shard", "shared"))).alias("shared"))
     marked = store(parts.join(answers, "slice"))
 
-    def marks(part: Slice, answers: list) -> None:
+    def marks(part: Slice, answers: pa.StructArray) -> None:
         shared = part.shared_within()
-        for at, row in zip(_by_shard(part.codes, shards), answers, strict=True):
-            shared[at] |= np.unpackbits(np.frombuffer(row["shared"], np.uint8), count=len(at)).astype(bool)
+        for at, bits in zip(_by_shard(part.codes, shards), answers.field("shared").to_pylist(), strict=True):
+            shared[at] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(at)).astype(bool)
         part.distinct(shared)
 
     def send(batches):
@@ -287,9 +287,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             codes, windows = part.codes[part.which[part.first]], part.windows[part.first]
             low = np.empty(int(windows.sum()), dtype=np.int64)
             begin = np.cumsum(windows) - windows
-            for at, row in zip(_by_shard(codes, shards), judged, strict=True):
-                into = gathered(np.arange(len(low)), begin[at], windows[at])
-                low[into] = np.repeat(np.array(row["keys"], np.int64), np.array(row["runs"], np.int64))
+            at = np.concatenate(_by_shard(codes, shards))
+            into = gathered(np.arange(len(low)), begin[at], windows[at])
+            low[into] = np.repeat(*(judged.field(name).flatten().to_numpy() for name in ("keys", "runs")))
             starts = gathered(np.arange(len(part.raw)), part.starts, part.windows)
             held = gathered(low, begin[part.string], part.windows)
             gone = starts[held < np.repeat(part.keys[part.owner], part.windows)]

@@ -20,8 +20,7 @@ def suffix_array(text: np.ndarray, size: int, depth: int | None = None) -> np.nd
     # A suffix is small if the next different value is greater; the last one is large.
     change = np.flatnonzero(text[1:] != text[:-1])
     rising = text[change + 1] > text[change]
-    after = np.searchsorted(change, np.arange(n))
-    small = np.append(rising, False)[after]
+    small = np.repeat(np.append(rising, False), np.diff(np.append(change + 1, n), prepend=0))
     leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     ends = np.cumsum(np.bincount(text, minlength=size))
     heads = np.concatenate([[0], ends[:-1]])
