@@ -65,8 +65,9 @@ class Slice:
         codes = anchors(self.raw)
         document = np.repeat(np.arange(len(keys)), sizes)
         whole = document[:len(codes)] == document[LENGTH - 1:]  # false where a window crosses a border
+        document = document[:len(codes)]
         new = np.ones(len(codes), dtype=bool)
-        new[1:] = (codes[1:] != codes[:-1]) | ~whole[:-1] | (document[1:len(codes)] != document[:len(codes) - 1])
+        new[1:] = (codes[1:] != codes[:-1]) | ~whole[:-1] | (document[1:] != document[:-1])
         starts = np.flatnonzero(new & whole)
         edges = np.flatnonzero(np.append(new | ~whole, True))
         self.starts = starts
