@@ -143,25 +143,37 @@ def lowest_keys(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     at = np.flatnonzero(twice)
     if not len(at):
         return own
-    # Stretches of such windows, with a byte between them that no UTF-8 text holds.
+    # Stretches of such windows; texts that differ elsewhere often have the same one.
     new = np.flatnonzero(np.diff(starts[at], prepend=-2) != 1)
-    begin = starts[at][new]
-    length = np.diff(new, append=len(at)) + LENGTH - 1
-    body = np.full(int(length.sum() + len(length)), 255, dtype=np.uint8)
-    offset = np.cumsum(length + 1) - length - 1
-    into = np.arange(int(length.sum())) + np.repeat(offset - np.cumsum(length) + length, length)
-    body[into] = gathered(text, begin, length)
+    count = np.diff(new, append=len(at))
+    first, stretch = same_strings(gathered(text, starts[at][new], count + LENGTH - 1), count + LENGTH - 1,
+                                  np.zeros(len(new), np.uint64))
+    low = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(low, stretch, own[at[new]])
+    found = _lowest_of_stretches(gathered(text, starts[at][new[first]], count[first] + LENGTH - 1), count[first], low)
+    begin = np.cumsum(count[first]) - count[first]
+    own[at] = gathered(found, begin[stretch], count)
+    return own
+
+
+def _lowest_of_stretches(text: np.ndarray, windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """As ``lowest_keys``, by the suffix array of all stretches."""
+    sizes = windows + LENGTH - 1
+    # Between stretches stands a byte that no UTF-8 text holds.
+    border = np.cumsum(sizes)
+    body = np.insert(text, border, 255)
+    begin = border - sizes + np.arange(len(sizes))
     order = suffix_array(body, 256, LENGTH)
     shared = common_prefixes(body, order, LENGTH)
-    key_at = np.full(len(body), -1)
-    key_at[np.arange(len(at)) + np.repeat(offset - new, np.diff(new, append=len(at)))] = at
-    window = key_at[order]
-    group = np.cumsum(shared[order] < LENGTH)
-    window, group = window[window >= 0], group[window >= 0]
-    low = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(low, group, own[window])
-    own[window] = low[group]
-    return own
+    window = np.full(len(body), -1)
+    window[gathered(np.arange(len(body)), begin, windows)] = np.arange(windows.sum())
+    window, group = window[order], np.cumsum(shared[order] < LENGTH)
+    group, window = group[window >= 0], window[window >= 0]
+    found = np.repeat(keys, windows)
+    low = np.full(int(group[-1]) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(low, group, found[window])
+    found[window] = low[group]
+    return found
 
 
 def _slices_of(docs: DataFrame) -> DataFrame:
@@ -205,7 +217,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lowest = -(1 << 63)
     plain = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("key"), F.col(text).alias("text"))
     parts = _slices_of(plain)
-    shards = max(1, parts.count() // 4)
+    shards = max(1, parts.count() // 2)
 
     def ask(batches):
         for number, part in _opened(batches):
