@@ -59,6 +59,7 @@ def eq_blank(a, b) -> Column:
 def row_digest(*cols) -> Column:
     """128-bit digest of a whole row, NULLs included, for finding repeated
     rows: grouping by it shuffles 32 characters per row instead of every
-    column."""
-    return F.md5(F.to_json(F.struct(*[_c(c) for c in cols]),
-                           {"ignoreNullFields": "false"}))
+    column.  Timestamps count to the microsecond."""
+    stamp = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.md5(F.to_json(F.struct(*[_c(c) for c in cols]), {
+        "ignoreNullFields": "false", "timestampFormat": stamp, "timestampNTZFormat": stamp}))

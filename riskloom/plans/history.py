@@ -183,7 +183,7 @@ def channel_amount_percentiles(history_buffer: DataFrame, accuracy: int = 10000)
                       for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def mapping_chain_resolution(customer_mapping: DataFrame, max_steps: int = 1000) -> DataFrame:
+def mapping_chain_resolution(customer_mapping: DataFrame) -> DataFrame:
     """Follow each old number through flag-3 mappings to its final number.
 
     Each step joins the open chains with the edge table once (a frontier
@@ -213,7 +213,7 @@ def mapping_chain_resolution(customer_mapping: DataFrame, max_steps: int = 1000)
         amb.alias("stuck"), self_loop.alias("cycle"), (amb | self_loop).alias("done"))
     finished = None
     edges = nodes.filter("_flag3").select(F.col("old_no").alias("at"), "_ambiguous", "_next")
-    for _ in range(max_steps):
+    while True:
         state = state.checkpoint(eager=True)
         closed = state.filter("done")
         finished = closed if finished is None else finished.unionByName(closed)
@@ -234,8 +234,6 @@ def mapping_chain_resolution(customer_mapping: DataFrame, max_steps: int = 1000)
             (follow & amb).alias("stuck"),
             repeat.alias("cycle"),
             (~follow | amb | repeat).alias("done"))
-    else:
-        raise RuntimeError(f"mapping chains longer than {max_steps} steps")
     return finished.select(
         F.col("start").alias("old_no"),
         F.when(F.col("cycle") | F.col("stuck"), F.lit(None).cast("string"))

@@ -307,7 +307,7 @@ def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_ro
             rows = sum(spark.read.parquet(f"{read_latest_folder(spark, out_root, module)}/{n}")
                        .count() for n in outputs)
     except Exception as exc:  # the run is logged, then the error is raised again
-        outcome, message = "failure", f"{type(exc).__name__}: {exc}"[:1000]
+        outcome, message = "failure", f"{type(exc).__name__}: {exc}"
         _append_log(spark, out_root, module, outcome, message, started, rows)
         raise
     return _append_log(spark, out_root, module, outcome, message, started, rows)

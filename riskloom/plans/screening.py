@@ -144,8 +144,9 @@ def hit_profile(screened_messages: DataFrame, k: int = 3) -> DataFrame:
            .groupBy("list_type", "rule")
            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "name"))),
                                          lambda s: s["name"]), "|").alias("top_names")))
-    return (volume.join(top, ["list_type", "rule"], "left")
-            .select("list_type", "rule", "hits", "messages",
+    same_group = (volume["list_type"].eqNullSafe(top["list_type"]) & volume["rule"].eqNullSafe(top["rule"]))
+    return (volume.join(top, same_group, "left")
+            .select(volume["list_type"], volume["rule"], "hits", "messages",
                     F.coalesce(F.col("top_names"), F.lit("")).alias("top_names")))
 
 

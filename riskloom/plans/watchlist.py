@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import utc_to_local, with_birth_date, yyyymmdd
 from riskloom.functions.text import is_blank, name_key, not_blank, row_digest
 from riskloom.operators.ids import assign_ids
-from riskloom.operators.publish import publish
+from riskloom.operators.publish import publish, read_latest
 from riskloom.schemas import LIST_ENTRIES
+from riskloom.session import materialize
 from riskloom.sources.tables import Tables
 
 PRIMARY_GROUP = 11
@@ -452,7 +453,7 @@ def sync_changes(list_entries: DataFrame, source: DataFrame, group_id: int, as_o
               .otherwise(F.lit("none")))
     # Materialise the decision once: the numbering below and every consumer
     # of the result (state, audit) then read the same joined rows.
-    decided = joined.withColumn("action", action).checkpoint(eager=True)
+    decided = materialize(joined.withColumn("action", action))
 
     inserts = decided.filter(F.col("action") == "insert")
     if start is None:
@@ -535,13 +536,18 @@ def publish_sync(spark: SparkSession, root: str, list_entries: DataFrame, change
                  group_id: int, as_of=DEFAULT_AS_OF, source_label: str = "VENDOR",
                  issuer: str = "VENDOR") -> str:
     """Publish the list table's next version (other groups copied unchanged)
-    together with the sync's audit rows, both from the same joined rows."""
+    together with the audit trail: all earlier rows and this sync's."""
     others = list_entries.filter(F.col("group_id") != group_id)
     state = others.unionByName(sync_table_rows(changes, as_of, source_label, issuer))
-    audit = sync_audit_rows(changes, as_of)
+    audit = _continued(spark, root, sync_audit_rows(changes, as_of))
     return publish(spark, root, {"list_entries": state, "list_audit": audit})
 
 
+def _continued(spark: SparkSession, root: str, audit: DataFrame) -> DataFrame:
+    earlier = read_latest(spark, root, "list_audit")
+    return audit if earlier is None else earlier.unionByName(audit, allowMissingColumns=True)
+
+
 def primary_sync_source(watch_names: DataFrame, watch_entities: DataFrame,
                         strength_mask: int | None = 3) -> DataFrame:
     return entity_enrichment(watch_names, watch_entities, strength_mask)
@@ -715,7 +721,7 @@ def publish_sync_all(spark: SparkSession, root: str, watch_names: DataFrame,
         state = state.unionByName(sync_table_rows(changes, as_of, label, issuer))
         rows = sync_audit_rows(changes, as_of).withColumn("list_name", F.lit(name))
         audit = rows if audit is None else audit.unionByName(rows)
-    return publish(spark, root, {"list_entries": state, "list_audit": audit})
+    return publish(spark, root, {"list_entries": state, "list_audit": _continued(spark, root, audit)})
 
 
 # --- feed checks and list views ----------------------------------------------

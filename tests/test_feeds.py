@@ -98,7 +98,7 @@ def test_descendants_and_cycles(spark):
     assert got == [("a", "a"), ("a", "b"), ("a", "c"), ("a", "d"), ("c", "c"), ("c", "d")]
     loop = spark.createDataFrame([("a", "b"), ("b", "a")], "id string, parent string")
     with pytest.raises(RuntimeError):
-        feeds.descendants(loop, loop.select("id"), "id", "parent", max_depth=5)
+        feeds.descendants(loop, loop.select("id"), "id", "parent")
 
 
 def test_term_deposit_delta_needs_dates(spark):
