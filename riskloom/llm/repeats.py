@@ -35,6 +35,7 @@ from riskloom.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 16
 SLICE_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = (np.arange(1, 257, dtype=np.uint64) * _A) ^ ((np.arange(1, 257, dtype=np.uint64) * _B) >> np.uint64(7))
 
@@ -136,7 +137,7 @@ def lowest_keys(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     total = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[text], out=total[1:])
     sums = total[starts + LENGTH] - total[starts]
-    order = np.argsort(sums, kind="stable")
+    order = np.argsort(sums)
     equal = sums[order[1:]] == sums[order[:-1]]
     twice = np.zeros(len(sums), dtype=bool)
     twice[order[1:][equal]] = twice[order[:-1][equal]] = True
@@ -156,6 +157,16 @@ def lowest_keys(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     return own
 
 
+def _judged(text: np.ndarray, sizes: np.ndarray, codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """As ``lowest_keys``, for strings that may be equal, in order of their anchors."""
+    first, string = same_strings(text, sizes, codes)
+    low = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(low, string, keys)
+    found = lowest_keys(gathered(text, (np.cumsum(sizes) - sizes)[first], sizes[first]), sizes[first], low)
+    windows = sizes - LENGTH + 1
+    return gathered(found, (np.cumsum(windows[first]) - windows[first])[string], windows)
+
+
 def _lowest_of_stretches(text: np.ndarray, windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """As ``lowest_keys``, by the suffix array of all stretches."""
     sizes = windows + LENGTH - 1
@@ -164,11 +175,11 @@ def _lowest_of_stretches(text: np.ndarray, windows: np.ndarray, keys: np.ndarray
     body = np.insert(text, border, 255)
     begin = border - sizes + np.arange(len(sizes))
     order = suffix_array(body, 256, LENGTH)
-    shared = common_prefixes(body, order, LENGTH)
     window = np.full(len(body), -1)
     window[gathered(np.arange(len(body)), begin, windows)] = np.arange(windows.sum())
-    window, group = window[order], np.cumsum(shared[order] < LENGTH)
-    group, window = group[window >= 0], window[window >= 0]
+    order = order[window[order] >= 0]
+    group = np.cumsum(common_prefixes(body, order, LENGTH)[order] < LENGTH)
+    window = window[order]
     found = np.repeat(keys, windows)
     low = np.full(int(group[-1]) + 1, np.iinfo(np.int64).max)
     np.minimum.at(low, group, found[window])
@@ -217,7 +228,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lowest = -(1 << 63)
     plain = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("key"), F.col(text).alias("text"))
     parts = _slices_of(plain)
-    shards = max(1, parts.count() // 2)
+    shards = max(1, parts.count() // 8)
 
     def ask(batches):
         for number, part in _opened(batches):
@@ -266,20 +277,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         text = np.frombuffer(b"".join(map(zstandard.decompress, table.column("strings").to_pylist())), np.uint8)
         counts = np.diff(table.column("codes").combine_chunks().offsets.to_numpy())
         order = np.argsort(codes, kind="stable")
-        text = gathered(text, (np.cumsum(sizes) - sizes)[order], sizes[order])
-        first, string = same_strings(text, sizes[order], codes[order])
-        low = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(low, string, keys[order])
-        size = sizes[order][first]
-        starts = (np.cumsum(sizes[order]) - sizes[order])[first]
-        found = lowest_keys(gathered(text, starts, size), size, low)
-        # Back to every string that was sent, as stretches of windows with one key.
-        windows = size - LENGTH + 1
-        number = np.empty(len(order), dtype=np.int64)
-        number[order] = string
-        each = gathered(found, (np.cumsum(windows) - windows)[number], windows[number])
+        begin, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+        # A few anchors at a time, so that the arrays stay small.
+        size, code = sizes[order], codes[order]
+        new = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+        turn = np.repeat((np.cumsum(size) - size)[new] // CHUNK_BYTES, np.diff(new, append=len(code)))
+        found = [_judged(gathered(text, begin[at], sizes[at]), sizes[at], codes[at], keys[at])
+                 for at in np.split(order, np.flatnonzero(np.diff(turn)) + 1)]
+        back = np.empty(len(order), dtype=np.int64)
+        back[order] = np.cumsum(windows[order]) - windows[order]
+        each = gathered(np.concatenate(found), back, windows)
+        edges = np.concatenate([[0], np.cumsum(windows)])[np.concatenate([[0], np.cumsum(counts)])]
         out_keys, out_runs = [], []
-        edges = np.concatenate([[0], np.cumsum(windows[number])])[np.concatenate([[0], np.cumsum(counts)])]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             run = np.flatnonzero(np.diff(each[a:b], prepend=lowest + 1 if b > a and each[a] == lowest else lowest))
             out_keys.append(each[a:b][run])
