@@ -39,6 +39,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that matches one table only, be it a file or a folder.
+
+    File streams take a plain path for a folder, but any match of a pattern.
+    """
+    return os.path.join(data_dir, f"{{{name}}}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` and project it onto its declared layout."""
     df = spark.read.parquet(table_path(data_dir, name))

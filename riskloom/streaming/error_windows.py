@@ -12,12 +12,17 @@ zone) so window boundaries land on whole minutes of the wall clock.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.publish import _exists
 from riskloom.plans.monitoring import DEFAULT_LOG_NAMES, error_events, grade
 from riskloom.schemas import LOG_EVENTS
-from riskloom.sources.tables import Tables
+from riskloom.session import checkpoint_dir
+from riskloom.sources.tables import Tables, stream_path
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -68,11 +73,6 @@ SELECT s AS window_start, s + INTERVAL 5 MINUTE AS window_end, count(*) AS error
 FROM w GROUP BY s"""
 
 
-def error_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch run of the windowed status over the whole event table."""
-    return error_status_windows(Tables(spark, data_dir).log_events, watermark=None)
-
-
 def start_error_status_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                               checkpoint: str, window: str = "5 minutes",
                               slide: str = "5 minutes", watermark: str = "7 hours",
@@ -87,3 +87,31 @@ def start_error_status_stream(spark: SparkSession, source_dir: str, sink_dir: st
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 minutes")
     return writer.start()
+
+
+def status_to_date(final: DataFrame, events: DataFrame, window: str = "5 minutes",
+                   slide: str = "5 minutes", **grading) -> DataFrame:
+    """The stream's ``final`` windows and those that its watermark holds open.
+
+    Every window that ends by the last final one is final too, so only events
+    of the time since then are read again.
+    """
+    last = final.agg(F.max("window_end").cast("string")).first()[0]
+    if last is None:
+        return error_status_windows(events, window, slide, None, **grading)
+    end = F.lit(last).cast("timestamp_ntz")
+    recent = events.where(F.col("created") >= end - F.expr(f"INTERVAL '{window}'"))
+    still_open = error_status_windows(recent, window, slide, None, **grading)
+    return final.unionByName(still_open.where(F.col("window_end") > end))
+
+
+def error_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the event log into windows and return all of them, open ones too."""
+    work = os.path.join(checkpoint_dir(spark), f"error-status-{uuid.uuid4().hex}")
+    sink = os.path.join(work, "windows")
+    start_error_status_stream(spark, stream_path(data_dir, "log_events"), sink,
+                              os.path.join(work, "checkpoint")).awaitTermination()
+    events = Tables(spark, data_dir).log_events
+    layout = error_status_windows(events, watermark=None).schema
+    final = spark.read.schema(layout).parquet(sink) if _exists(spark, sink) else spark.createDataFrame([], layout)
+    return status_to_date(final, events)

@@ -1,79 +1,78 @@
-"""Validate payment message files continuously as they land in a folder.
+"""Take up payment message files continuously as they land in a folder.
 
-Each micro-batch holds the files that arrived since the last one.  Files are
-first checked against the results table so a replayed batch never judges a
-file twice; the remaining files are judged in file-name order against the
-references claimed by every file seen before (read from the results table)
-and the results are appended, accepted and rejected to their own tables.
+The stream stores each file once, with the reference read from its name; its
+checkpoint records which files were taken up, so a restart neither repeats nor
+skips any.  Files may land in any order, yet the first file by name claims a
+reference.  So the stored files are judged together, whenever results are
+wanted, and any number of micro-batches gives the result of one validation of
+the whole folder.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.publish import _exists
 from riskloom.plans.messages import MESSAGE_FILE_VALIDATION_SQL, judge_files, parse_file_names
+from riskloom.schemas import MESSAGE_FILES
+from riskloom.session import checkpoint_dir
 from riskloom.sources.files import zero_byte_files
+from riskloom.sources.tables import stream_path
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("reference_no", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("message", T.StringType()),
-])
+ARRIVED = T.StructType(MESSAGE_FILES.fields + [T.StructField("reference_no", T.StringType())])
 
 
-def read_results(spark: SparkSession, results_dir: str) -> DataFrame | None:
-    """Every file judged so far (both tables), or None before the first batch."""
-    if not _exists(spark, results_dir):
-        return None
-    stored = T.StructType(RESULT_SCHEMA.fields + [T.StructField("outcome", T.StringType())])
-    return spark.read.schema(stored).parquet(results_dir)
+def start_intake(files: DataFrame, arrived_dir: str, checkpoint: str, suffix: str = "0",
+                 available_now: bool = True):
+    """Store the (file_name, body) rows of the stream ``files`` in ``arrived_dir``."""
+    writer = (parse_file_names(files, suffix).writeStream.format("parquet")
+              .option("path", arrived_dir).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
 
 
-def process_files(spark: SparkSession, files: DataFrame, results_dir: str,
-                  suffix: str = "0", folder: str | None = None) -> None:
-    """Judge newly arrived (file_name, body) rows and append the results:
-    ``outcome=accepted`` holds messages for submission, ``outcome=rejected``
-    the quarantined files with their reason.  One write job per batch, so the
-    judgement is evaluated once."""
-    seen = read_results(spark, results_dir)
-    if folder is not None:
-        # The file stream skips empty files; pick them up from the listing.
-        files = files.unionByName(zero_byte_files(spark, folder))
-    fresh = files.dropDuplicates(["file_name"])
-    claimed = None
-    if seen is not None:
-        fresh = fresh.join(seen.select("file_name"), "file_name", "left_anti")
-        claimed = seen.filter(F.col("reference_no").isNotNull()).select("reference_no")
-    judged = judge_files(parse_file_names(fresh, suffix), claimed)
-    outcome = F.when(F.col("status") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
-    (judged.withColumn("outcome", outcome)
-     .write.mode("append").partitionBy("outcome").parquet(results_dir))
-
-
-def start_message_intake(spark: SparkSession, folder: str, results_dir: str, checkpoint: str, suffix: str = "0", available_now: bool = True,
+def start_message_intake(spark: SparkSession, folder: str, arrived_dir: str, checkpoint: str,
+                         suffix: str = "0", available_now: bool = True,
                          max_files_per_trigger: int | None = None):
-    """Watch ``folder`` for message files; the checkpoint records which files
-    were processed, so a restart neither reprocesses nor skips any."""
+    """Watch ``folder`` for message files, which must appear there complete."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
-                                        F.col("value").alias("body"))
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _: process_files(spark, df, results_dir, suffix, folder)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    files = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    return start_intake(files, arrived_dir, checkpoint, suffix, available_now)
+
+
+def intake_results(spark: SparkSession, arrived_dir: str, folder: str | None = None,
+                   suffix: str = "0") -> DataFrame:
+    """Status of every file taken up so far, judged in file-name order.
+
+    File streams skip empty files; with ``folder`` given, they are added from
+    its listing.  ``messages.write_validation`` writes the accepted and
+    rejected files to their tables.
+    """
+    if _exists(spark, arrived_dir):
+        arrived = spark.read.schema(ARRIVED).parquet(arrived_dir)
+    else:
+        arrived = spark.createDataFrame([], ARRIVED)
+    if folder is not None:
+        arrived = arrived.unionByName(parse_file_names(zero_byte_files(spark, folder), suffix))
+    return judge_files(arrived)
 
 
 def message_intake_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the intake over a whole folder: once every file has
-    arrived, the stream's results equal a validation of the whole folder."""
-    from riskloom.plans.messages import message_file_validation
-    from riskloom.sources.tables import Tables
-    return message_file_validation(Tables(spark, data_dir).message_files)
+    """Stream the message table through the intake and return all results."""
+    work = os.path.join(checkpoint_dir(spark), f"message-intake-{uuid.uuid4().hex}")
+    files = spark.readStream.schema(MESSAGE_FILES).parquet(stream_path(data_dir, "message_files"))
+    arrived = os.path.join(work, "arrived")
+    start_intake(files, arrived, os.path.join(work, "checkpoint")).awaitTermination()
+    return intake_results(spark, arrived)
 
 
 # Once every file has arrived, the intake's results are the folder's validation.

@@ -75,6 +75,8 @@ def test_error_windows_stream_equals_batch(spark, scratch):
     final_batch = batch.filter(F.col("window_end") <= F.lit(last))
     cols = ["window_start", "window_end", "error_count", "status", "latest_provider"]
     assert sorted(streamed.select(*cols).collect()) == sorted(final_batch.select(*cols).collect())
+    whole = error_windows.status_to_date(streamed, logs)
+    assert sorted(whole.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     # A restart with the same checkpoint finds nothing new to emit.
     q = error_windows.start_error_status_stream(
         spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
@@ -159,17 +161,29 @@ def test_message_intake_stream_matches_batch(spark, scratch):
     folder = os.path.join(scratch, "inbox")
     results = os.path.join(scratch, "results")
     ckpt = os.path.join(scratch, "ckpt")
-    # Files land in name order, in three drops, with a restart between drops.
-    for i, chunk in enumerate([rows[:80], rows[80:170], rows[170:]]):
+    # The last names land first, in three drops, with a restart between drops.
+    for chunk in [rows[170:], rows[80:170], rows[:80]]:
         write_files(folder, chunk)
         q = message_intake.start_message_intake(spark, folder, results, ckpt,
                                                 max_files_per_trigger=25)
         q.awaitTermination()
-    got = message_intake.read_results(spark, results).drop("outcome")
+    got = message_intake.intake_results(spark, results, folder)
     expected = messages.message_file_validation(table)
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_empty_file_does_not_claim_before_an_earlier_name(spark, scratch):
+    from riskloom.streaming import message_intake
+    folder, arrived, ckpt = (os.path.join(scratch, n) for n in ("inbox", "arrived", "ckpt"))
+    assert message_intake.intake_results(spark, arrived).count() == 0
+    # Made-up message files: the later name is empty and lands first.
+    for drop in [[("0012_20261102_REF_A_002.txt", "")], [("0012_20261101_REF_A_001.txt", "{1:X}")]]:
+        write_files(folder, drop)
+        message_intake.start_message_intake(spark, folder, arrived, ckpt).awaitTermination()
+    got = {r.file_name: r.status for r in message_intake.intake_results(spark, arrived, folder).collect()}
+    assert got == {"0012_20261101_REF_A_001.txt": "accepted", "0012_20261102_REF_A_002.txt": "duplicate"}
+
+
 def test_request_batches(spark):
     df = spark.createDataFrame(MESSAGE_ROWS, schemas.MESSAGE_FILES)
     got = messages.message_request_batches(df, batch_size=1).orderBy("file_name").collect()

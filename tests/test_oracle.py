@@ -5,7 +5,7 @@ repeated rows and repeated keys."""
 import pytest
 
 from riskloom.plans import history, messages, migration, monitoring, reports, screening, watchlist
-from riskloom.streaming import error_windows
+from riskloom.streaming import error_windows, message_intake
 
 from .conftest import ODD, SF_MEDIUM
 from .oracle import assert_matches
@@ -57,6 +57,8 @@ CASES += [
     ("log_event_ingest", monitoring.log_event_ingest_job, monitoring.LOG_EVENT_INGEST_SQL),
     ("error_status_stream", error_windows.error_status_stream_job,
      error_windows.ERROR_STATUS_STREAM_SQL),
+    ("message_intake_stream", message_intake.message_intake_stream_job,
+     message_intake.MESSAGE_INTAKE_STREAM_SQL),
     ("message_file_validation", messages.message_file_validation_job,
      messages.MESSAGE_FILE_VALIDATION_SQL),
     ("message_request_batches", messages.message_request_batches_job,
