@@ -155,26 +155,6 @@ def submission_summary(results: DataFrame) -> DataFrame:
                  F.expr("timestampdiff(MILLISECOND, started, finished) / 1000.0"))
 
 
-SUBMISSION_SUMMARY_SQL = f"""
-WITH v AS ({MESSAGE_FILE_VALIDATION_SQL})
-SELECT count(*) AS total, count(*) FILTER (WHERE status = 'accepted') AS succeeded,
-       count(*) FILTER (WHERE status <> 'accepted') AS failed,
-       CAST(NULL AS TIMESTAMP) AS started, CAST(NULL AS TIMESTAMP) AS finished,
-       CAST(NULL AS DECIMAL(30, 10)) AS elapsed_seconds
-FROM v"""
-
-
-def validation_as_results(validated: DataFrame) -> DataFrame:
-    """Results of an intake run as a submission-results table: accepted files
-    count as submitted successfully, rejected ones as failed.  Intake does
-    not time requests, so both stamps are NULL."""
-    return validated.select(
-        "file_name", F.when(F.col("status") == "accepted", F.lit("success"))
-        .otherwise(F.col("status")).alias("status"),
-        F.lit(None).cast("timestamp_ntz").alias("started"),
-        F.lit(None).cast("timestamp_ntz").alias("finished"))
-
-
 def write_validation(validated: DataFrame, out_dir: str, mode: str = "append") -> None:
     """Write accepted messages for submission (``outcome=accepted``) and
     rejected files with their reasons (``outcome=rejected``, the quarantine)
@@ -191,8 +171,3 @@ def message_file_validation_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def message_request_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_request_batches(Tables(spark, data_dir).message_files)
-
-
-def submission_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = message_file_validation(Tables(spark, data_dir).message_files)
-    return submission_summary(validation_as_results(validated))

@@ -127,8 +127,12 @@ def verify_renumbering(customer_buffer: DataFrame, customer_mapping: DataFrame,
                        cust_master: DataFrame, master_after: DataFrame,
                        classified: DataFrame | None = None) -> DataFrame:
     """Renumbered customers (flags 2 and 3) with the number the master holds
-    for them, found through the crosswalk; ``mismatch`` marks numbers that
-    differ from the mapping."""
+    for them, found through the crosswalk.
+
+    ``mismatch`` marks numbers that differ from the mapping, ``mismatches``
+    counts them.  Customers that the migration set aside have no key in the
+    master, so nothing is stored for them that could differ.
+    """
     classified = mig._classify(customer_buffer, customer_mapping, cust_master, classified)
     maps = (mig.valid_mappings(customer_mapping).filter(F.col("flag").isin(2, 3))
             .select("old_key", "new_no", "flag"))
@@ -139,9 +143,11 @@ def verify_renumbering(customer_buffer: DataFrame, customer_mapping: DataFrame,
                                  F.col("customer_no").alias("stored_no"))
     rows = (buf.join(maps, "old_key").join(xw, "source_key", "left")
             .join(stored, "new_key", "left"))
-    mismatch = ~F.coalesce(F.rtrim("stored_no") == F.rtrim("new_no"), F.lit(False))
-    return rows.select("source_key", F.col("old_key").alias("old_no"), "new_no", "flag",
-                       "new_key", "stored_no", mismatch.alias("mismatch"))
+    mismatch = F.col("new_key").isNotNull() & ~F.coalesce(
+        F.rtrim("stored_no") == F.rtrim("new_no"), F.lit(False))
+    listed = materialize(rows.select("source_key", F.col("old_key").alias("old_no"), "new_no", "flag",
+                                     "new_key", "stored_no", mismatch.alias("mismatch")))
+    return listed.withColumn("mismatches", F.lit(listed.where("mismatch").count()))
 
 
 def verify_screening_flags(customer_buffer: DataFrame, customer_mapping: DataFrame,

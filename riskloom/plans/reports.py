@@ -8,12 +8,15 @@ files or reviews often is reduced map-side instead of fanning out the join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import yyyymmdd
 from riskloom.functions.text import flag_yn
+from riskloom.sources.files import export_csv
 from riskloom.sources.tables import Tables
 
 # Screening bit masks of the customer master, in bit order.
@@ -295,8 +298,13 @@ def alert_extract(alerts: DataFrame, customers: DataFrame, chosen: DataFrame) ->
 # Each report of the pack: its rows and the sort the file is written in.
 def report_pack(cust_master: DataFrame, filings: DataFrame, review_schedule: DataFrame,
                 cases: DataFrame | None = None, queues: DataFrame | None = None,
-                codes: dict | None = None) -> dict[str, tuple[DataFrame, list]]:
-    """The high-risk report pack: report name -> (rows, sort order)."""
+                codes: dict | None = None, as_of: str | None = None) -> dict[str, tuple[DataFrame, list]]:
+    """The high-risk report pack: report name -> (rows, sort order).
+
+    With ``as_of`` (a date), filings after that day don't count.
+    """
+    if as_of is not None:
+        filings = filings.where(F.to_date("filed") <= F.lit(as_of).cast("date"))
     pack = {
         "01_profile": (high_risk_profile(cust_master, filings), ["customer_no"]),
         "03_next_review": (next_review_date(cust_master, review_schedule),
@@ -316,20 +324,17 @@ def report_pack(cust_master: DataFrame, filings: DataFrame, review_schedule: Dat
     return dict(sorted(pack.items()))
 
 
-def write_report_pack(pack: dict, out_dir: str) -> None:
-    """Each report as a quoted CSV folder, rows in the report's sort order
-    (range-partitioned sort: part files follow one another in order)."""
-    from riskloom.sources.files import export_csv
+def write_report_pack(pack: dict, out_dir: str) -> DataFrame:
+    """Write each report as a quoted CSV folder under ``out_dir``.
+
+    Rows are in the report's sort order (part files follow one another).
+    Returns each report's path and the number of rows in its files.
+    """
+    written = []
     for name, (rows, order) in pack.items():
-        export_csv(rows.orderBy(*order), f"{out_dir}/{name}")
-
-
-def report_pack_summary(pack: dict) -> DataFrame:
-    """Rows and columns per report of a pack."""
-    parts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("report"), "rows", F.lit(len(rows.columns)).alias("columns"))
-        for name, (rows, _order) in pack.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        path = f"{out_dir}/{name}"
+        export_csv(rows.orderBy(*order), path)
+        files = rows.sparkSession.read.csv(path, header=True, escape='"', multiLine=True)
+        written.append(files.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+    return reduce(DataFrame.unionByName, written)

@@ -30,6 +30,7 @@ PRIMARY_GROUP = 11
 OWNERSHIP_GROUP = 12
 IDENTIFIER_GROUP = 13
 JURISDICTION_GROUP = 14
+DECEASED_GROUP = 15
 
 # Category texts that mark majority ownership or control by a sanctioned
 # party: four for Regime A and four for Union B.  Two of them are written with
@@ -641,6 +642,7 @@ DEFAULT_PROFILE = [
     ("ownership", OWNERSHIP_GROUP, "VENDOR-SCO", "VENDOR"),
     ("identifier", IDENTIFIER_GROUP, "VENDOR-ID", "VENDOR"),
     ("jurisdiction", JURISDICTION_GROUP, "VENDOR-JUR", "VENDOR"),
+    ("deceased", DECEASED_GROUP, "VENDOR-DEC", "VENDOR"),
 ]
 
 
@@ -670,7 +672,8 @@ def list_sources(watch_names: DataFrame, watch_entities: DataFrame, pattern: str
         "ownership": _as_source(ownership, address=F.col("reference_text")),
         # The identifier number is screened as the name; its type stays a column.
         "identifier": _as_source(identifiers, name=F.col("id_number")),
-        "jurisdiction": _as_source(jurisdiction).unionByName(_as_source(deceased)),
+        "jurisdiction": _as_source(jurisdiction),
+        "deceased": _as_source(deceased),
     }
 
 

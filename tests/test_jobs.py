@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import publish
-from riskloom.plans import history, messages, migration, monitoring, watchlist
+from riskloom.plans import history, messages, migration, migration_run, monitoring, reports, watchlist
 from riskloom.sources import files
 from riskloom.sources.tables import Tables
 
-from .conftest import ODD, SF_MEDIUM
+from .conftest import ODD, SF_MEDIUM, SF_SMALL
 from .oracle import duck
 
 AS_OF = dt.datetime(2026, 11, 15, 12, 0)
@@ -184,6 +184,41 @@ def test_empty_file_does_not_claim_before_an_earlier_name(spark, scratch):
     assert got == {"0012_20261101_REF_A_001.txt": "accepted", "0012_20261102_REF_A_002.txt": "duplicate"}
 
 
+def test_submission_summary_times_the_run(spark):
+    at = lambda second: dt.datetime(2026, 11, 15, 12, 0, second)
+    rows = [("success", at(5), at(7)), ("refused", at(1), at(2)), (None, at(8), None)]
+    df = spark.createDataFrame(rows, "status string, started timestamp_ntz, finished timestamp_ntz")
+    r = messages.submission_summary(df).first()
+    assert (r.total, r.succeeded, r.failed, float(r.elapsed_seconds)) == (3, 1, 2, 6.0)
+
+
+def test_report_pack_writes_sorted_files_for_one_date(spark, scratch):
+    t = Tables(spark, SF_SMALL)
+    pack = reports.report_pack(t.cust_master, t.filings, t.review_schedule, as_of="2020-06-30")
+    written = {r.report: r for r in reports.write_report_pack(pack, scratch).collect()}
+    assert list(written) == ["01_profile", "03_next_review", "04_screening_flags", "06_filing_history"]
+    assert all(written[name].rows == rows.count() for name, (rows, _order) in pack.items())
+    listed = spark.read.csv(written["01_profile"].path, header=True).select("customer_no").collect()
+    assert listed == sorted(listed)
+    late = pack["06_filing_history"][0].where("last_filed >= timestamp_ntz'2020-07-01'")
+    assert late.count() == 0
+
+
+def test_renumbering_counts_only_numbers_that_differ(spark):
+    t = Tables(spark, SF_SMALL)
+    args = t.customer_buffer, t.customer_mapping, t.cust_master
+    after = migration_run.master_after_migration(*args)
+    right = migration_run.verify_renumbering(*args, after).collect()
+    assert right and any(r.new_key is None for r in right)
+    changed = next(r.new_key for r in right if r.stored_no is not None and not r.mismatch)
+    number = F.when(F.col("cif_key") == changed, "?").otherwise(F.col("customer_no"))
+    wrong = migration_run.verify_renumbering(*args, after.withColumn("customer_no", number)).collect()
+    assert not any(r.mismatch for r in wrong if r.new_key is None)
+    assert {r.mismatches for r in wrong} == {sum(r.mismatch for r in wrong)}
+    more = sum(r.new_key == changed for r in right)
+    assert wrong[0].mismatches == right[0].mismatches + more
+
+
 def test_request_batches(spark):
     df = spark.createDataFrame(MESSAGE_ROWS, schemas.MESSAGE_FILES)
     got = messages.message_request_batches(df, batch_size=1).orderBy("file_name").collect()
@@ -367,8 +402,12 @@ def test_sync_all_publishes_every_list_once(spark, scratch):
     state = publish.read_latest(spark, root, "list_entries")
     audit = publish.read_latest(spark, root, "list_audit")
     assert state.select("entry_no").distinct().count() == state.count()
-    untouched = entries.filter(~F.col("group_id").isin(11, 12, 13, 14))
-    assert state.filter(~F.col("group_id").isin(11, 12, 13, 14)).count() == untouched.count()
+    deceased = watchlist.deceased_additions(t.watch_names, t.watch_entities)
+    listed = state.filter("group_id = 15")
+    assert listed.count() == deceased.select("name", "entity_id").distinct().count()
+    assert {(r.source, r.issuer) for r in listed.collect()} <= {("VENDOR-DEC", "VENDOR")}
+    untouched = entries.filter(~F.col("group_id").isin(11, 12, 13, 14, 15))
+    assert state.filter(~F.col("group_id").isin(11, 12, 13, 14, 15)).count() == untouched.count()
     again = watchlist.sync_all_changes(t.watch_names, t.watch_entities, state, AS_OF)
     assert sum(c.filter("action <> 'none'").count() for *_x, c in again) == 0
     assert audit.count() > 0

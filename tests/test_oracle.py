@@ -63,7 +63,6 @@ CASES += [
      messages.MESSAGE_FILE_VALIDATION_SQL),
     ("message_request_batches", messages.message_request_batches_job,
      messages.MESSAGE_REQUEST_BATCHES_SQL),
-    ("submission_summary", messages.submission_summary_job, messages.SUBMISSION_SUMMARY_SQL),
     ("customer_migration_cif", migration.customer_migration_cif_job, migration.CUSTOMER_MIGRATION_CIF_SQL),
     ("migration_exceptions", migration.migration_exceptions_job, migration.MIGRATION_EXCEPTIONS_SQL),
     ("migration_preview", migration.migration_preview_job, migration.MIGRATION_PREVIEW_SQL),
