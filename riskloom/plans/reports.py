@@ -241,13 +241,14 @@ CASE_ORIGIN = "HRS"
 def open_case_queues(cust_master: DataFrame, cases: DataFrame, queues: DataFrame) -> DataFrame:
     """Unclosed high-risk review cases of cohort customers with their work
     queue; customers without an open case are kept with NULL case columns.
+    Repeated case rows count once; trailing spaces and letter case don't matter.
 
     ``cases``: (batch_id, cif_key, status, origin, queue_id);
     ``queues``: (queue_id, name)."""
-    open_cases = (cases.filter((F.col("status") != CLOSED_CASE_STATUS)
-                               & (F.col("origin") == CASE_ORIGIN))
+    open_cases = (cases.distinct().filter((F.rtrim("status") != CLOSED_CASE_STATUS)
+                                          & (F.upper(F.rtrim("origin")) == CASE_ORIGIN))
                   .join(queues.select("queue_id", F.col("name").alias("queue_name")), "queue_id")
-                  .select("cif_key", "batch_id", F.col("status").alias("case_status"), "queue_name"))
+                  .select("cif_key", "batch_id", F.rtrim("status").alias("case_status"), "queue_name"))
     return (cohort_customers(cust_master).join(open_cases, "cif_key", "left")
             .select(F.concat(F.lit("_"), F.col("customer_no")).alias("customer_no"), "name",
                     F.concat(F.lit("_"), F.col("branch")).alias("branch"), "batch_id",

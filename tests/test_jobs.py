@@ -204,6 +204,17 @@ def test_report_pack_writes_sorted_files_for_one_date(spark, scratch):
     assert late.count() == 0
 
 
+def test_open_cases_ignore_spaces_case_and_repeats(spark):
+    master = Tables(spark, SF_SMALL).cust_master
+    one, other = (r.cif_key for r in reports.cohort_customers(master).select("cif_key").distinct().limit(2).collect())
+    cases = spark.createDataFrame(
+        [(1, one, "1 ", "hrs", 7), (1, one, "1 ", "hrs", 7), (2, one, "3 ", "HRS", 7), (3, other, "0", "ONB", 7)],
+        "batch_id long, cif_key string, status string, origin string, queue_id long")
+    queues = spark.createDataFrame([(7, "Desk")], "queue_id long, name string")
+    got = reports.open_case_queues(master, cases, queues).where("batch_id is not null").collect()
+    assert [(r.batch_id, r.case_status, r.queue_name) for r in got] == [(1, "1", "Desk")]
+
+
 def test_renumbering_counts_only_numbers_that_differ(spark):
     t = Tables(spark, SF_SMALL)
     args = t.customer_buffer, t.customer_mapping, t.cust_master
