@@ -1,13 +1,15 @@
 """Near-duplicate texts by Order MinHash, verified by banded alignment.
 
-A text is a sequence of runs of five words, each labelled with how often it
+A text is a sequence of runs of two words, each labelled with how often it
 occurred before.  For each of several hash functions the runs with the smallest
 values are kept in text order; that short sequence is a sketch.  Texts agree in
 a sketch with a chance that falls quickly with their edit distance, and, unlike
 with plain MinHash, not at all if the runs come in another order.
 
 Texts that share a sketch are candidates.  An alignment of their words within
-the band that the wanted similarity allows has the last word.
+the band that the wanted similarity allows has the last word.  Even if a fifth
+of the words differ, here and there, nearly half of the runs are common, and
+nearly all such pairs share a sketch.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from riskloom.llm.common import map_batches, slices, store
 from riskloom.llm.components import components
 from riskloom.sources.tables import read_table
 
-RUN = 5
-SKETCHES = 24
+RUN = 2
+SKETCHES = 32
 KEPT = 3
 SIMILARITY = 0.8
 BLOCK = 256  # members of one sketch that meet at a time

@@ -70,6 +70,18 @@ def test_near_copies_are_grouped_and_others_left(spark):
     assert found == {i: family.index(f) for i, f in enumerate(family)}
 
 
+def test_texts_at_the_wanted_similarity_meet():
+    rnd = np.random.default_rng(7)
+    met = []
+    for _ in range(300):
+        words = rnd.integers(0, 1 << 32, 300).astype(np.uint64)
+        edited = words.copy()
+        edited[rnd.choice(300, 60, replace=False)] = rnd.integers(0, 1 << 32, 60)
+        assert near_duplicates.similar(words, edited)
+        met.append((near_duplicates.sketches(words) == near_duplicates.sketches(edited)).any())
+    assert np.mean(met) > 0.95
+
+
 def test_vector_links_equal_brute_force(spark):
     rnd = np.random.default_rng(4)
     centres = rnd.normal(size=(40, 16))
