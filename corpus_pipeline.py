@@ -17,6 +17,17 @@ from riskloom.llm.vocabulary import default_path
 from riskloom.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row, ascending by ``doc_id``.
+
+    Null ids come first.  The numbers are stored with the rows, so every later
+    read sees the same ones.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    ordered = rows.repartitionByRange("doc_id", "_row").sortWithinPartitions("doc_id", "_row")
+    return store(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts (score 0.7 or more)."""
     scored = quality.score(docs, quality.quality_forest(spark, data_dir), into="_quality")
@@ -24,15 +35,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("group")).select("doc_id"), "doc_id", "left_semi")
+    """The first document of every group of near duplicates.
+
+    Each row is a document, also if its ``doc_id`` is null or not the only one.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, "_row")
+    return rows.join(groups.where(F.col("_row") == F.col("group")).select("_row"), "_row", "left_semi").drop("_row")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; none goes as a whole."""
-    left = repeats.without_repeats(docs)
-    rest = docs.drop("text", "n_chars").join(left, "doc_id")
+    """Documents without the passages that earlier ones hold; none goes as a whole.
+
+    Each row is a document, also if its ``doc_id`` is null or not the only one.
+    """
+    rows = numbered(docs)
+    left = repeats.without_repeats(rows, "_row")
+    rest = rows.drop("text", "n_chars").join(left, "_row")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
