@@ -26,7 +26,7 @@ from riskloom.llm.common import map_batches, slices
 from riskloom.sources.tables import read_table
 
 EXACT_LANES = 32  # modulo 2**32
-LIKENESS_LANES = 256  # modulo 2**16
+LIKENESS_LANES = 256  # modulo 2**32, more than any text has word pairs
 
 
 class Fingerprint:
@@ -49,7 +49,7 @@ class Fingerprint:
         pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
         lanes = (pairs >> np.uint64(48)).astype(np.int64)
         counts = np.bincount(lanes % (2 * LIKENESS_LANES), minlength=2 * LIKENESS_LANES)
-        return cls(exact, (counts[0::2] - counts[1::2]).astype(np.uint16))
+        return cls(exact, (counts[0::2] - counts[1::2]).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.alike + other.alike)
@@ -70,7 +70,7 @@ class Fingerprint:
         """Estimated share of word pairs in common, 0 to 1; 1 for equal fingerprints."""
         if not (self.exact - other.exact).any():
             return 1.0
-        a, b, off = (x.view(np.int16).astype(float) for x in (self.alike, other.alike, self.alike - other.alike))
+        a, b, off = (x.view(np.int32).astype(float) for x in (self.alike, other.alike, self.alike - other.alike))
         sizes = a @ a + b @ b
         common = (sizes - off @ off) / 2
         return float(np.clip(common / max(sizes - common, 1.0), 0, 1))
