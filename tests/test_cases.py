@@ -78,6 +78,22 @@ def test_expected_activity_and_wide_layout(spark):
     assert len(wide.columns) == 1 + 72 and wide.count() == 1
 
 
+def test_new_groups_get_settings_for_every_kind_of_target(spark):
+    group = lambda i: spark.createDataFrame([(i,)], "new_group_id long")
+    held = lists.expand_settings(group(5), [("CIF", "customer")], version=2)
+    rows = lists.configure_groups(group(9), held, "2026-11-15 12:00:00").collect()
+    live = [r for r in rows if r["copy"] == "live"]
+    tables, columns, channels = (len(x) for x in (
+        lists.DEFAULT_SCREENING_TARGETS, lists.DEFAULT_TRADE_COLUMNS, lists.DEFAULT_CHANNEL_TARGETS))
+    assert len(live) == 1 + tables + columns + channels and {r.version for r in live} == {4}
+    assert sum(r.column_name is not None for r in live) == columns
+    assert sum(r.channel is not None for r in live) == channels
+    history = [r for r in rows if r["copy"] == "history"]
+    assert len(history) == tables + channels and {(r.list_id, r.action_code) for r in history} == {(9, "01")}
+    again = lists.expand_settings(group(5), [("CIF", "customer")], held)
+    assert again.count() == 0
+
+
 def test_bump_settings_version(spark):
     cols = "module string, table_name string, list string, list_id long, enabled boolean, " \
            "deleted boolean, shown boolean, version int"
