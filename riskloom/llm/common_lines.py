@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -40,52 +39,55 @@ def line_hashes(raw: bytes) -> list[bytes]:
 class LineRuns:
     """Sorted runs of ``hash`` and ``docs``, the number of documents that hold the line.
 
-    A run's row with ``least`` documents or more settles its line.
+    A run's row with ``least`` documents or more settles its line.  Each run is
+    a table, named as its folder in the checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, least: int = DOCUMENTS):
         self.spark, self.least = spark, least
+        self.folder = checkpoint_dir(spark)
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[DataFrame]] = []
-        self.names: list[str] = []
+        self.levels: list[list[str]] = []
 
-    def _write(self, counts: DataFrame) -> DataFrame:
+    def _write(self, counts: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (counts.write.bucketBy(self.buckets, "hash").sortBy("hash")
-         .option("path", os.path.join(checkpoint_dir(self.spark), name)).saveAsTable(name))
-        self.names.append(name)
-        return self.spark.table(name)
-
-    def close(self) -> None:
-        """Forget the runs' table names; their files stay in the checkpoint folder."""
-        for name in self.names:
-            self.spark.sql(f"DROP TABLE {name}")
+         .option("path", os.path.join(self.folder, name)).saveAsTable(name))
+        return name
 
     def add(self, lines: DataFrame) -> None:
         """Take in the lines of new documents: ``hash`` and ``docs``, also in several rows per hash."""
-        counts = lines.groupBy("hash").agg(F.sum("docs").alias("docs"))
-        settled = [run.where(F.col("docs") >= self.least) for level in self.levels for run in level]
-        self._place(0, self._write(reduce(lambda new, run: new.join(run, "hash", "left_anti"), settled, counts)))
+        fresh = lines.groupBy("hash").agg(F.sum("docs").alias("docs"))
+        for name in self._runs():
+            fresh = fresh.join(self.spark.table(name).where(F.col("docs") >= self.least), "hash", "left_anti")
+        self._place(0, self._write(fresh))
+
+    def _runs(self) -> list[str]:
+        return [name for level in self.levels for name in level]
 
-    def _place(self, level: int, run: DataFrame) -> None:
+    def _place(self, level: int, run: str) -> None:
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(run)
         if len(self.levels[level]) == FANOUT:
             merged = self._write(self._merged(self.levels[level]))
+            self._forget(self.levels[level])
             self.levels[level] = []
             self._place(level + 1, merged)
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        # Spark 4.1 groups a union of bucketed tables bucket by bucket without bringing equal hashes together.
-        rows = reduce(DataFrame.unionAll, runs).repartition("hash")
+    def _merged(self, runs: list[str]) -> DataFrame:
+        rows = self.spark.read.schema("hash binary, docs long").parquet(*(os.path.join(self.folder, x) for x in runs))
         return rows.groupBy("hash").agg(F.sum("docs").alias("docs"))
 
-    def common(self) -> DataFrame:
-        """Hashes of lines that ``least`` documents or more hold."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("docs") >= self.least).select("hash")
+    def _forget(self, runs: list[str]) -> None:
+        for name in runs:
+            self.spark.sql(f"DROP TABLE {name}")  # its files stay in the checkpoint folder
+
+    def finish(self) -> DataFrame:
+        """Hashes of the lines that ``least`` documents or more hold; takes no more documents."""
+        common = store(self._merged(self._runs()).where(F.col("docs") >= self.least).select("hash"))
+        self._forget(self._runs())
+        return common
 
 
 def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = DOCUMENTS,
@@ -118,9 +120,7 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     for batch in range(batches):
         part = hashes.where(F.pmod(F.col("row"), F.lit(batches)) == batch)
         runs.add(part.select(F.explode("hashes").alias("hash"), F.lit(1).alias("docs")))
-    common = store(runs.common())
-    runs.close()
-    needed = hashes.select("row", F.explode("hashes").alias("hash")).join(common, "hash", "left_semi")
+    needed = hashes.select("row", F.explode("hashes").alias("hash")).join(runs.finish(), "hash", "left_semi")
     needed = needed.groupBy("row").agg(F.collect_set("hash").alias("common"))
 
     def drop(parts):
