@@ -21,10 +21,15 @@ NAMELESS = "unknown"
 
 
 def _header(speaker: Column, perspective: Column) -> Column:
+    name = F.to_json(F.struct(_unmarked(speaker).alias("n")))
     return (F.when(speaker == SYSTEM, F.lit("<|system|>\n"))
             .when(speaker == perspective, F.lit("<|assistant|>\n"))
-            .otherwise(F.concat(F.lit("<|user name="), F.to_json(F.struct(speaker.alias("n"))).substr(
-                F.lit(6), F.length(F.to_json(F.struct(speaker.alias("n")))) - 6), F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), name.substr(F.lit(6), F.length(name) - 6), F.lit("|>\n"))))
+
+
+def _unmarked(said: Column) -> Column:
+    """``said`` with all marks broken up."""
+    return F.replace(F.replace(said, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
 
 
 def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -39,7 +44,8 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
     null speaker is called "unknown", a null text is empty.  Turns without a
     number come first, turns with the same number in order of speaker and
     text, repeated rows one after another.  Rows without a conversation form
-    one of their own.  Marks written out in a text are broken up by a space.
+    one of their own.  Marks written out in a text or a speaker's name are
+    broken up by a space.
     """
     rows = turns.select(
         F.col(conversation).alias("conv"), F.col(turn).alias("turn"),
