@@ -7,8 +7,9 @@ be added or taken away without reading the rest.
 
 The vector has two parts.  One is a digest of the paragraph: fingerprints are
 equal if, and but for a negligible chance only if, the paragraphs are.  The
-other adds up signs of hashed word pairs, so the distance of two fingerprints
-tells how much of their texts is alike.
+other adds up signs of hashed word pairs, each hashed with how often the
+paragraph held it before, so the distance of two fingerprints tells how much of
+their texts is alike.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ class Fingerprint:
         words = (b"\n" + raw + b"\n").replace(b"\n", b" \0 ").split()
         codes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
         pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+        pairs += _earlier(pairs, np.cumsum(codes[:-1] == crc32(b"\0"))) * np.uint64(0xA0761D6478BD642F)
+        pairs ^= pairs >> np.uint64(32)
+        pairs *= np.uint64(0xE7037ED1A0B428DB)
         lanes = (pairs >> np.uint64(48)).astype(np.int64)
         counts = np.bincount(lanes % (2 * LIKENESS_LANES), minlength=2 * LIKENESS_LANES)
         return cls(exact, (counts[0::2] - counts[1::2]).astype(np.uint32))
@@ -76,6 +80,17 @@ class Fingerprint:
         return float(np.clip(common / max(sizes - common, 1.0), 0, 1))
 
 
+def _earlier(pairs: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
+    """How often each pair's paragraph held the same one before."""
+    order = np.lexsort((pairs, paragraph))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(pairs[order]) != 0) | (np.diff(paragraph[order]) != 0)
+    first = np.flatnonzero(new)
+    count = np.empty(len(order), dtype=np.uint64)
+    count[order] = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+    return count
+
+
 def replace_tail(text: str, whole: Fingerprint, keep: int, tail: str) -> tuple[str, Fingerprint]:
     """``text[:keep] + tail`` and its fingerprint, made from ``whole``, that of ``text``.
 
