@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -21,6 +22,28 @@ from riskloom.session import checkpoint_dir
 _shipped: set[str] = set()
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps its Python workers for later tasks.  What one of them once held
+    would otherwise be missing to the next stage on that machine.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
+        trim(0)
+
+
+def lean(function: Callable) -> Callable:
+    """``function`` for groups of rows, giving back what it has freed after each."""
+
+    def run(table: pa.Table) -> pa.Table:
+        result = function(table)
+        give_back_memory()
+        return result
+
+    return run
+
+
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` with this package made importable on the executors.
 
@@ -33,7 +56,12 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
         archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "riskloom"), "zip", root, "riskloom")
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        give_back_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -75,12 +103,23 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_row``, a number of its own for each row, ascending by ``key``.
+
+    Null keys come first.  The numbers are stored with the rows, so every later
+    read sees the same ones.
+    """
+    marked = rows.withColumn("_row", F.monotonically_increasing_id())
+    ordered = marked.repartitionByRange(key, "_row").sortWithinPartitions(key, "_row")
+    return store(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def sampled(df: DataFrame, most: int, *key: str) -> DataFrame:
     """About ``most`` rows of ``df`` at random by ``key``; all if it has fewer."""
-    total = df.select(key).count()
+    total = df.select(*key).count()
     if total <= most:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *map(F.col, key)), F.lit(1 << 30))
                     < int((1 << 30) * most / total))
 
 

@@ -149,6 +149,6 @@ def document_languages(spark: SparkSession, data_dir: str, max_training_docs: in
     """
     docs = read_table(spark, data_dir, "documents")
     known = docs.where(F.col("lang").isNotNull() & (fold(F.col("doc_id"), 5) != 0))
-    profiles = train_profiles(sampled(known, "doc_id", max_training_docs))
+    profiles = train_profiles(sampled(known, max_training_docs, "doc_id"))
     found = identify(docs, profiles)
     return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score")

@@ -213,8 +213,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     compared with all members it isn't connected to, so no candidate pair goes
     untested, yet a large group of copies costs one comparison per member.
     Keys are longs and tell rows apart; rows that share one count as one text.
+    A row without a key gets one from its text, below ``-2**62``; ``group`` may
+    be such a key.
     """
-    known = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    own = F.lit(-(1 << 62)) - 1 - F.pmod(F.xxhash64(text), F.lit(1 << 62))
+    known = docs.select(F.coalesce(F.col(key).cast("long"), own).alias("id"), F.col(text).alias("text"))
     found = store(_sketched(known, "id", "text"))
     ones = found.groupBy("same").agg(F.min("id").alias("id"), F.first("n").alias("n"),
                                      F.first("sketches").alias("sketches"))
@@ -243,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = components(links.union(more), "a", "b")
     ones = ones.select("same", F.col("id").alias("node")).join(groups, "node", "left")
     ones = ones.select("same", F.coalesce("component", "node").alias("group"))
-    return found.join(ones, "same").select(F.col("id").alias(key), "group")
+    return found.join(ones, "same").select(F.when(F.col("id") >= -(1 << 62), F.col("id")).alias(key), "group")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

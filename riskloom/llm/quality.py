@@ -146,9 +146,11 @@ def score(docs: DataFrame, forest: Forest, text: str = "text", into: str = "scor
 def quality_forest(spark: SparkSession, data_dir: str, max_training_docs: int = 20_000) -> Forest:
     """Forest for ``labels.quality``, from about ``max_training_docs`` rows outside the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    known = sampled(labels.where(fold(F.col("doc_id"), 4) != 2), "doc_id", max_training_docs)
+    known = sampled(labels.where(fold(F.col("doc_id"), 4) != 2), max_training_docs, "doc_id")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train(docs.join(known.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    rows = docs.join(known.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    # One id may have many documents and labels; the bound is on what is learnt from.
+    return train(sampled(rows.dropDuplicates(), max_training_docs, "doc_id", "text", "label"))
 
 
 def document_quality(spark: SparkSession, data_dir: str, accept: float = 0.7) -> DataFrame:

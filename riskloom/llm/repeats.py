@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import map_batches, slices, store
+from riskloom.llm.common import lean, map_batches, slices, store
 from riskloom.llm.suffix_array import common_prefixes, suffix_array
 from riskloom.sources.tables import read_table
 
@@ -167,6 +167,16 @@ def _judged(text: np.ndarray, sizes: np.ndarray, codes: np.ndarray, keys: np.nda
     return gathered(found, (np.cumsum(windows[first]) - windows[first])[string], windows)
 
 
+def _in_runs(strings: np.ndarray, windows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the string, key and length of each run of equal ``keys`` within a string's windows."""
+    first = np.cumsum(windows) - windows
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    new[first] = True
+    at = np.flatnonzero(new)
+    return strings[np.searchsorted(first, at, "right") - 1], keys[at], np.diff(at, append=len(keys))
+
+
 def _lowest_of_stretches(text: np.ndarray, windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """As ``lowest_keys``, by the suffix array of all stretches."""
     sizes = windows + LENGTH - 1
@@ -247,7 +257,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                          "shared": pa.array([np.packbits(x).tobytes() for x in shared], pa.binary())})
 
     asked = map_batches(parts, ask, "shard int, slice long, codes array<int>")
-    answers = asked.groupBy("shard").applyInArrow(answer, "shard int, slice long, shared binary")
+    answers = asked.groupBy("shard").applyInArrow(lean(answer), "shard int, slice long, shared binary")
     answers = answers.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("shard", "shared"))).alias("shared"))
     marked = store(parts.join(answers, "slice"))
 
@@ -282,24 +292,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         size, code = sizes[order], codes[order]
         new = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
         turn = np.repeat((np.cumsum(size) - size)[new] // CHUNK_BYTES, np.diff(new, append=len(code)))
-        found = [_judged(gathered(text, begin[at], sizes[at]), sizes[at], codes[at], keys[at])
+        found = [_in_runs(at, windows[at], _judged(gathered(text, begin[at], sizes[at]), sizes[at], codes[at], keys[at]))
                  for at in np.split(order, np.flatnonzero(np.diff(turn)) + 1)]
-        back = np.empty(len(order), dtype=np.int64)
-        back[order] = np.cumsum(windows[order]) - windows[order]
-        each = gathered(np.concatenate(found), back, windows)
-        edges = np.concatenate([[0], np.cumsum(windows)])[np.concatenate([[0], np.cumsum(counts)])]
+        string, low, run = (np.concatenate(x) for x in zip(*found, strict=True))
+        back = np.argsort(string, kind="stable")
+        string, low, run = string[back], low[back], run[back]
+        edges = np.searchsorted(string, np.concatenate([[0], np.cumsum(counts)]))
         out_keys, out_runs = [], []
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            run = np.flatnonzero(np.diff(each[a:b], prepend=lowest + 1 if b > a and each[a] == lowest else lowest))
-            out_keys.append(each[a:b][run])
-            out_runs.append(np.diff(run, append=b - a))
+            part = low[a:b]
+            new = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:b - a])
+            out_keys.append(part[new])
+            out_runs.append(np.add.reduceat(run[a:b], new) if b > a else run[a:b])
         return pa.table({"shard": table.column("shard"), "slice": table.column("slice"),
                          "keys": pa.array(out_keys, pa.list_(pa.int64())),
                          "runs": pa.array(out_runs, pa.list_(pa.int64()))})
 
     sent = map_batches(marked, send, "shard int, slice long, codes array<long>, keys array<long>, "
                                      "sizes array<int>, strings binary")
-    judged = sent.groupBy("shard").applyInArrow(judge, "shard int, slice long, keys array<long>, runs array<long>")
+    judged = sent.groupBy("shard").applyInArrow(lean(judge), "shard int, slice long, keys array<long>, runs array<long>")
     judged = judged.groupBy("slice").agg(
         F.sort_array(F.collect_list(F.struct("shard", "keys", "runs"))).alias("judged"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import extended, map_batches, store
+from riskloom.llm.common import extended, map_batches, numbered, store
 from riskloom.llm.components import components, spanning_forest
 from riskloom.operators.ids import assign_ids
 from riskloom.sources.tables import read_table
@@ -107,9 +107,10 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, have
     no links.  Shorter vectors count as filled up with zeros.  Equal vectors
     take part in the join as one.  Keys are longs; rows that share one are
-    still vectors of their own.
+    still vectors of their own, and null counts as the smallest.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    known = numbered(vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")), "key")
+    rows = known.select(F.col("_row").alias("id"), "vector")
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists("vector", lambda x: x != 0), F.lit(False))
     valid = rows.where(sound)
@@ -177,8 +178,10 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
     alone = rows.where(~sound).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return valid.join(ones, "vector").select("id", "n_links", "component_id").unionAll(alone).select(
-        F.col("id").alias(key), "n_links", "component_id")
+    found = valid.join(ones, "vector").select("id", "n_links", "component_id").unionAll(alone)
+    name = lambda row, key: known.select(F.col("_row").alias(row), F.col("key").alias(key))
+    return found.withColumnRenamed("component_id", "first").join(name("id", key), "id").join(
+        name("first", "component_id"), "first").select(key, "n_links", "component_id")
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:

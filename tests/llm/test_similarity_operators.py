@@ -100,3 +100,20 @@ def test_vector_links_equal_brute_force(spark):
     expected = {i: (0, i) for i in range(len(rows))}
     expected |= {int(i): (int(n) - 1, int(c)) for i, n, c in zip(ids, near.sum(axis=1), low, strict=True)}
     assert found == expected
+
+
+def test_vectors_that_share_an_id_or_have_none_keep_their_own_links(spark):
+    rows = [(None, [1.0, 0.0]), (None, [0.0, 1.0]), (5, [1.0, 0.01]), (5, [-1.0, 0.0]), (7, [1.0, 0.02]), (8, [0.0, -1.0])]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, vectors.near_duplicate_vectors(data).collect()), key=str)
+    assert found == sorted([(None, 2, None), (None, 0, None), (5, 2, None), (5, 0, 5), (7, 2, None), (8, 0, 8)], key=str)
+
+
+def test_near_copies_without_a_key_are_grouped(spark):
+    rnd = random.Random(8)
+    words = [["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(120)] for _ in range(3)]
+    texts = [" ".join(w) for w in words] + [" ".join(["changed", *words[0][1:]]), " ".join(["changed", *words[1][1:]])]
+    docs = spark.createDataFrame(list(zip([None, None, None, None, 4], texts, strict=True)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id is None for r in found)) == [False] + [True] * 4
+    assert sorted(sum(r.group == x.group for x in found) for r in found) == [1, 2, 2, 2, 2]
