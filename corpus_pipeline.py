@@ -12,22 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import near_duplicates, packing, quality, repeats, secrets
-from riskloom.llm.common import store
+from riskloom.llm.common import numbered, store
 from riskloom.llm.vocabulary import default_path
 from riskloom.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number of its own for each row, ascending by ``doc_id``.
-
-    Null ids come first.  The numbers are stored with the rows, so every later
-    read sees the same ones.
-    """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    ordered = rows.repartitionByRange("doc_id", "_row").sortWithinPartitions("doc_id", "_row")
-    return store(ordered.withColumn("_row", F.monotonically_increasing_id()))
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts (score 0.7 or more)."""
     scored = quality.score(docs, quality.quality_forest(spark, data_dir), into="_quality")
@@ -39,7 +28,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Each row is a document, also if its ``doc_id`` is null or not the only one.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, "doc_id")
     groups = near_duplicates.near_duplicate_groups(rows, "_row")
     return rows.join(groups.where(F.col("_row") == F.col("group")).select("_row"), "_row", "left_semi").drop("_row")
 
@@ -49,7 +38,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Each row is a document, also if its ``doc_id`` is null or not the only one.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, "doc_id")
     left = repeats.without_repeats(rows, "_row")
     rest = rows.drop("text", "n_chars").join(left, "_row")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
