@@ -8,6 +8,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ import riskloom
 from riskloom.session import checkpoint_dir
 
 _shipped: set[str] = set()
+# Folders of the tables stored by the step that runs now.
+_passing: ContextVar[list[str]] = ContextVar("passing", default=[])
 
 
 def give_back_memory() -> None:
@@ -100,9 +103,29 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _passing.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove all that it stored on the way.
+
+    So a long job needs disk for its largest step, not for all of them.
+    """
+    around, passing = _passing.get(), []
+    token = _passing.set(passing)
+    try:
+        result = store(build())
+    finally:
+        _passing.reset(token)
+    around.append(passing.pop())
+    jvm = result.sparkSession.sparkContext._jvm
+    for path in map(jvm.org.apache.hadoop.fs.Path, passing):
+        path.getFileSystem(result.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    jvm.System.gc()  # Spark drops shuffle files once nothing refers to them
+    return result
+
+
 def numbered(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``_row``, a number of its own for each row, ascending by ``key``.
 

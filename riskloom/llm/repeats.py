@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import lean, map_batches, slices, store
+from riskloom.llm.common import lean, map_batches, settled, slices, store
 from riskloom.llm.suffix_array import common_prefixes, suffix_array
 from riskloom.sources.tables import read_table
 
@@ -228,17 +228,10 @@ def _by_shard(codes: np.ndarray, shards: int) -> list[np.ndarray]:
     return np.split(np.argsort(shard, kind="stable"), np.searchsorted(np.sort(shard), np.arange(1, shards)))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` of each row.
-
-    Strings are judged on the input, so overlapping ones all go.  Keys are
-    longs; rows with equal keys don't count against each other, and a null key
-    counts as the smallest.  A null text is empty.
-    """
-    lowest = -(1 << 63)
-    plain = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("key"), F.col(text).alias("text"))
-    parts = _slices_of(plain)
-    shards = max(1, parts.count() // 8)
+def _marked(docs: DataFrame) -> DataFrame:
+    """Slices of the documents with ``shared``: per shard, which anchors other slices hold too."""
+    parts = _slices_of(docs)
+    shards = _shards(parts)
 
     def ask(batches):
         for number, part in _opened(batches):
@@ -258,8 +251,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     asked = map_batches(parts, ask, "shard int, slice long, codes array<int>")
     answers = asked.groupBy("shard").applyInArrow(lean(answer), "shard int, slice long, shared binary")
-    answers = answers.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("shard", "shared"))).alias("shared"))
-    marked = store(parts.join(answers, "slice"))
+    return parts.join(answers.groupBy("slice").agg(
+        F.sort_array(F.collect_list(F.struct("shard", "shared"))).alias("shared")), "slice")
+
+
+def _shards(parts: DataFrame) -> int:
+    return max(1, parts.count() // 8)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` of each row.
+
+    Strings are judged on the input, so overlapping ones all go.  Keys are
+    longs; rows with equal keys don't count against each other, and a null key
+    counts as the smallest.  A null text is empty.
+    """
+    lowest = -(1 << 63)
+    plain = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("key"), F.col(text).alias("text"))
+    marked = settled(lambda: _marked(plain))
+    shards = _shards(marked)
 
     def marks(part: Slice, answers: pa.StructArray) -> None:
         shared = part.shared_within()
