@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import near_duplicates, packing, quality, repeats, secrets
-from riskloom.llm.common import numbered, store
+from riskloom.llm.common import numbered, settled, store
 from riskloom.llm.vocabulary import default_path
 from riskloom.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Each row is a document, also if its ``doc_id`` is null or not the only one.
     """
     rows = numbered(docs, "doc_id")
-    groups = near_duplicates.near_duplicate_groups(rows, "_row")
+    groups = settled(lambda: near_duplicates.near_duplicate_groups(rows, "_row"))
     return rows.join(groups.where(F.col("_row") == F.col("group")).select("_row"), "_row", "left_semi").drop("_row")
 
 
@@ -39,7 +39,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     Each row is a document, also if its ``doc_id`` is null or not the only one.
     """
     rows = numbered(docs, "doc_id")
-    left = repeats.without_repeats(rows, "_row")
+    left = settled(lambda: repeats.without_repeats(rows, "_row"))
     rest = rows.drop("text", "n_chars").join(left, "_row")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
