@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 import riskloom
 from riskloom.session import checkpoint_dir
@@ -129,9 +129,14 @@ def settled(build: Callable[[], DataFrame]) -> DataFrame:
 def numbered(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``_row``, a number of its own for each row, ascending by ``key``.
 
-    Null keys come first.  The numbers are stored with the rows, so every later
-    read sees the same ones.
+    Long keys that are all there and all different are the numbers themselves.
+    Otherwise null keys come first, and the numbers are stored with the rows, so
+    every later read sees the same ones.
     """
+    if rows.schema[key].dataType == LongType():
+        unfit = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+        if unfit.isEmpty():
+            return rows.withColumn("_row", F.col(key))
     marked = rows.withColumn("_row", F.monotonically_increasing_id())
     ordered = marked.repartitionByRange(key, "_row").sortWithinPartitions(key, "_row")
     return store(ordered.withColumn("_row", F.monotonically_increasing_id()))
