@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import parse_yyyymmdd
+from riskloom.operators.ids import assign_ids
 from riskloom.operators.publish import publish, read_latest
 from riskloom.plans import migration
 from riskloom.session import checkpoint_dir, materialize
@@ -89,14 +90,15 @@ SELECT origin, origin_key, customer_no, name, customer_type, status, segment,
 FROM c LEFT JOIN r ON r.new_key = c.k"""
 
 
-def migrated_review_schedule(review_schedule: DataFrame, customer_buffer: DataFrame, customer_mapping: DataFrame,
-                             cust_master: DataFrame, classified: DataFrame | None = None) -> DataFrame:
-    """All reviews after the migration, with what it changed: kept, superseded, advanced or seeded.
+def new_reviews(review_schedule: DataFrame, customer_buffer: DataFrame, customer_mapping: DataFrame,
+                cust_master: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Reviews that the migration adds: ``cif_key``, ``due`` and why (``change``); ``inserted`` has the source key
+    of inserted customers.
 
     Customers without a pending review get one at their sources' earliest
-    review date.  Where a source of a master customer has a higher risk level
-    than the master and an earlier review than all pending ones, these are
-    superseded by one at that date.  New reviews have no id yet.
+    review date ('seeded').  Where a source of a master customer has a higher
+    risk level than the master and an earlier review than all pending ones,
+    one at that date replaces these ('advanced').
     """
     classified = migration._classify(customer_buffer, customer_mapping, cust_master, classified)
     sources = _sources(customer_buffer, classified)
@@ -108,20 +110,46 @@ def migrated_review_schedule(review_schedule: DataFrame, customer_buffer: DataFr
     owner = cust_master.select("cif_key", migration.level_rank(F.col("risk_level")).alias("own"))
     change = (F.when(F.col("first").isNull(), "seeded")
               .when((F.col("rank") > F.col("own")) & (F.col("due") < F.col("first")), "advanced"))
-    new = materialize(due.join(pending, "cif_key", "left").join(owner, "cif_key", "left")
-                      .select("cif_key", "inserted", "due", change.alias("change")).where("change IS NOT NULL"))
+    return materialize(due.join(pending, "cif_key", "left").join(owner, "cif_key", "left")
+                       .select("cif_key", "inserted", "due", change.alias("change")).where("change IS NOT NULL"))
+
+
+def _superseded(review_schedule: DataFrame, new: DataFrame) -> DataFrame:
+    """The schedule with ``gone``: whether a new review replaces this one."""
     replaced = new.where(F.col("change") == "advanced").select("cif_key", F.lit(True).alias("replaced"))
-    gone = F.col("replaced") & (F.col("status") == "P")
-    held = review_schedule.join(replaced, "cif_key", "left").select(
+    return review_schedule.join(replaced, "cif_key", "left").withColumn(
+        "gone", F.coalesce(F.col("replaced") & (F.col("status") == "P"), F.lit(False))).drop("replaced")
+
+
+def migrated_review_schedule(review_schedule: DataFrame, customer_buffer: DataFrame, customer_mapping: DataFrame,
+                             cust_master: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """All reviews after the migration, with what it changed: kept, superseded, advanced or seeded.
+
+    New reviews have no id yet.
+    """
+    new = new_reviews(review_schedule, customer_buffer, customer_mapping, cust_master, classified)
+    held = _superseded(review_schedule, new).select(
         F.lit("master").alias("origin"), F.col("cif_key").alias("customer_key"), "id", "review_date",
-        F.when(gone, "L").otherwise(F.col("status")).alias("status"),
-        F.when(gone, "superseded").otherwise("kept").alias("change"))
+        F.when(F.col("gone"), "L").otherwise(F.col("status")).alias("status"),
+        F.when(F.col("gone"), "superseded").otherwise("kept").alias("change"))
     return held.unionByName(new.select(
         F.when(F.col("inserted").isNull(), "master").otherwise("inserted").alias("origin"),
         F.coalesce("inserted", "cif_key").alias("customer_key"), F.lit(None).cast("bigint").alias("id"),
         F.col("due").alias("review_date"), F.lit("P").alias("status"), "change"))
 
 
+def next_schedule(review_schedule: DataFrame, new: DataFrame, at_utc: str) -> DataFrame:
+    """The schedule in its own layout after ``new`` reviews; these get ids above the largest."""
+    at = F.to_timestamp_ntz(F.lit(at_utc))
+    held = _superseded(review_schedule, new).withColumns({
+        "status": F.when(F.col("gone"), "L").otherwise(F.col("status")),
+        "updated_utc": F.when(F.col("gone"), at).otherwise(F.col("updated_utc"))})
+    top = review_schedule.agg(F.max("id")).first()[0] or 0
+    return held.select(*review_schedule.columns).unionByName(assign_ids(new, ["cif_key"], top, "id").select(
+        "id", "cif_key", F.col("due").alias("review_date"), F.lit("P").alias("status"),
+        F.concat("change", F.lit(" by migration")).alias("description"), at.alias("created_utc"), at.alias("updated_utc")))
+
+
 MIGRATED_REVIEW_SCHEDULE_SQL = f"""{_SOURCES_SQL},
 d AS (SELECT new_key, max(rk) AS rk, max(CASE WHEN action = 'INSERT' THEN source_key END) AS inserted,
              min(CASE WHEN regexp_full_match(review_date, '[0-9]{{8}}')

@@ -483,26 +483,6 @@ def review_advance(customer_buffer, customer_mapping, cust_master, review_schedu
             .select("cif_key", "superseded", F.col("src_review_date").alias("new_review_date")))
 
 
-def advance_review_schedule(review_schedule: DataFrame, advanced: DataFrame,
-                            as_of_utc: str) -> DataFrame:
-    """Next state of the review schedule: superseded reviews marked 'L', one
-    new pending review per advanced customer, ids above the current maximum."""
-    targets = advanced.select("cif_key", F.lit(True).alias("_adv"))
-    marked = (review_schedule.join(targets, "cif_key", "left")
-              .withColumn("status", F.when(F.col("_adv") & (F.col("status") == "P"), F.lit("L"))
-                          .otherwise(F.col("status"))).drop("_adv"))
-    from riskloom.operators.ids import assign_ids
-
-    top = review_schedule.agg(F.max("id")).first()[0] or 0
-    ts = F.to_timestamp_ntz(F.lit(as_of_utc))
-    added = assign_ids(advanced, ["cif_key"], top, "_id").select(
-        F.col("_id").alias("id"), "cif_key",
-        F.col("new_review_date").cast("timestamp_ntz").alias("review_date"),
-        F.lit("P").alias("status"), F.lit("advanced by migration").alias("description"),
-        ts.alias("created_utc"), ts.alias("updated_utc"))
-    return marked.select(*review_schedule.columns).unionByName(added)
-
-
 _SHARED_SQL = f"""WITH {CLASSIFY_SQL},
 lb AS (SELECT * FROM customer_buffer
        QUALIFY row_number() OVER (PARTITION BY cif_key ORDER BY {_LATEST_ORDER}) = 1),

@@ -4,13 +4,15 @@
 classifies the customers and writes the crosswalk once; the other modules read
 that crosswalk back, so they never recompute the classification.  Every run
 appends a log row (module, outcome, message, times).  The checks compare the
-master after migration with its sources, and ``undo_migration`` removes every
-inserted customer from all dependent tables in one published version.
+master after migration with its sources, and ``undo_run`` removes every customer
+that a run inserted from all tables it wrote, in one published version.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.functions.dates import parse_yyyymmdd
 from riskloom.operators.publish import publish, read_latest
+from riskloom.plans import activity, cases, lists, migrated_state
 from riskloom.plans import migration as mig
-from riskloom.session import materialize
+from riskloom.session import checkpoint_dir, materialize
 from riskloom.sources.tables import Tables
 
 MODULES = ("CIF", "ACCT", "TRXN", "CUST_NP", "RP_NP", "SPEC")
@@ -29,7 +32,16 @@ OUTPUT_PARTITIONS = {"monthly_facts": ["channel", "month"],
                      "transactions": ["channel"]}
 REVIEW_STAMP = "2026-11-15 12:00:00"
 LOG_SCHEMA = "module string, outcome string, message string, started timestamp_ntz, " \
-             "finished timestamp_ntz, rows bigint"
+             "finished timestamp_ntz, rows bigint, tables map<string, bigint>"
+# Tables that hold rows of inserted customers: module, table, and the column
+# with the source's or the new key.
+CUSTOMER_TABLES = [
+    ("CIF", "cust_master", "cif_key", "new_key"), ("CIF", "profiles", "new_key", "new_key"),
+    ("CIF", "key_registry", "new_key", "new_key"), ("CIF", "product_purpose_codes", "source_key", "source_key"),
+    ("ACCT", "accounts", "new_key", "new_key"), ("ACCT", "account_summaries", "target_key", "new_key"),
+    ("TRXN", "monthly_facts", "target_key", "new_key"), ("TRXN", "transactions", "target_key", "new_key"),
+    ("CUST_NP", "review_schedule", "cif_key", "new_key"), ("RP_NP", "related_parties", "cif_key", "new_key"),
+    ("RP_NP", "party_subtypes", "cif_key", "new_key")]
 
 
 # --- master after migration --------------------------------------------------
@@ -88,14 +100,19 @@ def master_after_migration(customer_buffer: DataFrame, customer_mapping: DataFra
 RESULT_ORDER = {"missing": 0, "mismatch": 1, "higher level kept": 2, "OK": 3}
 
 
-def verify_migration_sample(sample: DataFrame, customer_buffer: DataFrame,
+def verify_migration_sample(sample: DataFrame, crosswalk: DataFrame, customer_buffer: DataFrame,
                             cust_master: DataFrame, master_after: DataFrame) -> DataFrame:
     """Check sampled (or all) crosswalk rows against the master after the
     migration: OK, missing, mismatch, or 'higher level kept' when a shared
-    customer kept a master risk level above its source's; failures first."""
+    customer kept a master risk level above its sources'; failures first.
+
+    A customer must have the highest level among all sources that the
+    crosswalk merges into it, sampled or not."""
     buf = mig.latest_buffer(customer_buffer).select(
         F.col("cif_key").alias("source_key"), F.col("name").alias("src_name"),
         F.col("risk_level").alias("src_level"))
+    highest = crosswalk.select("source_key", "new_key").join(buf, "source_key").groupBy("new_key").agg(
+        F.max(mig.level_rank(F.col("src_level"))).alias("src_rank"))
     before = cust_master.select(F.col("cif_key").alias("new_key"),
                                 F.col("risk_level").alias("before_level"))
     after = master_after.select(F.col("cif_key").alias("new_key"),
@@ -103,15 +120,14 @@ def verify_migration_sample(sample: DataFrame, customer_buffer: DataFrame,
                                 F.col("name").alias("after_name"),
                                 F.col("risk_level").alias("after_level"), F.lit(True).alias("_found"))
     j = (sample.select("source_key", "action", "new_key", "resolved_no")
-         .join(buf, "source_key", "left").join(before, "new_key", "left")
+         .join(buf, "source_key", "left").join(before, "new_key", "left").join(highest, "new_key", "left")
          .join(after, "new_key", "left"))
-    src_rank, before_rank = mig.level_rank(F.col("src_level")), mig.level_rank(F.col("before_level"))
+    src_rank, before_rank = F.col("src_rank"), mig.level_rank(F.col("before_level"))
     insert_ok = (F.rtrim("after_no") == F.rtrim("resolved_no")) & F.col("after_name").eqNullSafe(
         F.col("src_name"))
     result = (F.when(F.col("_found").isNull(), F.lit("missing"))
               .when(F.col("action") == "INSERT",
                     F.when(insert_ok, F.lit("OK")).otherwise(F.lit("mismatch")))
-              .when(F.col("action") == "UPDATE2", F.lit("OK"))
               .when(before_rank > src_rank, F.when(
                   F.col("after_level").eqNullSafe(F.col("before_level")),
                   F.lit("higher level kept")).otherwise(F.lit("mismatch")))
@@ -176,80 +192,35 @@ def verify_screening_flags(customer_buffer: DataFrame, customer_mapping: DataFra
                     "source_key", "new_key"))
 
 
-# --- undo ---------------------------------------------------------------------
-
-def undo_migration(tables: dict[str, tuple[DataFrame, str]], classified: DataFrame) -> dict:
-    """Next state of every dependent table without the inserted customers.
-
-    ``tables`` maps a table name to (DataFrame, column holding the master
-    key).  Shared (UPDATE) customers' rows stay; their merged values are not
-    reverted.
-    """
-    inserted = classified.filter(F.col("action") == "INSERT").select(F.col("new_key").alias("_k"))
-    return {name: df.join(inserted, df[key] == inserted["_k"], "left_anti")
-            for name, (df, key) in tables.items()}
-
+# --- module runner -------------------------------------------------------------
 
-def publish_undo(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, str]],
-                 classified: DataFrame) -> str:
-    """Publish all undone tables as one version (all or nothing)."""
-    return publish(spark, root, undo_migration(tables, classified))
+class Inputs:
+    """Tables of a data folder, of which some may be given as DataFrames instead."""
 
+    def __init__(self, tables: Tables, given: dict[str, DataFrame]):
+        self._tables, self.given = tables, given
 
-def migrated_tables(customer_buffer, customer_mapping, cust_master, review_schedule,
-                    history_buffer, classified: DataFrame | None = None) -> dict:
-    """The tables a migration writes, keyed by name, with their key column."""
-    classified = mig._classify(customer_buffer, customer_mapping, cust_master, classified)
-    args = (customer_buffer, customer_mapping, cust_master)
-    ins = classified.filter(F.col("action") == "INSERT")
-    return {
-        "cust_master": (master_after_migration(*args, classified), "cif_key"),
-        "profiles": (mig.customer_profile_load(*args, classified=classified), "new_key"),
-        "key_registry": (mig.customer_key_registry(*args, classified=classified), "new_key"),
-        "product_purpose_codes": (
-            mig.product_purpose_codes(*args, classified=classified)
-            .join(ins.select("source_key", "new_key"), "source_key"), "new_key"),
-        "monthly_facts": (mig.monthly_fact_load(history_buffer, *args, classified=classified),
-                          "target_key"),
-        "account_summaries": (mig.account_summary_load(history_buffer, *args,
-                                                       classified=classified), "target_key"),
-        "transactions": (mig.transaction_load(history_buffer, *args, classified=classified),
-                         "target_key"),
-        "review_schedule": (review_schedule.unionByName(
-            mig.review_seed(*args, review_schedule, classified=classified).select(
-                F.lit(None).cast("bigint").alias("id"), "cif_key",
-                F.col("review_date").cast("timestamp_ntz").alias("review_date"),
-                F.lit("P").alias("status"), F.lit("seeded by migration").alias("description"),
-                F.lit(None).cast("timestamp_ntz").alias("created_utc"),
-                F.lit(None).cast("timestamp_ntz").alias("updated_utc"))), "cif_key"),
-    }
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.given[name] if name in self.given else getattr(self._tables, name)
 
 
-def migration_undo_summary(customer_buffer, customer_mapping, cust_master, review_schedule,
-                           history_buffer) -> DataFrame:
-    """Rows before and after undoing the migration, per dependent table."""
-    classified = materialize(mig.classify_customers(customer_buffer, customer_mapping, cust_master))
-    tables = migrated_tables(customer_buffer, customer_mapping, cust_master, review_schedule,
-                             history_buffer, classified)
-    inserted = classified.filter(F.col("action") == "INSERT").select(
-        F.col("new_key").alias("_k"), F.lit(True).alias("_inserted"))
-    parts = []
-    for name, (df, key) in tables.items():
-        flagged = df.join(inserted, df[key] == inserted["_k"], "left")
-        parts.append(flagged.agg(F.count(F.lit(1)).alias("rows_before"),
-                                 F.count("_inserted").alias("removed")).select(
-            F.lit(name).alias("table"), "rows_before", "removed",
-            (F.col("rows_before") - F.col("removed")).alias("rows_after")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _added_activity(t: Inputs, classified: DataFrame, row_type: str) -> DataFrame:
+    """Activity of one kind that the master doesn't hold yet."""
+    wanted = t.history_buffer.where(F.col("row_type") == row_type)
+    held = t.master_activity.where(F.col("row_type") == row_type)
+    loaded = activity.activity_catch_up(wanted, held, t.account_mapping, mig.crosswalk(classified))
+    return loaded.where(F.col("outcome") == "added").drop("outcome", "row_type")
 
 
-# --- module runner -------------------------------------------------------------
+def module_outputs(module: str, t: Inputs, classified: DataFrame) -> dict[str, DataFrame]:
+    """The tables a module writes, given the crosswalk run's classification.
 
-def module_outputs(module: str, t: Tables, classified: DataFrame) -> dict[str, DataFrame]:
-    """The tables a module writes, given the crosswalk run's classification."""
+    RP_NP reads ``party_buffer`` (the second bank's related parties),
+    ``related_parties`` and ``party_subtypes`` (the master's); SPEC reads
+    ``exported_groups`` and ``exported_entries`` (the second bank's lists),
+    ``list_entries`` and ``screening_settings``.  ACCT loads accounts if
+    ``accounts`` is given.
+    """
     args = (t.customer_buffer, t.customer_mapping, t.cust_master)
     if module == "CIF":
         return {"crosswalk": mig.crosswalk(classified),
@@ -259,44 +230,51 @@ def module_outputs(module: str, t: Tables, classified: DataFrame) -> dict[str, D
                 "key_registry": mig.customer_key_registry(*args, classified=classified),
                 "cust_master": master_after_migration(*args, classified)}
     if module == "ACCT":
-        return {"account_keys": mig.account_key_mapping(t.history_buffer),
-                "account_summaries": mig.account_summary_load(t.history_buffer, *args,
-                                                              classified=classified)}
+        keys = mig.account_key_mapping(t.history_buffer)
+        loaded = {"account_keys": keys, "account_summaries": _added_activity(t, classified, "A")}
+        if "accounts" in t.given:
+            none = t.accounts.select("account_key", "application").limit(0)
+            loaded["accounts"] = mig.load_accounts(t.accounts, keys, none, *args, classified=classified)
+        return loaded
     if module == "TRXN":
-        return {"monthly_facts": mig.monthly_fact_load(t.history_buffer, *args,
-                                                       classified=classified),
-                "transactions": mig.transaction_load(t.history_buffer, *args,
-                                                     classified=classified)}
+        return {"monthly_facts": _added_activity(t, classified, "M"),
+                "transactions": _added_activity(t, classified, "T")}
     if module == "CUST_NP":
-        advanced = mig.review_advance(*args, t.review_schedule, classified=classified)
+        reviews = migrated_state.new_reviews(t.review_schedule, *args, classified)
         return {"risk_rollup": mig.risk_rollup_merge(*args, classified=classified),
-                "review_schedule": mig.advance_review_schedule(t.review_schedule, advanced,
-                                                               REVIEW_STAMP),
+                "review_schedule": migrated_state.next_schedule(t.review_schedule, reviews, REVIEW_STAMP),
                 "screening_flags": mig.screening_flag_merge(*args, classified=classified),
                 "risk_changes": mig.risk_change_set(*args, classified=classified),
-                "answers": mig.questionnaire_answer_merge(*args, classified=classified),
-                "review_seed": mig.review_seed(*args, t.review_schedule, classified=classified),
-                "review_advance": mig.review_advance(*args, t.review_schedule,
-                                                     classified=classified)}
+                "answers": mig.questionnaire_answer_merge(*args, classified=classified)}
     if module == "RP_NP":
-        raise ValueError("no related-party buffer is available to migrate")
+        keys = mig.crosswalk(classified)
+        return {"related_parties": cases.merge_related_parties(t.party_buffer, keys, t.related_parties),
+                "party_subtypes": cases.load_party_subtypes(t.party_buffer, keys, t.party_subtypes)}
     if module == "SPEC":
-        raise ValueError("no list-group export of the second bank is available to migrate")
+        groups = materialize(lists.remap_groups(t.exported_groups, t.list_entries.select("group_id")))
+        first = (t.list_entries.agg(F.max("entry_no")).first()[0] or 0) + 1
+        return {"list_groups": groups,
+                "list_entries": lists.migrate_list_entries(t.exported_entries, groups, t.list_entries, first),
+                "screening_settings": lists.configure_groups(groups, t.screening_settings, REVIEW_STAMP)}
     raise KeyError(module)
 
 
 def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_root: str,
-                         now: str | None = None) -> DataFrame:
+                         now: str | None = None, **given: DataFrame) -> DataFrame:
     """Run one module, publish what it writes, and append its log row.
 
     CIF writes the classification once (``out_root/classified``); the other
-    modules read it back.  The log at ``out_root/run_log`` gets one row per
-    run: success, failure (with the error) or unknown module.
+    modules read it back.  Its exceptions follow those of earlier runs.  The
+    log at ``out_root/run_log`` gets one row per run: success, failure (with
+    the error) or unknown module, and the rows of each table written.
+
+    Tables come from ``data_dir``; those in ``given`` take their place, such as
+    buffers without the rows that validation set aside.
     """
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None) if now is None else \
         _dt.datetime.fromisoformat(now)
-    t = Tables(spark, data_dir)
-    outcome, message, rows = "success", "", 0
+    t = Inputs(Tables(spark, data_dir), given)
+    outcome, message, rows = "success", "", {}
     try:
         if module not in MODULES:
             outcome, message = "unknown", f"unknown module {module}"
@@ -309,9 +287,12 @@ def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_ro
             if classified is None:
                 raise RuntimeError("run the CIF module first: no crosswalk has been written")
             outputs = module_outputs(module, t, classified)
-            publish(spark, f"{out_root}/{module.lower()}", outputs, OUTPUT_PARTITIONS)
-            rows = sum(spark.read.parquet(f"{read_latest_folder(spark, out_root, module)}/{n}")
-                       .count() for n in outputs)
+            if module == "CIF":
+                found = outputs["migration_exceptions"].withColumn("run_started", F.lit(started))
+                earlier = read_latest(spark, f"{out_root}/cif", "migration_exceptions")
+                outputs["migration_exceptions"] = found if earlier is None else earlier.unionByName(found)
+            folder = publish(spark, f"{out_root}/{module.lower()}", outputs, OUTPUT_PARTITIONS)
+            rows = {name: spark.read.parquet(f"{folder}/{name}").count() for name in outputs}
     except Exception as exc:  # the run is logged, then the error is raised again
         outcome, message = "failure", f"{type(exc).__name__}: {exc}"
         _append_log(spark, out_root, module, outcome, message, started, rows)
@@ -319,42 +300,46 @@ def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_ro
     return _append_log(spark, out_root, module, outcome, message, started, rows)
 
 
-def read_latest_folder(spark: SparkSession, out_root: str, module: str) -> str:
-    from riskloom.operators.publish import latest_version
-    return latest_version(spark, f"{out_root}/{module.lower()}")
-
-
 def _append_log(spark, out_root, module, outcome, message, started, rows) -> DataFrame:
     finished = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(module, outcome, message, started, finished, rows)], LOG_SCHEMA)
+    log = spark.createDataFrame([(module, outcome, message, started, finished, sum(rows.values()), rows)], LOG_SCHEMA)
     log.write.mode("append").parquet(f"{out_root}/run_log")
     return log
 
 
-def module_plan(spark: SparkSession, data_dir: str, modules=MODULES) -> DataFrame:
-    """Dry run of every module: rows each output table would receive, without
-    writing anything.  Modules that cannot run are reported with the reason."""
-    t = Tables(spark, data_dir)
-    classified = materialize(mig.classify_customers(t.customer_buffer, t.customer_mapping,
-                                                    t.cust_master))
-    parts = []
+def run_all(spark: SparkSession, data_dir: str, out_root: str, modules=MODULES, **given: DataFrame) -> DataFrame:
+    """Run ``modules`` in order; the rows that each of their tables got, by the log."""
     for module in modules:
-        try:
-            outputs = module_outputs(module, t, classified)
-        except (ValueError, KeyError) as exc:
-            parts.append(spark.createDataFrame(
-                [(module, "failure" if isinstance(exc, ValueError) else "unknown", None,
-                  str(exc), 0)],
-                "module string, outcome string, output string, message string, rows bigint"))
-            continue
-        for name, df in outputs.items():
-            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(module).alias("module"), F.lit("success").alias("outcome"),
-                F.lit(name).alias("output"), F.lit("").alias("message"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        run_migration_module(spark, module, data_dir, out_root, **given)
+    log = spark.read.parquet(f"{out_root}/run_log")
+    return log.select("module", "outcome", F.explode_outer("tables").alias("table", "rows"))
+
+
+# --- undo ---------------------------------------------------------------------
+
+def undo_run(spark: SparkSession, out_root: str) -> DataFrame:
+    """Publish all tables of a run without the customers it inserted; rows of each before and after.
+
+    The stored crosswalk tells who was inserted.  Rows of shared customers stay
+    as they are, merged values included.  The tables become visible together,
+    in ``out_root/undone``; a run that fails halfway changes nothing.
+    """
+    classified = read_latest(spark, f"{out_root}/classified", "classified")
+    if classified is None:
+        raise RuntimeError("nothing to undo: no crosswalk has been written")
+    inserted = classified.where(F.col("action") == "INSERT").select("source_key", "new_key")
+    runs = spark.read.parquet(f"{out_root}/run_log").where(F.col("outcome") == "success")
+    written = dict(runs.groupBy("module").agg(F.max_by(F.map_keys("tables"), "finished")).collect())
+    before, undone = {}, {}
+    for module, name, column, key in CUSTOMER_TABLES:
+        if name in written.get(module, ()):
+            table = read_latest(spark, f"{out_root}/{module.lower()}", name)
+            before[name] = table.count()
+            undone[name] = table.join(inserted.select(F.col(key).alias(column)), column, "left_anti")
+    version = publish(spark, f"{out_root}/undone", undone, OUTPUT_PARTITIONS)
+    after = {name: spark.read.parquet(f"{version}/{name}").count() for name in undone}
+    return spark.createDataFrame([(name, n, n - after[name], after[name]) for name, n in before.items()],
+                                 "table string, rows_before bigint, removed bigint, rows_after bigint")
 
 
 # --- jobs over a data folder ------------------------------------------------
@@ -368,10 +353,10 @@ def _after(spark, data_dir):
 
 def verify_migration_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t, args, classified, after = _after(spark, data_dir)
+    keys = mig.crosswalk(classified)
     sample = mig.migration_sample(*args, classified=classified)
-    with_keys = sample.join(mig.crosswalk(classified).select("source_key", "new_key",
-                                                             "resolved_no"), "source_key")
-    return verify_migration_sample(with_keys, t.customer_buffer, t.cust_master, after)
+    with_keys = sample.join(keys.select("source_key", "new_key", "resolved_no"), "source_key")
+    return verify_migration_sample(with_keys, keys, t.customer_buffer, t.cust_master, after)
 
 
 def verify_renumbering_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,11 +369,13 @@ def verify_screening_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_screening_flags(*args, after, classified=classified)
 
 
-def migration_undo_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return migration_undo_summary(t.customer_buffer, t.customer_mapping, t.cust_master,
-                                  t.review_schedule, t.history_buffer)
+def new_run_folder(spark: SparkSession) -> str:
+    """A folder of its own for a run, in the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"migration-{uuid.uuid4().hex}")
 
 
-def migration_module_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return module_plan(spark, data_dir)
+def migration_undo_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate all customers with their activity and reviews into a new folder, then undo it."""
+    root = new_run_folder(spark)
+    run_all(spark, data_dir, root, ("CIF", "ACCT", "TRXN", "CUST_NP"))
+    return undo_run(spark, root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import publish
-from riskloom.plans import history, messages, migration, migration_run, monitoring, reports, watchlist
+from riskloom.plans import history, messages, migrated_state, migration, migration_run, monitoring, reports, watchlist
 from riskloom.sources import files
 from riskloom.sources.tables import Tables
 
@@ -364,11 +364,8 @@ def test_migration_modules_run_in_order_and_log(spark, scratch):
 
 
 def test_undo_removes_exactly_the_inserted_customers(spark):
-    from riskloom.plans import migration_run
     t = Tables(spark, ODD)
-    summary = {r.table: r for r in migration_run.migration_undo_summary(
-        t.customer_buffer, t.customer_mapping, t.cust_master, t.review_schedule,
-        t.history_buffer).collect()}
+    summary = {r.table: r for r in migration_run.migration_undo_job(spark, ODD).collect()}
     inserted = migration.customer_migration_cif(
         t.customer_buffer, t.customer_mapping, t.cust_master).filter("action = 'INSERT'").count()
     assert summary["cust_master"].removed == inserted
@@ -477,10 +474,13 @@ def test_channel_tables_and_review_schedule_next_state(spark, scratch):
     assert any(c.startswith("channel=") for c in channels)
     t = Tables(spark, ODD)
     nxt = publish.read_latest(spark, os.path.join(out, "cust_np"), "review_schedule")
-    advanced = migration.review_advance(t.customer_buffer, t.customer_mapping, t.cust_master,
-                                        t.review_schedule)
-    added = advanced.count()
-    assert nxt.count() == t.review_schedule.count() + added
+    customers = (t.customer_buffer, t.customer_mapping, t.cust_master)
+    advanced = migration.review_advance(*customers, t.review_schedule)
+    planned = migrated_state.migrated_review_schedule(t.review_schedule, *customers)
+    seeded = planned.where("change = 'seeded'").count()
+    assert seeded >= migration.review_seed(*customers, t.review_schedule).count() > 0
+    assert nxt.count() == t.review_schedule.count() + advanced.count() + seeded
+    assert nxt.select("id").distinct().count() == nxt.count()
     superseded = advanced.agg(F.sum("superseded")).first()[0] or 0
     before_l = t.review_schedule.filter("status = 'L'").count()
     assert nxt.filter("status = 'L'").count() == before_l + superseded
