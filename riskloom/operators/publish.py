@@ -72,8 +72,9 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     number = versions[-1][0] + 1 if versions else 1
     folder = f"{root.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
         cols = (partitions or {}).get(name)
+        # Rows of one folder come together first, or every task would leave a small file in each.
+        writer = (df.hint("rebalance", *cols) if cols else df).write.mode("errorifexists")
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}")

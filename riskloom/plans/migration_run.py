@@ -26,10 +26,8 @@ from riskloom.session import checkpoint_dir, materialize
 from riskloom.sources.tables import Tables
 
 MODULES = ("CIF", "ACCT", "TRXN", "CUST_NP", "RP_NP", "SPEC")
-# Channel tables: one folder per channel, monthly ones also per month.
-OUTPUT_PARTITIONS = {"monthly_facts": ["channel", "month"],
-                     "account_summaries": ["channel", "month"],
-                     "transactions": ["channel"]}
+# Channel tables have one folder per channel.
+OUTPUT_PARTITIONS = {name: ["channel"] for name in ("monthly_facts", "account_summaries", "transactions")}
 REVIEW_STAMP = "2026-11-15 12:00:00"
 LOG_SCHEMA = "module string, outcome string, message string, started timestamp_ntz, " \
              "finished timestamp_ntz, rows bigint, tables map<string, bigint>"
