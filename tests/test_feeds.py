@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.operators.trees import descendants
 from riskloom.plans import feeds
 
 
@@ -94,11 +96,23 @@ def test_descendants_and_cycles(spark):
     nodes = spark.createDataFrame([("a", None), ("b", "a"), ("c", "b"), ("d", "c"), ("x", None)],
                                   "id string, parent string")
     roots = nodes.filter("id IN ('a', 'c')").select("id")
-    got = sorted(tuple(r) for r in feeds.descendants(nodes, roots, "id", "parent").collect())
+    got = sorted(tuple(r) for r in descendants(nodes, roots, "id", "parent").collect())
     assert got == [("a", "a"), ("a", "b"), ("a", "c"), ("a", "d"), ("c", "c"), ("c", "d")]
     loop = spark.createDataFrame([("a", "b"), ("b", "a")], "id string, parent string")
     with pytest.raises(RuntimeError):
-        feeds.descendants(loop, loop.select("id"), "id", "parent")
+        descendants(loop, loop.select("id"), "id", "parent")
+
+
+def test_deep_trees_take_few_rounds(spark, monkeypatch):
+    from riskloom.operators import trees
+
+    written = []
+    monkeypatch.setattr(trees, "materialize", lambda df: written.append(1) or df.checkpoint())
+    chain = spark.range(1000).selectExpr("id", "nullif(id - 1, -1) AS parent")
+    # Listed twice, as a reload would leave it.
+    got = descendants(chain.union(chain), chain.where("id IN (0, 990)"), "id", "parent")
+    assert {tuple(r) for r in got.collect()} == {(0, n) for n in range(1000)} | {(990, n) for n in range(990, 1000)}
+    assert got.count() == 1010 and len(written) <= 2 + 2 * 10
 
 
 def test_term_deposit_delta_needs_dates(spark):
@@ -236,5 +250,142 @@ def test_other_transactions_skip_wires(spark):
     loans = spark.createDataFrame([("L1", " 01", "1301")], "acct_no string, seq_no string, acc_cd string")
     wires = spark.createDataFrame([("W1",)], "TRANSACTION_ID string")
     got = {r.TRANSACTION_ID: (r.AMOUNT_IN, r.AMOUNT_OUT, r.TELLER_TYPE, r.TRANSACTION_DESC)
-           for r in feeds.other_transaction_feed(v, funcs, loans, wires).collect()}
+           for r in feeds.other_transaction_feed(v, funcs, loans, wires, bank=feeds.BankCodes(online_agents=("B2BOP",)))
+           .collect()}
     assert got == {"T1": ("5.00", "0.00", "4", "transfer")}
+
+
+BANK = feeds.BankCodes(core_system="SYS", bank_number="7", branch="0007", wealth_branch="0008",
+                       private_branch="0009", suspense_customers=("C9",))
+
+
+def rows_of(spark, *rows, **types):
+    """A table from dictionaries; columns are text unless ``types`` says otherwise."""
+    names = sorted({name for row in rows for name in row} | set(types))
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
+    return spark.createDataFrame([tuple(row.get(name) for name in names) for row in rows], schema)
+
+
+def core_customer(seq, **fields):
+    names = ("customer_eng_name customer_name correspondence_eng_address correspondence_address "
+             "correspondence_country country registered_eng_address registered_address local_industry_code "
+             "tel_country tel office_tel_country office_tel mobile_phone_country mobile_phone fax_no_country "
+             "fax_no division guarantor customer_status status opening_date establish_date date_inactive "
+             "business_sector_code pb gender aliases").split()
+    return {**dict.fromkeys(names), "cust_seq": seq, "kyc_seq": seq, "customer_id": f"C{seq}",
+            "customer_type": "01", "id_type": "01", **fields}
+
+
+def test_customer_feed(spark):
+    core = rows_of(
+        spark,
+        core_customer(1, customer_eng_name="A\tnn", opening_date="20200101", establish_date="19800102"),
+        core_customer(2, customer_type="02", division="Y", opening_date="20261110", establish_date="20000102"),
+        core_customer(3, guarantor="Y", customer_status="001", business_sector_code="007057"),
+        core_customer(4, id_type="31"), core_customer(5, pb="Y"), core_customer(6, customer_id=" "),
+        cust_seq="long", kyc_seq="long")
+    status = rows_of(spark, {"cust_seq": 1, "record_stat": "O"}, cust_seq="long")
+    kyc = rows_of(spark, {"kyc_seq": 1, "purpose": "01;06"}, kyc_seq="long", source_funds="string",
+                  average_income="string", education="string")
+    names = [n.lower() for n in feeds.PRIVATE_TEXT_FIELDS] + (
+        "corr_address_line1 corr_address_line2 corr_address_line3 corr_address_line4 corr_country nationality "
+        "is_high_risk_ind customer_eng_name customer_chi_name cif_status is_employee_ind customer_segment "
+        "ownership_code core_system source_of_fund source_of_wealth business_operation_stat first_trxn_amt "
+        "education mail_reject_code cust_product_services").split()
+    private = rows_of(spark, {**dict.fromkeys(names), "customer_id": "P1", "customer_type": "P", "is_pep": "1",
+                              "date_of_birth": dt.date(1970, 1, 2), "is_high_risk_ind": "0",
+                              "cust_product_services": "S1", "source_of_fund": "0123"},
+                      date_of_birth="date", incorp_date="date", opening_date="date", closed_date="date")
+    got = {r.CustomerID: r for r in
+           feeds.customer_feed(core, status, kyc, private, "2026-11-16", BANK).collect()}
+    assert {k: r.No for k, r in got.items()} == {"C1": 1, "C2": 2, "C3": 3, "P1": 4}
+    assert {k: (r.CustomerType, r.Branch_nbr, r.Record_Stat, r.Segment_Code) for k, r in got.items()} == {
+        "C1": ("P", "0007", "O", "RB"), "C2": ("N", "0008", "O", "CB"), "C3": ("P", "0007", "C", "NCR"),
+        "P1": ("P", "0009", None, None)}
+    assert (got["C1"].CustomerName, got["C1"].Cust_Account_Purpose, got["C1"].Date_Of_Birth) == \
+        ("Ann", "A02~A09", "19800102")
+    assert (got["C2"].InCorp_Date, got["C2"].Date_Of_Birth, got["C3"].IsEmployee) == ("20000102", "", "Y")
+    p1 = got["P1"]
+    assert (p1.Date_Of_Birth, p1.Is_PEP, p1.Cust_Product_Service, p1.Source_Of_Fund, p1.IsBelievedSuspicious) == \
+        ("19700102", "1", "S1", "01", None)
+    with pytest.raises(Exception, match="is_pep"):
+        feeds.customer_feed(core, status, kyc, private.drop("is_pep"), "2026-11-16", BANK)
+
+
+def test_classified_customer_feed(spark):
+    classes = ["A1", "A2", "B1_OPEN", "B1_CLOSE", "B2", "C1", "D1", "E1", "A2", "F1", "ELSE"]
+    core = rows_of(spark, *[core_customer(i + 1, status="0", customer_name="local", tel_country="+1", tel="5",
+                                          establish_date="20261399") for i in range(len(classes))],
+                   cust_seq="long", kyc_seq="long")
+    classed = rows_of(spark, *[{"cust_seq": i + 1, "cif_type": c} for i, c in enumerate(classes)],
+                      cust_seq="long", sector="string", opened="string")
+    kyc = rows_of(spark, {"kyc_seq": 1, "kyc_status": "1", "occupation": "07"},
+                  {"kyc_seq": 2, "kyc_status": "0", "occupation": "08"}, kyc_seq="long")
+    got = {r.CustomerID: r for r in feeds.classified_customer_feed(core, classed, kyc, bank=BANK).collect()}
+    assert [got[f"C{i + 1}"].Record_Stat + " " + got[f"C{i + 1}"].Segment_Code for i in range(len(classes))] == [
+        "C ID", "C CB", "O CB", "C NCR", "C CB", "O NCR", "C NCR", "C NCR", "C CB", "C ID", "C CB"]
+    c1 = got["C1"]
+    assert (c1.CustomerName, c1.Phone_No, c1.Fax_Number, c1.Date_Of_Birth, c1.SIC_Code, c1.OccupationCode) == \
+        ("local", "+15", "", None, "999999", "07")
+    assert got["C2"].OccupationCode is None
+    open_suspense = feeds.classified_customer_feed(
+        core.withColumn("status", F.lit("1")), classed, kyc, bank=BANK).where("CustomerID IN ('C2', 'C9')")
+    assert {r.CustomerID: r.Record_Stat for r in open_suspense.collect()} == {"C2": "O", "C9": "C"}
+
+
+def test_related_party_feed(spark):
+    core = rows_of(spark, core_customer(1, customer_name="One"), core_customer(2, customer_eng_name="Two"),
+                   cust_seq="long", kyc_seq="long")
+    holders = rows_of(spark, {"cust_seq": 1, "hold_type": "00", "holder_seq": 5, "holder_name": "H", "status": "1"},
+                      cust_seq="long", holder_seq="long", holder_eng_name="string", also_known_as="string",
+                      establish_date="string", country="string")
+    joint = rows_of(spark, {"cust_seq": 1, "member_seq": 2, "status": "1"}, cust_seq="long", member_seq="long")
+    filed = rows_of(spark, {"customer_id": "P1", "rp_type": "OTH", "rp_id": "P1_1", "core_system": "PB"},
+                    **dict.fromkeys("name aliases type nationality remark status native_name permanent_country "
+                                    "correspondent_country contact_phone id_issuing_country".split(), "string"),
+                    date_of_birth="date", opening_date="date", closed_date="date")
+    users = rows_of(spark, {"company_id": "C1", "role": "APP", "user_id": "U1", "id_number": "N1",
+                            "system_id": "PAY", "created": dt.date(2026, 1, 2)},
+                    **dict.fromkeys("english_name user_type country id_type status user_name".split(), "string"),
+                    birthday="date", created="date", cancelled="date")
+    got = feeds.related_party_feed(holders, joint, core, filed, users, bank=BANK).select(
+        "CustomerID", "Related_Parties_Type", "Related_Parties_ID", "Name", "ID_Num", "OPENING_DATE", "CoreSystem")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("C1", "BOD", "C1_5", "H", "", "", "SYS"), ("C2", "OTH", "C1_1", "One", "", "", "SYS"),
+        ("C1", "OTH", "C2_2", "Two", "", "", "SYS"), ("P1", "OTH", "P1_1", None, "", None, "PB"),
+        ("C1", "APP", "U1", None, "N1", "2026-01-02", "PAY")], key=str)
+
+
+def test_collateral_exposure(spark):
+    nodes = rows_of(spark, {"fac_node_seq": "top"}, {"fac_node_seq": "a", "parent_node_seq": "top"},
+                    {"fac_node_seq": "b", "parent_node_seq": "a"}, {"fac_node_seq": "x"},
+                    fac_info_seq="long", node_type="int", node_path="string", fac_subject_code="string")
+    nodes = nodes.withColumns({"fac_info_seq": F.lit(1), "fac_subject_code": F.lit("S")})
+    tree = rows_of(spark, {"root_code": "a", "fac_node_seq": "a"}, {"root_code": "a", "fac_node_seq": "b"})
+    loans = rows_of(spark, *[{"fac_node_seq": n, "acct_no": f"L{i}", "ccy": "USD", "bal_amt": b} for i, (n, b)
+                             in enumerate([("a", 5.0), ("b", 7.0), ("b", 0.0), ("x", 9.0)])], bal_amt="double")
+    collateral = rows_of(spark, {"col_info_seq": "1", "col_type_seq": "1", "cust_seq": "1", "col_info_no": "K"},
+                         {"col_info_seq": "2", "col_type_seq": "9", "cust_seq": "1", "col_info_no": "Z"})
+    links = rows_of(spark, *[{"col_info_seq": i, "fac_node_seq": "a", "col_percentage": 0.5, "distribute_rate": 1.0}
+                             for i in "12"], col_percentage="double", distribute_rate="double")
+    none = rows_of(spark, fac_node_seq="string", syndlon_type="string")
+    general = rows_of(spark, {"fac_node_seq": "a", "syndlon_type": "S"})
+
+    def exposure(gen, ap):
+        rows = feeds.collateral_exposure(
+            tree, collateral, rows_of(spark, {"col_type_seq": "1"}),
+            rows_of(spark, {"cust_seq": "1", "customer_global_id": "G"}, profit_centre="string"), links, nodes,
+            rows_of(spark, {"fac_info_seq": "1", "facility_no": "12"}), rows_of(spark, {"code": "S", "name": "n"}),
+            loans, gen, ap, none, "20261115", BANK)
+        return sorted((r.col_no, r.acct_no, r.amt, r.brn_no, r.syndlon_flag, r.prft_cntr) for r in rows.collect())
+
+    assert exposure(general, none) == [("K", "L0", 5, "7", "", ""), ("K", "L1", 7, "7", "Y", "")]
+    assert [r[4] for r in exposure(none, general.withColumn("fac_node_seq", F.lit("top")))] == ["Y", "Y"]
+
+
+def test_regional_logs_must_share_columns(spark):
+    log = rows_of(spark, {"employee_id": "1", "region": "SG"})
+    both = feeds.regional_log(log, log.select("region", "employee_id").withColumn("region", F.lit("JP")))
+    assert sorted(map(tuple, both.collect())) == [("1", "JP"), ("1", "SG")]
+    with pytest.raises(Exception):
+        feeds.regional_log(log, log.withColumnRenamed("region", "area")).collect()
