@@ -13,9 +13,11 @@ every session is aggregated once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 SEVERITIES = ["INFO", "WARNING", "ERROR", "FATAL", "DEBUG", "TRACE"]
 ERROR_SEVERITIES = ["ERROR", "FATAL"]
 SESSION_START_CODE = "TM_6014"
@@ -123,13 +125,21 @@ def etl_run_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"))
 
 
-def read_log_folder(spark, folder: str) -> DataFrame:
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every session log in ``folder`` as (file_name, line_no, text).
 
-    Each file is read whole and split into lines inside its task, so line
-    numbers follow the file even when a file is large.
+    Large logs are read in splits by many tasks.  A line's number is its place
+    in its split after the lines of the splits before it, in byte order.  The
+    lines are written once, so that counting and numbering see equal splits.
     """
-    return (spark.read.text(folder, wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")))
-            .select("file_name", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("text")))
+    lines = materialize(
+        spark.read.option("lineSep", "\n").text(folder)
+        .select(F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("place"), F.rtrim("value", F.lit("\r")).alias("text")))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_name", "split")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    return (lines.join(splits, ["file_name", "split"])
+            .select("file_name", (F.col("place") - F.col("first") + F.col("earlier") + 1).alias("line_no"), "text"))

@@ -22,9 +22,11 @@ from riskloom.operators.publish import _exists
 from riskloom.plans.monitoring import DEFAULT_LOG_NAMES, error_events, grade
 from riskloom.schemas import LOG_EVENTS
 from riskloom.session import checkpoint_dir
-from riskloom.sources.tables import Tables, stream_path
+from riskloom.sources.tables import stream_path
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+WINDOW_ROWS = ("window_start timestamp_ntz, window_end timestamp_ntz, error_count bigint, "
+               "status string, latest_provider string")
 
 
 def _to_instant(col: str):
@@ -54,11 +56,15 @@ def error_status_windows(events: DataFrame, window: str = "5 minutes", slide: st
     per_window = deduped.groupBy(F.window("_t", window, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("error_count"),
         F.max(F.struct("_t", "record_id", "provider")).alias("_l"))
-    return per_window.select(
-        _to_wall_clock("w.start").alias("window_start"),
-        _to_wall_clock("w.end").alias("window_end"),
-        "error_count", grade(F.col("error_count"), warn, crit).alias("status"),
-        F.col("_l.provider").alias("latest_provider"))
+    return _window_rows(per_window, "w", "error_count", "_l", warn, crit)
+
+
+def _window_rows(windows: DataFrame, window: str, count: str, latest: str, warn: int, crit: int) -> DataFrame:
+    return windows.select(
+        _to_wall_clock(f"{window}.start").alias("window_start"),
+        _to_wall_clock(f"{window}.end").alias("window_end"),
+        F.col(count).alias("error_count"), grade(F.col(count), warn, crit).alias("status"),
+        F.col(f"{latest}.provider").alias("latest_provider"))
 
 
 ERROR_STATUS_STREAM_SQL = """
@@ -89,29 +95,35 @@ def start_error_status_stream(spark: SparkSession, source_dir: str, sink_dir: st
     return writer.start()
 
 
-def status_to_date(final: DataFrame, events: DataFrame, window: str = "5 minutes",
-                   slide: str = "5 minutes", **grading) -> DataFrame:
-    """The stream's ``final`` windows and those that its watermark holds open.
+def open_windows(spark: SparkSession, checkpoint: str, warn: int = 1, crit: int = 5) -> DataFrame:
+    """Windows that the stream's watermark still holds open, as they stand.
+
+    They come from the state that the stream keeps in ``checkpoint``, so the
+    event log isn't read again.  The stream must have run at least once.
+    """
+    aggregate = (spark.read.format("state-metadata").load(checkpoint)
+                 .where("operatorName = 'stateStoreSave'").first())
+    state = spark.read.format("statestore").option("operatorId", aggregate.operatorId).load(checkpoint)
+    return _window_rows(state, "key.window", "value.count", "value.max", warn, crit)
+
+
+def status_to_date(spark: SparkSession, sink_dir: str, checkpoint: str, **grading) -> DataFrame:
+    """All windows found so far: final ones from the sink, open ones from the state.
 
-    Every window that ends by the last final one is final too, so only events
-    of the time since then are read again.
+    A stream that never had an event gives no rows.  Read it between two runs
+    of the stream: a window that closes in between could show up in both.
     """
-    last = final.agg(F.max("window_end").cast("string")).first()[0]
-    if last is None:
-        return error_status_windows(events, window, slide, None, **grading)
-    end = F.lit(last).cast("timestamp_ntz")
-    recent = events.where(F.col("created") >= end - F.expr(f"INTERVAL '{window}'"))
-    still_open = error_status_windows(recent, window, slide, None, **grading)
-    return final.unionByName(still_open.where(F.col("window_end") > end))
+    if not _exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], WINDOW_ROWS)
+    still_open = open_windows(spark, checkpoint, **grading)
+    if not _exists(spark, sink_dir):
+        return still_open
+    return spark.read.schema(WINDOW_ROWS).parquet(sink_dir).unionByName(still_open)
 
 
 def error_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event log into windows and return all of them, open ones too."""
     work = os.path.join(checkpoint_dir(spark), f"error-status-{uuid.uuid4().hex}")
-    sink = os.path.join(work, "windows")
-    start_error_status_stream(spark, stream_path(data_dir, "log_events"), sink,
-                              os.path.join(work, "checkpoint")).awaitTermination()
-    events = Tables(spark, data_dir).log_events
-    layout = error_status_windows(events, watermark=None).schema
-    final = spark.read.schema(layout).parquet(sink) if _exists(spark, sink) else spark.createDataFrame([], layout)
-    return status_to_date(final, events)
+    sink, checkpoint = os.path.join(work, "windows"), os.path.join(work, "checkpoint")
+    start_error_status_stream(spark, stream_path(data_dir, "log_events"), sink, checkpoint).awaitTermination()
+    return status_to_date(spark, sink, checkpoint)

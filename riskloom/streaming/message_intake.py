@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.publish import _exists
-from riskloom.plans.messages import MESSAGE_FILE_VALIDATION_SQL, judge_files, parse_file_names
+from riskloom.plans.messages import MESSAGE_FILE_VALIDATION_SQL, judge_files, parse_file_names, write_validation
 from riskloom.schemas import MESSAGE_FILES
-from riskloom.session import checkpoint_dir
+from riskloom.session import checkpoint_dir, materialize
 from riskloom.sources.files import zero_byte_files
 from riskloom.sources.tables import stream_path
 
@@ -54,8 +54,8 @@ def intake_results(spark: SparkSession, arrived_dir: str, folder: str | None = N
     """Status of every file taken up so far, judged in file-name order.
 
     File streams skip empty files; with ``folder`` given, they are added from
-    its listing.  ``messages.write_validation`` writes the accepted and
-    rejected files to their tables.
+    its listing.  ``append_results`` writes the accepted and rejected files to
+    their tables.
     """
     if _exists(spark, arrived_dir):
         arrived = spark.read.schema(ARRIVED).parquet(arrived_dir)
@@ -66,6 +66,31 @@ def intake_results(spark: SparkSession, arrived_dir: str, folder: str | None = N
     return judge_files(arrived)
 
 
+def append_results(spark: SparkSession, arrived_dir: str, out_dir: str, folder: str | None = None,
+                   suffix: str = "0") -> None:
+    """Append what is new since the last call to the accepted and rejected tables.
+
+    A result is appended once.  It comes again only if it changed: a file
+    that was the first of its reference becomes a duplicate when a file with
+    an earlier name lands.  A call that was cut short can be repeated; what it
+    had stored isn't stored again.
+    """
+    results = intake_results(spark, arrived_dir, folder, suffix)
+    if _exists(spark, out_dir):
+        stored = spark.read.parquet(out_dir).select("file_name", "status")
+        results = results.join(stored, ["file_name", "status"], "left_anti")
+        # What the append reads must not change under it.
+        results = materialize(results)
+    write_validation(results, out_dir)
+
+
+def standing_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result that stands for each file of the accepted and rejected tables."""
+    latest = F.struct((F.col("status") == "duplicate").alias("changed"), "reference_no", "status", "message")
+    return (spark.read.parquet(out_dir).groupBy("file_name").agg(F.max(latest).alias("r"))
+            .select("file_name", "r.reference_no", "r.status", "r.message"))
+
+
 def message_intake_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message table through the intake and return all results."""
     work = os.path.join(checkpoint_dir(spark), f"message-intake-{uuid.uuid4().hex}")

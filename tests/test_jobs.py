@@ -75,7 +75,7 @@ def test_error_windows_stream_equals_batch(spark, scratch):
     final_batch = batch.filter(F.col("window_end") <= F.lit(last))
     cols = ["window_start", "window_end", "error_count", "status", "latest_provider"]
     assert sorted(streamed.select(*cols).collect()) == sorted(final_batch.select(*cols).collect())
-    whole = error_windows.status_to_date(streamed, logs)
+    whole = error_windows.status_to_date(spark, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     assert sorted(whole.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     # A restart with the same checkpoint finds nothing new to emit.
     q = error_windows.start_error_status_stream(
@@ -84,6 +84,19 @@ def test_error_windows_stream_equals_batch(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "out")).count() == streamed.count()
 
 
+def test_open_windows_of_a_stream_without_final_ones(spark, scratch):
+    from riskloom.streaming import error_windows
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("events", "out", "ckpt"))
+    events(spark, [(1, dt.datetime(2026, 11, 2, 0, 5, 30), "System", 1, "p", 1, "m"),
+                   (1, dt.datetime(2026, 11, 2, 0, 5, 30), "System", 1, "p", 1, "m"),
+                   (2, dt.datetime(2026, 11, 2, 0, 7), "System", 2, "q", 2, "m")]).write.parquet(src)
+    assert error_windows.status_to_date(spark, out, ckpt).count() == 0
+    error_windows.start_error_status_stream(spark, src, out, ckpt, "6 minutes", "5 minutes").awaitTermination()
+    got = error_windows.status_to_date(spark, out, ckpt, crit=2).collect()
+    assert sorted((r.window_start.minute, r.error_count, r.latest_provider, r.status) for r in got) == [
+        (0, 1, "p", "WARNING"), (5, 2, "q", "CRITICAL")]
+
+
 def test_sliding_windows_cover_each_event_twice(spark):
     from riskloom.streaming import error_windows
     df = events(spark, [(1, dt.datetime(2026, 11, 2, 0, 5, 30), "System", 1, "p", 1, "m"),
@@ -172,6 +185,23 @@ def test_message_intake_stream_matches_batch(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_intake_appends_each_result_once(spark, scratch):
+    from riskloom.streaming import message_intake
+    folder, arrived, ckpt, out = (os.path.join(scratch, n) for n in ("inbox", "arrived", "ckpt", "out"))
+    stored = []
+    # Made-up message files; the second drop holds an earlier name of REF_A.
+    for drop in [[("0012_20261102_REF_A_002.txt", "{1:Y}"), ("odd.txt", "x"), ("0012_20261102_REF_B_001.txt", "")],
+                 [("0012_20261101_REF_A_001.txt", "{1:X}")], []]:
+        write_files(folder, drop)
+        message_intake.start_message_intake(spark, folder, arrived, ckpt).awaitTermination()
+        message_intake.append_results(spark, arrived, out, folder)
+        stored.append(spark.read.parquet(out).count())
+    assert stored == [3, 5, 5]
+    standing = message_intake.standing_results(spark, out)
+    assert sorted(standing.collect(), key=str) == sorted(
+        message_intake.intake_results(spark, arrived, folder).collect(), key=str)
+
+
 def test_empty_file_does_not_claim_before_an_earlier_name(spark, scratch):
     from riskloom.streaming import message_intake
     folder, arrived, ckpt = (os.path.join(scratch, n) for n in ("inbox", "arrived", "ckpt"))
@@ -441,6 +471,24 @@ def test_etl_summary_is_the_same_across_chunks(spark, scratch, monkeypatch):
     assert whole == chunked and len(whole) == 2
 
 
+def test_large_logs_are_read_in_splits(spark, scratch):
+    from riskloom.plans import etl_logs
+    folder = os.path.join(scratch, "logs")
+    text = [f"line {i} " + "x" * (i * 37 % 90) for i in range(3000)]
+    write_files(folder, [("long.log", "\r\n".join(text)), ("short.log", "a\n\nb\n")])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = etl_logs.read_log_folder(spark, folder).collect()
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    lines = {(r.file_name, r.line_no): r.text for r in rows}
+    assert len(lines) == len(rows) == 3003
+    assert [lines["long.log", i + 1] for i in range(3000)] == text
+    assert [lines["short.log", i] for i in (1, 2, 3)] == ["a", "", "b"]
+
+
 def test_requests_carry_bank_settings(spark):
     df = spark.createDataFrame(MESSAGE_ROWS, schemas.MESSAGE_FILES)
     config = spark.createDataFrame([("0012", "MY", "SENDER1")],

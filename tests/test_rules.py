@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import row_digest
-from riskloom.plans import feeds, history, lists, screening
+from riskloom.operators.trees import descendants
+from riskloom.plans import history, lists, screening
 
 
 def test_rows_a_microsecond_apart_differ(spark):
@@ -33,7 +34,7 @@ def test_statement_of_the_highest_type_only(spark):
 
 def test_trees_deeper_than_a_hundred_levels(spark):
     chain = spark.createDataFrame([(str(i), str(i - 1) if i else None) for i in range(104)], "id string, parent string")
-    found = feeds.descendants(chain, chain.filter("id = '0'"), "id", "parent")
+    found = descendants(chain, chain.filter("id = '0'"), "id", "parent")
     assert found.count() == 104
 
 
