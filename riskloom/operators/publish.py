@@ -11,10 +11,15 @@ the last committed version.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
+WRITES_AT_ONCE = 4
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,14 +76,26 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     versions = committed_versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
     folder = f"{root.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
-        cols = (partitions or {}).get(name)
+
+    def write(name: str) -> None:
+        df, cols = tables[name], (partitions or {}).get(name)
         # Rows of one folder come together first, or every task would leave a small file in each.
         writer = (df.hint("rebalance", *cols) if cols else df).write.mode("errorifexists")
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}")
+
+    # Small tables leave most of a cluster idle, so a few are written at a time.
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(write), tables))
     fs, p, jvm = _fs(spark, folder)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), False)
     out.close()
     return folder
+
+
+def row_counts(spark: SparkSession, folder: str, names) -> dict[str, int]:
+    """Rows of the named tables in one version folder, counted in one job."""
+    counts = [spark.read.parquet(f"{folder}/{name}").agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"))
+              for name in names]
+    return {name: n for name, n in reduce(DataFrame.unionByName, counts).collect()} if counts else {}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.dates import parse_yyyymmdd
-from riskloom.operators.publish import publish, read_latest
+from riskloom.operators.publish import publish, read_latest, row_counts
 from riskloom.plans import activity, cases, lists, migrated_state
 from riskloom.plans import migration as mig
 from riskloom.session import checkpoint_dir, materialize
@@ -290,7 +290,7 @@ def run_migration_module(spark: SparkSession, module: str, data_dir: str, out_ro
                 earlier = read_latest(spark, f"{out_root}/cif", "migration_exceptions")
                 outputs["migration_exceptions"] = found if earlier is None else earlier.unionByName(found)
             folder = publish(spark, f"{out_root}/{module.lower()}", outputs, OUTPUT_PARTITIONS)
-            rows = {name: spark.read.parquet(f"{folder}/{name}").count() for name in outputs}
+            rows = row_counts(spark, folder, outputs)
     except Exception as exc:  # the run is logged, then the error is raised again
         outcome, message = "failure", f"{type(exc).__name__}: {exc}"
         _append_log(spark, out_root, module, outcome, message, started, rows)
@@ -335,7 +335,7 @@ def undo_run(spark: SparkSession, out_root: str) -> DataFrame:
             before[name] = table.count()
             undone[name] = table.join(inserted.select(F.col(key).alias(column)), column, "left_anti")
     version = publish(spark, f"{out_root}/undone", undone, OUTPUT_PARTITIONS)
-    after = {name: spark.read.parquet(f"{version}/{name}").count() for name in undone}
+    after = row_counts(spark, version, undone)
     return spark.createDataFrame([(name, n, n - after[name], after[name]) for name, n in before.items()],
                                  "table string, rows_before bigint, removed bigint, rows_after bigint")
 
