@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import growing
 from riskloom.plans.messages import message_file_validation
 from riskloom.sources.tables import Tables
 
@@ -57,7 +58,7 @@ def customer_name_screening(cust_master: DataFrame, list_entries: DataFrame) ->
                .agg(F.count(F.lit(1)).alias("entries"), F.min("entry_no").alias("entry_no")).where("listed <> ''"))
     customers = cust_master.select("cif_key", name_words_key(F.col("name")).alias("key")).where("key <> ''")
     filed = lambda names, key: names.select("*", F.explode(typo_forms(F.col(key))).alias("form"))
-    met = filed(customers.select("key").distinct(), "key").join(filed(entries, "listed"), "form")
+    met = filed(customers.select("key").distinct(), "key").join(growing(filed(entries, "listed")), "form")
     equal = F.col("key") == F.col("listed")
     close = ((F.least(F.length("key"), F.length("listed")) >= SHORTEST_WITH_TYPO)
              & F.levenshtein("key", "listed", 1).between(0, 1))
@@ -65,7 +66,7 @@ def customer_name_screening(cust_master: DataFrame, list_entries: DataFrame) ->
     hits = pairs.groupBy("key").agg(
         F.sum("entries").alias("entries"), F.coalesce(F.sum(F.when(equal, F.col("entries"))), F.lit(0)).alias("exact_entries"),
         F.coalesce(F.min(F.when(equal, F.col("entry_no"))), F.min("entry_no")).alias("best_entry_no"))
-    return customers.join(hits, "key").drop("key")
+    return customers.join(growing(hits), "key").drop("key")
 
 
 def text_words(text: Column) -> Column:

@@ -119,3 +119,9 @@ def test_names_are_found_across_lines_but_not_in_parts_of_words(spark):
     assert sorted((r.reference_no, r.matched_name, r.entries, r.first_entry_no) for r in found if r.entries) == [
         ("r10", "KALO OF", 1, 7), ("r10", "KALO OF OLD QUAY STREET", 1, 8), ("r10", "MIREN KALO", 2, 2)]
     assert sorted(r.reference_no for r in found if not r.entries) == ["r20", "r30"]
+
+
+def test_customers_meet_the_lists_without_copies_of_a_table(spark, capsys):
+    name_screening.customer_name_screening(*names(spark, [("C1", "Miren Kalo")], [(1, "Mirren Kalo")])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
