@@ -89,16 +89,16 @@ def payment_message_screening(message_files: DataFrame, list_entries: DataFrame)
     messages = (message_file_validation(message_files).where(F.col("status") == "accepted")
                 .select("file_name", "reference_no", text_words(F.col("message")).alias("words")))
     # Every place of a message starts a sequence of one, two and three words.
-    placed = messages.select("file_name", F.posexplode("words").alias("at", "word"), "words")
-    leads = F.array(*(F.array_join(F.slice(words, F.col("at") + 1, n), " ") for n in range(1, LEAD_WORDS + 1)))
-    started = placed.select("file_name", F.explode(F.array_distinct(leads)).alias("lead")).distinct()
-    met = started.join(names, "lead").drop("lead")
+    leads = F.transform(words, lambda _, at: F.array(
+        *(F.array_join(F.slice(words, at + 1, n), " ") for n in range(1, LEAD_WORDS + 1))))
+    started = messages.select("file_name", F.explode(F.array_distinct(F.flatten(leads))).alias("lead"))
+    met = started.join(growing(names), "lead").drop("lead")
     short = met.where(F.col("size") <= LEAD_WORDS)
     spelt = messages.select("file_name", F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")).alias("text"))
-    long = met.where(F.col("size") > LEAD_WORDS).join(spelt, "file_name").where(
+    long = met.where(F.col("size") > LEAD_WORDS).join(growing(spelt), "file_name").where(
         F.contains("text", F.concat(F.lit(" "), "matched_name", F.lit(" ")))).drop("text")
     found = short.unionByName(long).drop("size")
-    return messages.drop("words").join(found, "file_name", "left").select(
+    return messages.drop("words").join(growing(found), "file_name", "left").select(
         "file_name", "reference_no", "matched_name", F.coalesce("entries", F.lit(0)).alias("entries"), "first_entry_no")
 
 

@@ -125,3 +125,10 @@ def test_customers_meet_the_lists_without_copies_of_a_table(spark, capsys):
     name_screening.customer_name_screening(*names(spark, [("C1", "Miren Kalo")], [(1, "Mirren Kalo")])).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_messages_meet_the_lists_without_copies_of_a_table(spark, capsys):
+    files = table(spark, schemas.MESSAGE_FILES, [{"file_name": "b_20260101_r1_1.txt", "body": "MIREN KALO"}])
+    name_screening.payment_message_screening(files, names(spark, [], [(1, "Miren Kalo")])[1]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
