@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import not_blank
+from riskloom.operators.joins import growing
 from riskloom.operators.publish import publish
 from riskloom.plans import migration
 from riskloom.sources.tables import Tables
@@ -46,12 +47,14 @@ def activity_catch_up(history_buffer: DataFrame, master_activity: DataFrame, acc
     lookup, prefixed = migration._key_columns(prefix)
     mapped = account_mapping.groupBy("lookup_key").agg(F.min("final_key").alias("_mapped"))
     keys = crosswalk.select(F.col("source_key").alias("cif_key"), F.col("new_key").alias("target_key"))
-    rows = (history_buffer.where(wanted).distinct().join(keys, "cif_key")
-            .withColumns({"lookup_key": lookup, "final_key": prefixed}).join(mapped, "lookup_key", "left")
+    # Monthly rows have no account to look up; a key of their customer's keeps them apart.
+    lookup = F.when(F.col("row_type") == "M", F.concat(F.lit("\u0000"), F.col("cif_key"))).otherwise(lookup)
+    rows = (history_buffer.where(wanted).distinct().join(growing(keys), "cif_key")
+            .withColumns({"lookup_key": lookup, "final_key": prefixed}).join(growing(mapped), "lookup_key", "left")
             .withColumn("final_key", F.when(F.col("row_type") != "M", F.coalesce("_mapped", "final_key"))))
     held = master_activity.select(*_identity("cif_key", "account_key")).distinct().withColumn("_held", F.lit(True))
     same = [c for c in held.columns if c != "_held"]
-    found = rows.select("*", *_identity("target_key", "final_key")).join(held, same, "left")
+    found = rows.select("*", *_identity("target_key", "final_key")).join(growing(held), same, "left")
     return found.select(
         F.col("cif_key").alias("source_key"), "target_key", "row_type", "channel", "month", "final_key",
         "txn_date", "reference", "total_amt", "txn_count",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import parse_yyyymmdd
 from riskloom.operators.ids import assign_ids
+from riskloom.operators.joins import growing
 from riskloom.operators.publish import publish, read_latest
 from riskloom.plans import migration
 from riskloom.session import checkpoint_dir, materialize
@@ -30,7 +31,8 @@ def _sources(customer_buffer: DataFrame, classified: DataFrame) -> DataFrame:
     """Latest buffer row of each migrated source customer, with its action and ``target_key``."""
     rows = classified.where(F.col("action").isNotNull()).select(
         "action", "source_key", "resolved_no", F.col("new_key").alias("target_key"))
-    return rows.join(migration.latest_buffer(customer_buffer).withColumnRenamed("cif_key", "source_key"), "source_key")
+    latest = migration.latest_buffer(customer_buffer).withColumnRenamed("cif_key", "source_key")
+    return rows.join(growing(latest), "source_key")
 
 
 def migrated_customer_master(customer_buffer: DataFrame, customer_mapping: DataFrame, cust_master: DataFrame,
@@ -50,8 +52,8 @@ def migrated_customer_master(customer_buffer: DataFrame, customer_mapping: DataF
         F.lit("inserted").alias("origin"), F.col("source_key").alias("origin_key"), F.col("target_key").alias("cif_key"),
         F.col("resolved_no").alias("customer_no"), *COPIED[1:], *blank)
     rolled = migration.source_rollup(sources).join(
-        sources.groupBy("target_key").agg(F.count(F.lit(1)).alias("sources")), "target_key")
-    rows = kept.unionByName(added).join(rolled, F.col("cif_key") == F.col("target_key"), "left")
+        growing(sources.groupBy("target_key").agg(F.count(F.lit(1)).alias("sources"))), "target_key")
+    rows = kept.unionByName(added).join(growing(rolled), F.col("cif_key") == F.col("target_key"), "left")
     merged = migration.rollup_exprs() | migration.flag_exprs()
     fits = {"risk_score": "decimal(20,2)"}
     value = lambda name: F.when(F.col("sources") > 0, merged[name]).otherwise(F.col(name))
@@ -110,14 +112,14 @@ def new_reviews(review_schedule: DataFrame, customer_buffer: DataFrame, customer
     owner = cust_master.select("cif_key", migration.level_rank(F.col("risk_level")).alias("own"))
     change = (F.when(F.col("first").isNull(), "seeded")
               .when((F.col("rank") > F.col("own")) & (F.col("due") < F.col("first")), "advanced"))
-    return materialize(due.join(pending, "cif_key", "left").join(owner, "cif_key", "left")
+    return materialize(due.join(growing(pending), "cif_key", "left").join(growing(owner), "cif_key", "left")
                        .select("cif_key", "inserted", "due", change.alias("change")).where("change IS NOT NULL"))
 
 
 def _superseded(review_schedule: DataFrame, new: DataFrame) -> DataFrame:
     """The schedule with ``gone``: whether a new review replaces this one."""
     replaced = new.where(F.col("change") == "advanced").select("cif_key", F.lit(True).alias("replaced"))
-    return review_schedule.join(replaced, "cif_key", "left").withColumn(
+    return review_schedule.join(growing(replaced), "cif_key", "left").withColumn(
         "gone", F.coalesce(F.col("replaced") & (F.col("status") == "P"), F.lit(False))).drop("replaced")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import parse_yyyymmdd, yyyymmdd
 from riskloom.functions.text import not_blank
 from riskloom.operators.ids import surrogate_key
+from riskloom.operators.joins import growing
 from riskloom.schemas import CUSTOMER_BUFFER
 from riskloom.sources.tables import Tables
 
@@ -76,7 +77,7 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
         F.count(F.lit(1)).alias("_maps"), F.min("new_no").alias("_new_no"),
         F.min("flag").alias("_flag"))
     # Numbers that some source customer's mapping points at.
-    taken = (maps.join(buf.select(F.col("_no").alias("old_key")), "old_key", "left_semi")
+    taken = (maps.join(growing(buf.select(F.col("_no").alias("old_key"))), "old_key", "left_semi")
              .select(F.rtrim("new_no").alias("_no")).distinct()
              .withColumn("_taken", F.lit(True)))
     # One master key per number, even if two spellings differ only in
@@ -84,14 +85,14 @@ def classify_customers(customer_buffer: DataFrame, customer_mapping: DataFrame,
     master = (cust_master.groupBy(F.rtrim("customer_no").alias("_resolved_key"))
               .agg(F.min("cif_key").alias("_master_key")))
 
-    c = buf.join(per_no, buf["_no"] == per_no["old_key"], "left").drop("old_key")
+    c = buf.join(growing(per_no), buf["_no"] == per_no["old_key"], "left").drop("old_key")
     mapped = F.col("_maps").isNotNull()
     ambiguous = F.coalesce(F.col("_maps") > 1, F.lit(False))
     c = c.withColumn("resolved_no", F.when(ambiguous, F.lit(None).cast("string"))
                      .when(mapped, F.col("_new_no")).otherwise(F.col("customer_no")))
     c = (c.withColumn("_resolved_key", F.rtrim("resolved_no"))
-         .join(master, "_resolved_key", "left")
-         .join(taken, "_no", "left"))
+         .join(growing(master), "_resolved_key", "left")
+         .join(growing(taken), "_no", "left"))
 
     in_master = F.col("_master_key").isNotNull()
     flag1 = F.coalesce(F.col("_flag") == 1, F.lit(False)) & ~ambiguous
@@ -259,7 +260,7 @@ def customer_profile_load(customer_buffer, customer_mapping, cust_master,
     ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     buf = latest_buffer(customer_buffer)
     return (ins.select("source_key", "new_key", "resolved_no")
-            .join(buf, ins["source_key"] == buf["cif_key"])
+            .join(growing(buf), ins["source_key"] == buf["cif_key"])
             .select("source_key", "new_key", F.col("resolved_no").alias("customer_no"), "name",
                     "native_name", "customer_type", "status", "segment", "nationality_1",
                     parse_yyyymmdd("opened").alias("opened")))
@@ -286,7 +287,7 @@ def product_purpose_codes(customer_buffer, customer_mapping, cust_master,
     """Bridge rows (source key, product or purpose, code) of inserted customers."""
     ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     buf = latest_buffer(customer_buffer)
-    rows = ins.select("source_key").join(buf, ins["source_key"] == buf["cif_key"])
+    rows = ins.select("source_key").join(growing(buf), ins["source_key"] == buf["cif_key"])
     kinds = F.array(
         F.struct(F.lit("product").alias("kind"), split_codes(F.col("product_codes")).alias("codes")),
         F.struct(F.lit("purpose").alias("kind"), split_codes(F.col("purpose_codes")).alias("codes")))
@@ -314,7 +315,7 @@ def customer_key_registry(customer_buffer, customer_mapping, cust_master,
     number the master does not know yet."""
     ins = _inserted(_classify(customer_buffer, customer_mapping, cust_master, classified))
     known = cust_master.select(F.rtrim("customer_no").alias("_k"))
-    return (ins.join(known, F.rtrim(ins["resolved_no"]) == known["_k"], "left_anti")
+    return (ins.join(growing(known), F.rtrim(ins["resolved_no"]) == known["_k"], "left_anti")
             .select("resolved_no", "new_key", "source_key"))
 
 
@@ -356,7 +357,7 @@ def update_sources(classified: DataFrame, customer_buffer: DataFrame) -> DataFra
     upd = classified.filter(F.col("action") == "UPDATE").select(
         "source_key", F.col("new_key").alias("target_key"))
     buf = latest_buffer(customer_buffer)
-    return upd.join(buf, upd["source_key"] == buf["cif_key"]).drop("cif_key")
+    return upd.join(growing(buf), upd["source_key"] == buf["cif_key"]).drop("cif_key")
 
 
 def source_rollup(sources: DataFrame) -> DataFrame:
@@ -379,7 +380,7 @@ def shared_customers(customer_buffer, customer_mapping, cust_master,
     """Source roll-up joined with the master's current values per target."""
     classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     rolled = source_rollup(update_sources(classified, customer_buffer))
-    return rolled.join(cust_master, rolled["target_key"] == cust_master["cif_key"])
+    return rolled.join(growing(cust_master), rolled["target_key"] == cust_master["cif_key"])
 
 
 def rollup_exprs() -> dict:
@@ -440,7 +441,7 @@ def risk_change_set(customer_buffer, customer_mapping, cust_master,
     shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     new = shared.select(*_rollup_columns(), *_flag_columns()[1:])
     old = cust_master.select("cif_key", *[F.col(c).alias("old_" + c) for c in CHANGE_COLUMNS])
-    j = new.join(old, "cif_key")
+    j = new.join(growing(old), "cif_key")
     changed = [~F.col(c).eqNullSafe(F.col("old_" + c)) for c in CHANGE_COLUMNS]
     any_change = changed[0]
     for ch in changed[1:]:
@@ -464,7 +465,7 @@ def review_seed(customer_buffer, customer_mapping, cust_master, review_schedule,
     earliest valid source review date."""
     shared = shared_customers(customer_buffer, customer_mapping, cust_master, classified)
     pending = review_schedule.filter(F.col("status") == "P").select("cif_key")
-    return (shared.join(pending, "cif_key", "left_anti")
+    return (shared.join(growing(pending), "cif_key", "left_anti")
             .filter(F.col("src_review_date").isNotNull())
             .select("cif_key", F.col("src_review_date").alias("review_date")))
 
@@ -477,7 +478,7 @@ def review_advance(customer_buffer, customer_mapping, cust_master, review_schedu
     pending = (review_schedule.filter(F.col("status") == "P").groupBy("cif_key")
                .agg(F.count(F.lit(1)).cast("int").alias("superseded"),
                     F.min("review_date").alias("_first_pending")))
-    j = shared.join(pending, "cif_key")
+    j = shared.join(growing(pending), "cif_key")
     return (j.filter((F.col("src_rank") > level_rank(F.col("risk_level")))
                      & (F.col("src_review_date") < F.to_date("_first_pending")))
             .select("cif_key", "superseded", F.col("src_review_date").alias("new_review_date")))
@@ -593,7 +594,7 @@ FROM (SELECT DISTINCT account_key FROM history_buffer
 def _migrated_history(history_buffer: DataFrame, classified: DataFrame, row_type: str) -> DataFrame:
     xw = crosswalk(classified).select(F.col("source_key"), F.col("new_key").alias("target_key"))
     rows = history_buffer.filter(F.col("row_type") == row_type)
-    return rows.join(xw, rows["cif_key"] == xw["source_key"])
+    return rows.join(growing(xw), rows["cif_key"] == xw["source_key"])
 
 
 def monthly_fact_load(history_buffer, customer_buffer, customer_mapping, cust_master,
@@ -640,7 +641,7 @@ def account_crosswalk(history_buffer, customer_buffer, customer_mapping, cust_ma
     label = (F.when(F.col("action") == "INSERT", F.lit("new"))
              .when(F.col("action").isin("UPDATE", "UPDATE2"), F.lit("shared"))
              .otherwise(F.lit("unmatched")))
-    return (accts.join(xw, accts["source_key"] == xw["_sk"], "left")
+    return (accts.join(growing(xw), accts["source_key"] == xw["_sk"], "left")
             .select("source_key", "account_key", _key_columns(prefix)[1], "new_key",
                     label.alias("label")))
 
@@ -692,8 +693,8 @@ def migration_sample(customer_buffer, customer_mapping, cust_master, seed: int =
     the same choice."""
     classified = _classify(customer_buffer, customer_mapping, cust_master, classified)
     pop = (classified.filter(F.col("action").isin("INSERT", "UPDATE"))
-           .join(latest_buffer(customer_buffer).select(
-               F.col("cif_key").alias("source_key"), "customer_type", "risk_level"), "source_key"))
+           .join(growing(latest_buffer(customer_buffer).select(
+               F.col("cif_key").alias("source_key"), "customer_type", "risk_level")), "source_key"))
     strata = ["customer_type", "action", "risk_level"]
     draw = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("source_key")))
     # An aggregate, not a window: each stratum is reduced map-side to its

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.dates import parse_yyyymmdd
+from riskloom.operators.joins import growing
 from riskloom.operators.publish import publish, read_latest, row_counts
 from riskloom.plans import activity, cases, lists, migrated_state
 from riskloom.plans import migration as mig
@@ -48,7 +49,7 @@ def inserted_master_rows(customer_buffer: DataFrame, classified: DataFrame) -> D
     """Inserted customers in the master layout, carrying their own source risk."""
     ins = classified.filter(F.col("action") == "INSERT").select("source_key", "new_key", "resolved_no")
     buf = mig.latest_buffer(customer_buffer)
-    rows = ins.join(buf, ins["source_key"] == buf["cif_key"])
+    rows = ins.join(growing(buf), ins["source_key"] == buf["cif_key"])
     values = {
         "cif_key": F.col("new_key"), "customer_no": F.col("resolved_no"),
         "opened": parse_yyyymmdd("opened").cast("timestamp_ntz"),
@@ -78,9 +79,9 @@ def master_after_migration(customer_buffer: DataFrame, customer_mapping: DataFra
     merging = classified.filter(F.col("action").isin("UPDATE", "UPDATE2")).select(
         "source_key", F.col("new_key").alias("target_key"))
     buf = mig.latest_buffer(customer_buffer)
-    rolled = mig.source_rollup(merging.join(buf, merging["source_key"] == buf["cif_key"])
+    rolled = mig.source_rollup(merging.join(growing(buf), merging["source_key"] == buf["cif_key"])
                                .drop("cif_key"))
-    joined = base.join(rolled, base["cif_key"] == rolled["target_key"], "left")
+    joined = base.join(growing(rolled), base["cif_key"] == rolled["target_key"], "left")
     has = F.col("target_key").isNotNull()
     merged = {**mig.rollup_exprs(), **mig.flag_exprs()}
     cols = []
@@ -109,7 +110,7 @@ def verify_migration_sample(sample: DataFrame, crosswalk: DataFrame, customer_bu
     buf = mig.latest_buffer(customer_buffer).select(
         F.col("cif_key").alias("source_key"), F.col("name").alias("src_name"),
         F.col("risk_level").alias("src_level"))
-    highest = crosswalk.select("source_key", "new_key").join(buf, "source_key").groupBy("new_key").agg(
+    highest = crosswalk.select("source_key", "new_key").join(growing(buf), "source_key").groupBy("new_key").agg(
         F.max(mig.level_rank(F.col("src_level"))).alias("src_rank"))
     before = cust_master.select(F.col("cif_key").alias("new_key"),
                                 F.col("risk_level").alias("before_level"))
@@ -118,8 +119,8 @@ def verify_migration_sample(sample: DataFrame, crosswalk: DataFrame, customer_bu
                                 F.col("name").alias("after_name"),
                                 F.col("risk_level").alias("after_level"), F.lit(True).alias("_found"))
     j = (sample.select("source_key", "action", "new_key", "resolved_no")
-         .join(buf, "source_key", "left").join(before, "new_key", "left").join(highest, "new_key", "left")
-         .join(after, "new_key", "left"))
+         .join(growing(buf), "source_key", "left").join(growing(before), "new_key", "left")
+         .join(growing(highest), "new_key", "left").join(growing(after), "new_key", "left"))
     src_rank, before_rank = F.col("src_rank"), mig.level_rank(F.col("before_level"))
     insert_ok = (F.rtrim("after_no") == F.rtrim("resolved_no")) & F.col("after_name").eqNullSafe(
         F.col("src_name"))
@@ -155,8 +156,8 @@ def verify_renumbering(customer_buffer: DataFrame, customer_mapping: DataFrame,
     xw = mig.crosswalk(classified).select("source_key", "new_key")
     stored = master_after.select(F.col("cif_key").alias("new_key"),
                                  F.col("customer_no").alias("stored_no"))
-    rows = (buf.join(maps, "old_key").join(xw, "source_key", "left")
-            .join(stored, "new_key", "left"))
+    rows = (buf.join(growing(maps), "old_key").join(growing(xw), "source_key", "left")
+            .join(growing(stored), "new_key", "left"))
     mismatch = F.col("new_key").isNotNull() & ~F.coalesce(
         F.rtrim("stored_no") == F.rtrim("new_no"), F.lit(False))
     listed = materialize(rows.select("source_key", F.col("old_key").alias("old_no"), "new_no", "flag",
@@ -177,14 +178,14 @@ def verify_screening_flags(customer_buffer: DataFrame, customer_mapping: DataFra
         targets = (maps.filter(F.col("flag").isin(1, 2)).groupBy("new_no")
                    .agg(F.count_distinct("flag").alias("_flags")).filter("_flags = 2")
                    .select("new_no"))
-        renum = renum.join(targets, "new_no", "left_semi")
+        renum = renum.join(growing(targets), "new_no", "left_semi")
     buf = mig.latest_buffer(customer_buffer).select(
         F.col("cif_key").alias("source_key"), F.rtrim("customer_no").alias("old_key"),
         F.col("screening_bits").alias("expected_bits"))
     xw = mig.crosswalk(classified).select("source_key", "new_key")
     final = master_after.select(F.col("cif_key").alias("new_key"),
                                 F.col("screening_bits").alias("actual_bits"))
-    rows = buf.join(renum, "old_key").join(xw, "source_key").join(final, "new_key")
+    rows = buf.join(growing(renum), "old_key").join(growing(xw), "source_key").join(growing(final), "new_key")
     return (rows.filter(~F.col("expected_bits").eqNullSafe(F.col("actual_bits")))
             .select("new_no", "expected_bits", "actual_bits", F.col("old_key").alias("old_no"),
                     "source_key", "new_key"))
@@ -333,7 +334,7 @@ def undo_run(spark: SparkSession, out_root: str) -> DataFrame:
         if name in written.get(module, ()):
             table = read_latest(spark, f"{out_root}/{module.lower()}", name)
             before[name] = table.count()
-            undone[name] = table.join(inserted.select(F.col(key).alias(column)), column, "left_anti")
+            undone[name] = table.join(growing(inserted.select(F.col(key).alias(column))), column, "left_anti")
     version = publish(spark, f"{out_root}/undone", undone, OUTPUT_PARTITIONS)
     after = row_counts(spark, version, undone)
     return spark.createDataFrame([(name, n, n - after[name], after[name]) for name, n in before.items()],

@@ -101,3 +101,25 @@ def test_undo_that_fails_changes_nothing(spark, scratch, monkeypatch):
     undone = {r.table: r for r in migration_run.undo_run(spark, scratch).collect()}
     assert undone["cust_master"].rows_after == Tables(spark, SF_SMALL).cust_master.count()
     assert undone["transactions"].removed > 0 and undone["product_purpose_codes"].rows_after == 0
+
+
+def copying_joins(capsys, tables):
+    """Joins that copy one table to every task; numbering copies a row per partition and doesn't count."""
+    capsys.readouterr()
+    for table in tables:
+        table.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line and "_range" not in line]
+
+
+def test_runs_and_undo_copy_no_table_through_the_driver(spark, scratch, monkeypatch, capsys):
+    published, copying = [], []
+
+    def publish_seen(session, root, tables, *rest):
+        published.extend(tables)
+        copying.extend(copying_joins(capsys, tables.values()))
+        return publish.publish(session, root, tables, *rest)
+
+    monkeypatch.setattr(migration_run, "publish", publish_seen)
+    migration_run.run_all(spark, SF_SMALL, scratch, ("CIF", "ACCT", "TRXN", "CUST_NP"))
+    migration_run.undo_run(spark, scratch)
+    assert published.count("transactions") == 2 and not copying
