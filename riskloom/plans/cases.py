@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import growing
 from riskloom.plans.migration import any_true
 
 CLOSED = "3"
@@ -30,13 +31,13 @@ def case_changes(change_set: DataFrame, rollup: DataFrame, answers: DataFrame) -
     return (change_set.select("cif_key", F.col("complex_structure").alias("chg_complex"),
                               F.col("bearer_shares").alias("chg_bearer"),
                               F.col("screening_bits").alias("chg_bits"))
-            .join(rollup.select("cif_key", F.col("warn_restrict").alias("chg_warn")), "cif_key",
+            .join(growing(rollup.select("cif_key", F.col("warn_restrict").alias("chg_warn"))), "cif_key",
                   "left")
-            .join(answers.select("cif_key", F.col("answer").alias("chg_answer")), "cif_key", "left"))
+            .join(growing(answers.select("cif_key", F.col("answer").alias("chg_answer"))), "cif_key", "left"))
 
 
 def _apply(cases: DataFrame, changes: DataFrame, overwrite_complex: bool):
-    hit = cases.join(changes, "cif_key", "left").withColumn(
+    hit = cases.join(growing(changes), "cif_key", "left").withColumn(
         "_touch", (F.col("status") != CLOSED) & F.col("_changed"))
     touch = F.coalesce(F.col("_touch"), F.lit(False))
     complex_ = (F.coalesce(F.col("chg_complex"), F.col("complex_structure")) if overwrite_complex
@@ -82,12 +83,12 @@ def merge_related_parties(parties: DataFrame, crosswalk: DataFrame, target: Data
     the touched and inserted parties with their action.
     """
     src = (parties.filter(F.col("role").isin(*PARTY_ROLES))
-           .join(crosswalk.select("source_key", F.col("new_key").alias("cif_key")), "source_key")
+           .join(growing(crosswalk.select("source_key", F.col("new_key").alias("cif_key"))), "source_key")
            .groupBy("cif_key", "role", "reference")
            .agg(F.bit_or(F.coalesce(F.col("screening_bits"), F.lit(0))).alias("src_bits"),
                 F.bool_and(F.coalesce(F.col("deleted"), F.lit(False))).alias("src_deleted")))
     tgt = target.select(*PARTY_COLUMNS).withColumn("_exists", F.lit(True))
-    j = src.join(tgt, ["cif_key", "role", "reference"], "left")
+    j = src.join(growing(tgt), ["cif_key", "role", "reference"], "left")
     matched = F.coalesce(F.col("_exists"), F.lit(False))
     return j.select(
         "cif_key", "role", "reference",
@@ -101,10 +102,10 @@ def load_party_subtypes(parties: DataFrame, crosswalk: DataFrame, target: DataFr
     """Subtypes of 'other' related parties, one row per (customer, reference,
     subtype) from the pipe-separated lists; rows the target holds are skipped."""
     rows = (parties.filter(F.col("role") == SUBTYPE_ROLE)
-            .join(crosswalk.select("source_key", F.col("new_key").alias("cif_key")), "source_key")
+            .join(growing(crosswalk.select("source_key", F.col("new_key").alias("cif_key"))), "source_key")
             .select("cif_key", "reference", F.explode(F.filter(
                 F.transform(F.split(F.coalesce(F.col("subtypes"), F.lit("")), r"\|"),
                             lambda x: F.trim(x)), lambda x: x != "")).alias("subtype"))
             .distinct())
-    return rows.join(target.select("cif_key", "reference", "subtype"),
+    return rows.join(growing(target.select("cif_key", "reference", "subtype")),
                      ["cif_key", "reference", "subtype"], "left_anti")

@@ -850,12 +850,12 @@ def load_accounts(accounts: DataFrame, key_map: DataFrame, target: DataFrame,
         F.col("source_key").alias("cif_key"), "new_key")
     source_keys = accounts.select(F.col("account_key").alias("final_key")).distinct() \
         .withColumn("_clash", F.lit(True))
-    rows = (accounts.join(ins, "cif_key")
-            .join(key_map.select("account_key", "final_key"), "account_key")
-            .join(source_keys, "final_key", "left")
+    rows = (accounts.join(growing(ins), "cif_key")
+            .join(growing(key_map.select("account_key", "final_key")), "account_key")
+            .join(growing(source_keys), "final_key", "left")
             .withColumn("skipped", F.coalesce(F.col("_clash"), F.lit(False))).drop("_clash"))
     present = target.select(F.col("account_key").alias("final_key"), "application")
-    return rows.join(present, ["final_key", "application"], "left_anti")
+    return rows.join(growing(present), ["final_key", "application"], "left_anti")
 
 
 def expected_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import publish
-from riskloom.plans import migration, migration_run
+from riskloom.plans import cases, lists, migration, migration_run
 from riskloom.session import materialize
 from riskloom.sources.tables import Tables
 
@@ -123,3 +123,18 @@ def test_runs_and_undo_copy_no_table_through_the_driver(spark, scratch, monkeypa
     migration_run.run_all(spark, SF_SMALL, scratch, ("CIF", "ACCT", "TRXN", "CUST_NP"))
     migration_run.undo_run(spark, scratch)
     assert published.count("transactions") == 2 and not copying
+
+
+def test_parties_accounts_and_lists_copy_no_table_through_the_driver(spark, capsys):
+    keys = spark.createDataFrame([("INSERT", "B1", "K1", "1")], "action string, source_key string, new_key string, resolved_no string")
+    parties = party_tables(spark, "B1", "K1")
+    t = Tables(spark, SF_SMALL)
+    accounts = spark.createDataFrame([("B1", "9", "SAV")], "cif_key string, account_key string, application string")
+    account_keys = migration.account_key_mapping(t.history_buffer)
+    entries = t.list_entries.withColumn("list_type", F.lit(1))
+    groups = spark.createDataFrame([(1, 2)], "old_group_id long, new_group_id long").hint("merge")
+    assert not copying_joins(capsys, [
+        cases.merge_related_parties(parties["party_buffer"], keys, parties["related_parties"]),
+        cases.load_party_subtypes(parties["party_buffer"], keys, parties["party_subtypes"]),
+        migration.load_accounts(accounts, account_keys, accounts, t.customer_buffer, t.customer_mapping, t.cust_master, keys),
+        lists.migrate_list_entries(entries, groups, entries, 1)])
