@@ -383,6 +383,39 @@ def test_collateral_exposure(spark):
     assert [r[4] for r in exposure(none, general.withColumn("fac_node_seq", F.lit("top")))] == ["Y", "Y"]
 
 
+def test_collateral_on_top_nodes_is_spread_over_tasks(spark):
+    """Top nodes have no parent; their exposures must not all end in the task that holds missing keys."""
+    n = spark.range(200).select(F.col("id").cast("string").alias("n"))
+    top, below = F.concat(F.lit("t"), "n"), F.concat(F.lit("b"), "n")
+    node = lambda key, parent: n.select(
+        key.alias("fac_node_seq"), parent.cast("string").alias("parent_node_seq"), F.col("n").alias("fac_info_seq"),
+        F.lit(1).alias("node_type"), key.alias("node_path"), F.lit("S").alias("fac_subject_code"))
+    flags = n.select(top.alias("fac_node_seq"), F.lit("S").alias("syndlon_type"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = feeds.collateral_exposure(
+            n.select(top.alias("root_code"), below.alias("fac_node_seq")),
+            n.select(F.col("n").alias("col_info_seq"), F.lit("1").alias("col_type_seq"), F.col("n").alias("cust_seq"),
+                     F.col("n").alias("col_info_no")),
+            rows_of(spark, {"col_type_seq": "1"}),
+            n.select(F.col("n").alias("cust_seq"), F.col("n").alias("customer_global_id"), F.lit("P").alias("profit_centre")),
+            n.select(F.col("n").alias("col_info_seq"), top.alias("fac_node_seq"), F.lit(0.5).alias("col_percentage"),
+                     F.lit(1.0).alias("distribute_rate")),
+            node(top, F.lit(None)).unionByName(node(below, top)),
+            n.select(F.col("n").alias("fac_info_seq"), F.col("n").alias("facility_no")),
+            rows_of(spark, {"code": "S", "name": "n"}),
+            n.select(below.alias("fac_node_seq"), F.col("n").alias("acct_no"), F.lit("USD").alias("ccy"), F.lit(5.0).alias("bal_amt")),
+            flags, flags, flags, "20261115", BANK)
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 200 and max(tasks) < 100
+
+
 def test_regional_logs_must_share_columns(spark):
     log = rows_of(spark, {"employee_id": "1", "region": "SG"})
     both = feeds.regional_log(log, log.select("region", "employee_id").withColumn("region", F.lit("JP")))
